@@ -281,3 +281,30 @@ SELECT CAST(year(c.crime_date) AS INTEGER) AS crime_year,
 FROM crime_reports c JOIN suspect_links l ON c.crime_id = l.crime_id
 WHERE l.suspect_id IS NOT NULL GROUP BY 1
 """
+
+
+def suspect_age_range_profile(spark: SparkSession, folder: str, lo: int = 18,
+                              hi: int = 61) -> DataFrame:
+    """Suspects of an age range beside the range's rounded mean, min and max.
+
+    The range statistics are one aggregate row, broadcast to every
+    qualifying suspect row.
+    """
+    from casebook.functions.numbers import exact_mean, round_half_away
+    sus = table(spark, folder, "suspect_records")
+    picked = sus.where(F.col("age").between(lo, hi))
+    stats = picked.agg(round_half_away(exact_mean("crimes_num")).alias("crimes_avg"),
+                       F.min("crimes_num").alias("crimes_min"), F.max("crimes_num").alias("crimes_max"))
+    return picked.crossJoin(F.broadcast(stats)).select(
+        "suspect_id", "age", (F.col("crimes_num") - F.col("crimes_avg")).cast("int").alias("crimes_diff"),
+        "crimes_avg", "crimes_min", "crimes_max")
+
+
+SUSPECT_AGE_RANGE_PROFILE_SQL = """
+WITH q AS (SELECT * FROM suspect_records WHERE age BETWEEN 18 AND 61),
+s AS (SELECT CAST(round(avg(CAST(crimes_num AS DECIMAL(38,6)))) AS INTEGER) AS crimes_avg,
+             min(crimes_num) AS crimes_min, max(crimes_num) AS crimes_max FROM q)
+SELECT q.suspect_id, q.age, CAST(q.crimes_num - s.crimes_avg AS INTEGER) AS crimes_diff,
+       s.crimes_avg, s.crimes_min, s.crimes_max
+FROM q, s
+"""
