@@ -17,6 +17,7 @@ from casebook.functions.dates import as_timestamp, day_start
 from casebook.operators.mutations import add_deltas, delete_where, remap_keys, update_where
 from casebook.plans.common import id_frame, table, tables
 from casebook.plans.lookups import CRIME_COLUMNS, DETECTIVE_COLUMNS
+from casebook.sources import catalog
 from casebook.sources.storage import publish_all, snapshot
 from casebook.tables import CRIMES, OPEN_END
 
@@ -206,9 +207,8 @@ def reload_period(spark: SparkSession, source: DataFrame, target: str, ts: str,
     period = source.where(F.col(ts).between(day_start(lo), day_start(hi)))
     database = target.split(".")[0] if "." in target else None
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in period.schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({ddl}) USING parquet")
+        catalog.create_database(spark, database)
+    catalog.create_table(spark, target, period.schema)
     period.write.insertInto(target, overwrite=True)
     return spark.table(target)
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casebook.session import work_folder
+
 
 def ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -18,8 +20,15 @@ def create_database(spark: SparkSession, database: str) -> None:
 
 
 def create_table(spark: SparkSession, name: str, schema: StructType) -> None:
-    """Create a Parquet table if it is absent; an existing one is kept."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet")
+    """Create a Parquet table if it is absent; an existing one is kept.
+
+    A new table is placed in a fresh folder below the shared work folder,
+    so it never lands on files that an earlier session left behind.
+    """
+    if spark.catalog.tableExists(name.replace("`", "")):
+        return
+    location = work_folder(spark, "tables/" + name.replace("`", "").replace(".", "/"))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet LOCATION '{location}'")
 
 
 def drop_table(spark: SparkSession, name: str, views: list[str] = ()) -> None:
