@@ -35,7 +35,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     body = F.regexp_replace(F.col(line_col), "\r$", "")
     fields = F.transform(F.split(body, FIELD_SPLIT, -1), _unquote)
     staged = lines.withColumn("_body", body).withColumn("_f", fields)
-    f = [F.col("_f").getItem(i) for i in range(5)]
+    f = [F.get(F.col("_f"), i) for i in range(5)]
     crime_id, place, detective = _integer(f[0]), _integer(f[2]), _integer(f[4])
     crime_date = F.when(f[1].rlike(TIME_TEXT),
                         F.try_to_timestamp(f[1], F.lit(TIME_FORMAT)).cast("timestamp_ntz"))
