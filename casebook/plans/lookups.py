@@ -258,13 +258,15 @@ def crimes_by_type_with_detective(spark: SparkSession, folder: str,
     """Crimes of one type with the detective's name and linked suspect count.
 
     The suspect count is null, not 0, for a crime without linked suspects.
-    Links and suspect records are reduced to counts before joining.
+    Only links of the chosen crimes are kept, and links and suspect records
+    are reduced to counts before they are joined.
     """
     crimes, dets, links, sus = tables(spark, folder, "crime_reports", "detective_roster",
                                       "suspect_links", "suspect_records")
     picked = crimes.where(F.col("crime_type") == crime_type)
     records = sus.groupBy("suspect_id").agg(F.count(F.lit(1)).alias("_r"))
-    pair_counts = (links.groupBy("crime_id", "suspect_id").agg(F.count(F.lit(1)).alias("_l"))
+    picked_links = links.join(picked.select("crime_id").distinct(), "crime_id", "left_semi")
+    pair_counts = (picked_links.groupBy("crime_id", "suspect_id").agg(F.count(F.lit(1)).alias("_l"))
                    .join(records, "suspect_id")
                    .groupBy("crime_id").agg(F.sum(F.col("_l") * F.col("_r")).alias("suspects_num")))
     names = dets.select(F.col("detective_id").alias("detective"),

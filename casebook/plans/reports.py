@@ -124,9 +124,14 @@ def yearly_suspect_crime_mean(spark: SparkSession, folder: str) -> DataFrame:
     """
     crimes, links, suspects = tables(spark, folder, "crime_reports", "suspect_links",
                                      "suspect_records")
-    crime_years = (crimes.groupBy("crime_id", F.year("crime_date").alias("crime_year"))
-                   .agg(F.count(F.lit(1)).alias("_c")))
-    link_counts = (links.where(F.col("suspect_id").isNotNull())
+    # Both sides are hash-partitioned on crime_id once: the per-crime counts
+    # and the join on crime_id then reuse that partitioning (crime ids are
+    # near-unique, so a map-side combine would save little).
+    crime_years = (crimes.select("crime_id", F.year("crime_date").alias("crime_year"))
+                   .repartition("crime_id")
+                   .groupBy("crime_id", "crime_year").agg(F.count(F.lit(1)).alias("_c")))
+    link_counts = (links.where(F.col("suspect_id").isNotNull()).select("crime_id", "suspect_id")
+                   .repartition("crime_id")
                    .groupBy("crime_id", "suspect_id").agg(F.count(F.lit(1)).alias("_l")))
     chains = (crime_years.join(link_counts, "crime_id")
               .groupBy("crime_year", "suspect_id")
