@@ -181,10 +181,22 @@ WHERE c.detective IS NOT NULL
 
 
 def detective_crimes_outer(spark: SparkSession, folder: str) -> DataFrame:
-    """Every detective with each of their crimes, or one row of nulls."""
+    """Every detective with each of their crimes, or one row of nulls.
+
+    Written as an inner join with the crimes as the streamed side plus the
+    detectives without crimes: a busy detective's crimes can then be split
+    across tasks, which the preserved side of an outer join cannot.
+    """
     dets, crimes = tables(spark, folder, "detective_roster", "crime_reports")
-    return (dets.join(crimes, dets.detective_id == crimes.detective, "left")
-            .select("detective_id", "full_name", "crime_id", "crime_date", "crime_type"))
+    names = dets.select("detective_id", "full_name")
+    handled = crimes.select(F.col("detective").alias("detective_id"), "crime_id", "crime_date", "crime_type")
+    matched = handled.join(names, "detective_id", "inner")
+    idle = (names.join(handled.select("detective_id"), "detective_id", "left_anti")
+            .select("detective_id", "full_name", F.lit(None).cast("bigint").alias("crime_id"),
+                    F.lit(None).cast("timestamp_ntz").alias("crime_date"),
+                    F.lit(None).cast("string").alias("crime_type")))
+    return matched.select("detective_id", "full_name", "crime_id", "crime_date", "crime_type") \
+        .unionByName(idle)
 
 
 DETECTIVE_CRIMES_OUTER_SQL = """
