@@ -48,6 +48,10 @@ def apply_runtime_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+# Private folders of local sessions that have no shared folder configured.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -67,10 +71,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-    root = tempfile.mkdtemp(prefix="casebook-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    key = spark.sparkContext.applicationId
+    if key not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="casebook-")
+        spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_ROOTS[key], "rdd"))
+    return _LOCAL_ROOTS[key]
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
