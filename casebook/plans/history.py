@@ -247,6 +247,23 @@ def crime_case_files(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot(spark, files, "crime_case_files")
 
 
+CRIME_CASE_FILES_SQL = """
+WITH cur AS (""" + DEDUP_SUSPECT_RECORDS_SQL + """),
+s AS (SELECT l.crime_id, list({'suspect_id': l.suspect_id, 'full_name': cur.full_name}
+                            ORDER BY l.suspect_id, cur.full_name) AS suspects
+      FROM suspect_links l LEFT JOIN cur ON cur.suspect_id = l.suspect_id
+      WHERE l.suspect_id IS NOT NULL GROUP BY l.crime_id)
+SELECT c.crime_id, c.crime_date, c.crime_type, p.place_type, p.place_object,
+       d.full_name AS detective_name, d.department AS department_id, dp.department_size,
+       coalesce(s.suspects, []) AS suspects
+FROM crime_reports c
+LEFT JOIN crime_places p ON p.place_id = c.crime_place
+LEFT JOIN detective_roster d ON d.detective_id = c.detective
+LEFT JOIN police_departments dp ON dp.department_id = d.department
+LEFT JOIN s ON s.crime_id = c.crime_id
+"""
+
+
 def detective_workload_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Crimes handled, distinct crimes and suspects, and latest crime per detective."""
     dets, crimes, links = tables(spark, folder, "detective_roster", "crime_reports", "suspect_links")

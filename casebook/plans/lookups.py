@@ -472,3 +472,20 @@ SELECT detective_id, department, solved_crimes_num, m AS dept_mean_rounded,
                  AS INTEGER) AS m
   FROM detective_roster) t
 """
+
+
+DEFAULT_GIVEN_NAME = "Ada"
+
+
+def suspects_name_prefix(spark: SparkSession, folder: str, prefix: str = DEFAULT_GIVEN_NAME) -> DataFrame:
+    """Suspect records whose full name starts exactly with ``prefix``.
+
+    Case matters and no character of the prefix is a wildcard.
+    """
+    sus = table(spark, folder, "suspect_records")
+    return sus.where(F.startswith(F.col("full_name"), F.lit(prefix))).select("suspect_id", "full_name")
+
+
+SUSPECTS_NAME_PREFIX_SQL = f"""
+SELECT suspect_id, full_name FROM suspect_records WHERE starts_with(full_name, '{DEFAULT_GIVEN_NAME}')
+"""

@@ -313,3 +313,28 @@ SELECT q.suspect_id, q.age, CAST(q.crimes_num - s.crimes_avg AS INTEGER) AS crim
        s.crimes_avg, s.crimes_min, s.crimes_max
 FROM q, s
 """
+
+
+def department_member_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Detectives per department beside the stored size, and the drift between them.
+
+    The stored department_size is maintained by transfers and edits, so it
+    can drift from the roster; drift = department_size - members.
+    """
+    deps, dets = tables(spark, folder, "police_departments", "detective_roster")
+    members = (dets.where(F.col("department").isNotNull())
+               .groupBy(F.col("department").alias("department_id"))
+               .agg(F.count(F.lit(1)).alias("_m")))
+    return (deps.select("department_id", "department_size").join(members, "department_id", "left")
+            .select("department_id", "department_size",
+                    F.coalesce("_m", F.lit(0)).cast("bigint").alias("members"),
+                    (F.col("department_size") - F.coalesce("_m", F.lit(0))).cast("bigint").alias("drift")))
+
+
+DEPARTMENT_MEMBER_COUNTS_SQL = """
+SELECT d.department_id, d.department_size, coalesce(m.n, 0) AS members,
+       CAST(d.department_size - coalesce(m.n, 0) AS BIGINT) AS drift
+FROM police_departments d LEFT JOIN (
+  SELECT department, count(*) AS n FROM detective_roster WHERE department IS NOT NULL GROUP BY department) m
+ON m.department = d.department_id
+"""

@@ -13,6 +13,8 @@ from casebook.tables import ALL_TABLES, table_path
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
@@ -37,8 +39,7 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     rows = df.collect()
-    return df.columns, [tuple(r.asDict(recursive=True).values()) if False else tuple(
-        (x.asDict(recursive=True) if hasattr(x, "asDict") else x) for x in r) for r in rows]
+    return df.columns, [tuple(r) for r in rows]
 
 
 def bag(rows) -> Counter:
