@@ -15,8 +15,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, ANSI semantics, adaptive
-# execution with skew splitting, and variant parsing where a repeated JSON
-# key keeps its last value.
+# execution with skew splitting, variant parsing where a repeated JSON key
+# keeps its last value, and streaming state kept in RocksDB (off-heap, so
+# large keyed state does not pressure the executor heap).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -24,6 +25,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.streaming.runner import file_stream, latest_epoch, run
+from casebook.streaming.runner import all_epochs, file_stream, publish_each_epoch, run
 from casebook.tables import CHANGES
 
 MIRROR_SCHEMA = ("crime_id bigint, crime_date timestamp_ntz, crime_place bigint, "
@@ -33,22 +33,32 @@ def type_counts(mirror: DataFrame) -> DataFrame:
     return mirror.groupBy("crime_type").agg(F.count(F.lit(1)).alias("crimes_num"))
 
 
+DELTA_SCHEMA = ("crime_id bigint, change_id bigint, op string, crime_date timestamp_ntz, "
+                "crime_place bigint, crime_type string, detective bigint")
+
+
+def read_mirror(spark: SparkSession, root: str) -> DataFrame:
+    """The mirror: the deciding change of every key over all published deltas.
+
+    Deltas hold, per epoch, the latest change of each key touched in that
+    epoch; a key's deciding change is the highest change_id over them, and
+    keys whose deciding change is a delete are absent.
+    """
+    return present_rows(latest_changes(all_epochs(spark, f"{root}/deltas", DELTA_SCHEMA)))
+
+
 def mirror_changes(spark: SparkSession, source: str, root: str, every: str | None = None,
                    timeout_s: float | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply the change files under ``source`` to the mirror.
 
-    Each trigger publishes the present crimes and their counts per type.
-    Returns (mirror, counts) as last published.
+    The state store keeps each key's latest change, delete markers
+    included; in update mode each trigger publishes only the keys it
+    touched, so the work per trigger follows the changes, not the table.
+    Returns (mirror, counts per type).
     """
     stream = file_stream(spark, source, CHANGES)
-
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        present = present_rows(batch)
-        present.write.mode("overwrite").parquet(f"{root}/mirror/epoch={epoch_id}")
-        stored = spark.read.parquet(f"{root}/mirror/epoch={epoch_id}")
-        type_counts(stored).write.mode("overwrite").parquet(f"{root}/counts/epoch={epoch_id}")
-
-    writer = latest_changes(stream).writeStream.outputMode("complete").foreachBatch(publish)
+    writer = latest_changes(stream).writeStream.outputMode("update") \
+        .foreachBatch(publish_each_epoch(f"{root}/deltas"))
     run(writer, f"{root}/checkpoint", every, timeout_s)
-    return (latest_epoch(spark, f"{root}/mirror", MIRROR_SCHEMA),
-            latest_epoch(spark, f"{root}/counts", "crime_type string, crimes_num bigint"))
+    mirror = read_mirror(spark, root)
+    return mirror, type_counts(mirror)

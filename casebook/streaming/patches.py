@@ -1,8 +1,9 @@
 """Document patches applied as they arrive.
 
 The state store keeps, per (document, key), the value of the latest patch
-by (issued_at, patch_id), and per document the number of patches applied;
-so patches may arrive in any order and still apply in issue order.
+by (issued_at, patch_id), and per document the number of patches applied,
+so patches may arrive in any order and still apply in issue order. Each
+trigger publishes only the entries it changed (update mode).
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions import json as js
 from casebook.plans.documents import apply_patch_state
-from casebook.streaming.runner import file_stream, latest_epoch, publish_each_epoch, run
+from casebook.streaming.runner import all_epochs, file_stream, publish_each_epoch, run
 from casebook.tables import PATCHES
 
 
@@ -28,14 +29,28 @@ def patch_documents(spark: SparkSession, docs: DataFrame, source: str, root: str
                            F.explode(js.members(F.col("_p"))).alias("_k", "_val")) \
         .withColumn("_val", F.to_json("_val"))
     latest = entries.groupBy("doc_id", "_k").agg(
-        F.max_by("_val", F.struct("issued_at", "patch_id")).alias("_val"))
+        F.max_by(F.struct("issued_at", "patch_id", "_val"), F.struct("issued_at", "patch_id")).alias("_e")) \
+        .select("doc_id", "_k", "_e.*")
     counts = valid.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_applied"))
-    run(latest.writeStream.outputMode("complete").foreachBatch(publish_each_epoch(f"{root}/entries")),
+    run(latest.writeStream.outputMode("update").foreachBatch(publish_each_epoch(f"{root}/entries")),
         f"{root}/checkpoint/entries", every, timeout_s)
-    run(counts.writeStream.outputMode("complete").foreachBatch(publish_each_epoch(f"{root}/counts")),
+    run(counts.writeStream.outputMode("update").foreachBatch(publish_each_epoch(f"{root}/counts")),
         f"{root}/checkpoint/counts", every, timeout_s)
-    stored = latest_epoch(spark, f"{root}/entries", "doc_id bigint, _k string, _val string")
-    merged = stored.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(
+    return current_documents(spark, docs, root)
+
+
+def current_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents with every published patch entry applied.
+
+    Entry deltas are reduced to the latest value per (document, key) by
+    (issued_at, patch_id); count deltas only grow, so the largest is current.
+    """
+    entries = all_epochs(spark, f"{root}/entries",
+                         "doc_id bigint, _k string, issued_at timestamp_ntz, patch_id bigint, _val string")
+    latest = entries.groupBy("doc_id", "_k").agg(
+        F.max_by("_val", F.struct("issued_at", "patch_id")).alias("_val"))
+    merged = latest.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(
         F.struct("_k", F.parse_json("_val")))).alias("_patch"))
-    applied = latest_epoch(spark, f"{root}/counts", "doc_id bigint, _applied bigint")
+    applied = all_epochs(spark, f"{root}/counts", "doc_id bigint, _applied bigint") \
+        .groupBy("doc_id").agg(F.max("_applied").alias("_applied"))
     return apply_patch_state(docs, applied.join(merged, "doc_id", "left"))

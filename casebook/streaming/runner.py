@@ -45,6 +45,16 @@ def publish_each_epoch(out: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def all_epochs(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """Every published epoch's rows (empty if none yet), without the epoch column."""
+    try:
+        return spark.read.parquet(out).drop("epoch")
+    except Exception as err:  # nothing published yet
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def latest_epoch(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """The most recently published epoch table (empty if none yet)."""
     try:
