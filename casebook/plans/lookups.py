@@ -106,11 +106,7 @@ def crime_age_labels(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> D
     """Every crime labelled this year, last year or n years ago."""
     crimes = table(spark, folder, "crime_reports")
     return crimes.select(*CRIME_COLUMNS,
-                         recency_label(F.col("crime_date"), as_of_ts(as_of)).alias("when_label"))
-
-
-def as_of_ts(value):
-    return as_timestamp(value)
+                         recency_label(F.col("crime_date"), as_timestamp(as_of)).alias("when_label"))
 
 
 CRIME_AGE_LABELS_SQL = """

@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from casebook.functions.dates import as_timestamp, day_start
 from casebook.operators.mutations import add_deltas, delete_where, remap_keys, update_where

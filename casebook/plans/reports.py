@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.functions.numbers import int_div
+from casebook.functions.numbers import exact_mean, int_div, round_half_away
 from casebook.operators.aggregates import (
     best_positive, count_rows, ratio_per_parent, rows_at_group_max,
 )
@@ -295,7 +295,6 @@ def suspect_age_range_profile(spark: SparkSession, folder: str, lo: int = 18,
     The range statistics are one aggregate row, broadcast to every
     qualifying suspect row.
     """
-    from casebook.functions.numbers import exact_mean, round_half_away
     sus = table(spark, folder, "suspect_records")
     picked = sus.where(F.col("age").between(lo, hi))
     stats = picked.agg(round_half_away(exact_mean("crimes_num")).alias("crimes_avg"),

@@ -70,3 +70,14 @@ def stored_bytes(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
              .select(F.lit(name).alias("table_name"), "bytes")
              for name, path in paths.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def create_view(df: DataFrame, name: str) -> DataFrame:
+    """Register ``df`` as a temporary view under ``name``, replacing an old one."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
+def drop_view(spark: SparkSession, name: str) -> bool:
+    """Drop a temporary view; returns whether it existed."""
+    return spark.catalog.dropTempView(name)

@@ -9,7 +9,6 @@ import datetime as dt
 import json
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from casebook.operators.hierarchy import forest_levels
 from casebook.plans import (
