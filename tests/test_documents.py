@@ -117,10 +117,71 @@ def test_pretty_is_indented_and_equal(spark, sf001):
         assert json.loads(r.pretty) == value
 
 
-def test_crime_json_keeps_nulls_and_fractions(spark, sf001):
-    rows = documents.crimes_to_json(spark, sf001).collect()
-    for r in rows[:2000]:
-        value = json.loads(r.doc)
-        assert set(value) == {"crime_id", "crime_date", "crime_place", "crime_type", "detective"}
-        date = value["crime_date"]
-        assert "T" in date and not date.endswith("0") or len(date) == 19
+def _iso(ts):
+    if ts is None:
+        return None
+    text = ts.strftime("%Y-%m-%dT%H:%M:%S")
+    return text + ("." + f"{ts.microsecond:06d}".rstrip("0") if ts.microsecond else "")
+
+
+def test_crime_json_equals_rows(spark, sf001):
+    expected = Counter()
+    for r in _rows(sf001, "crime_reports"):
+        expected[(r["crime_id"], json.dumps({**r, "crime_date": _iso(r["crime_date"])}, sort_keys=True))] += 1
+    got = Counter((r.crime_id, json.dumps(json.loads(r.doc), sort_keys=True))
+                  for r in documents.crimes_to_json(spark, sf001).collect())
+    assert got == expected
+
+
+def test_flat_and_nested_detective_documents(spark, sf001):
+    dets = _rows(sf001, "detective_roster")
+    deps = {d["department_id"]: d for d in _rows(sf001, "police_departments")}
+    flat = {r.detective_id: json.loads(r.doc) for r in documents.detective_flat_documents(spark, sf001).collect()}
+    nested = {r.detective_id: (json.loads(r.doc), r.department_size)
+              for r in documents.nested_detective_documents(spark, sf001).collect()}
+    for d in dets:
+        assert flat[d["detective_id"]] == {k: (None if v is None else str(v)) for k, v in d.items()}
+        dep = deps.get(d["department"])
+        part = None if dep is None else {"department_id": dep["department_id"],
+                                         "department_size": dep["department_size"]}
+        assert nested[d["detective_id"]] == ({"detective_id": d["detective_id"], "detective_name": d["full_name"],
+                                              "solved_crimes_num": d["solved_crimes_num"], "department": part},
+                                             None if part is None else part["department_size"])
+
+
+def _as_int(v):
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, int):
+        return v
+    if isinstance(v, str):
+        try:
+            return int(v.strip()) if v.strip().lstrip("-").isdigit() else None
+        except ValueError:
+            return None
+    if isinstance(v, float) and v.is_integer():
+        return int(v)
+    return None
+
+
+def test_evidence_and_typed_fields_match_python(spark, sf001):
+    docs = _rows(sf001, "case_documents")
+    want_items, want_fields = Counter(), Counter()
+    for d in docs:
+        value = _loads(d["doc"])
+        if not isinstance(value, dict):
+            continue
+        items = value.get("evidence")
+        if isinstance(items, list):
+            for i, e in enumerate(items):
+                e = e if isinstance(e, dict) else {}
+                kind = e.get("kind")
+                want_items[(d["doc_id"], i, _as_int(e.get("item_id")),
+                            kind if isinstance(kind, str) or kind is None else json.dumps(kind))] += 1
+        if d["doc_type"] == "crime":
+            want_fields[(d["doc_id"], _as_int(value.get("crime_id")), _as_int(value.get("detective")))] += 1
+    got_items = Counter(tuple(r) for r in documents.explode_evidence(spark, sf001).collect())
+    got_fields = Counter((r.doc_id, r.crime_id, r.detective)
+                         for r in documents.document_typed_fields(spark, sf001).collect())
+    assert got_items == want_items
+    assert got_fields == want_fields
