@@ -19,16 +19,23 @@ def create_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
-def create_table(spark: SparkSession, name: str, schema: StructType) -> None:
+def create_table(spark: SparkSession, name: str, schema: StructType, bucket_by: str | None = None,
+                 buckets: int = 16) -> None:
     """Create a Parquet table if it is absent; an existing one is kept.
 
-    A new table is placed in a fresh folder below the shared work folder,
-    so it never lands on files that an earlier session left behind.
+    With ``bucket_by``, rows are hashed into ``buckets`` files by that
+    column and sorted within each, so joins and aggregations on the column
+    between tables bucketed alike need no shuffle. A new table is placed in
+    a fresh folder below the shared work folder, so it never lands on files
+    that an earlier session left behind.
     """
     if spark.catalog.tableExists(name.replace("`", "")):
         return
     location = work_folder(spark, "tables/" + name.replace("`", "").replace(".", "/"))
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet LOCATION '{location}'")
+    layout = (f" CLUSTERED BY (`{bucket_by}`) SORTED BY (`{bucket_by}`) INTO {buckets} BUCKETS"
+              if bucket_by else "")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet{layout} "
+              f"LOCATION '{location}'")
 
 
 def drop_table(spark: SparkSession, name: str, views: list[str] = ()) -> None:

@@ -79,10 +79,15 @@ def test_load_counts_add_up(spark, sf001):
             assert r.collapsed_rows == 0
 
 
-def test_create_database_is_idempotent(spark, sf001):
+def test_create_database_is_idempotent(spark, sf001, capsys):
     first = {r.table_name: r.row_count for r in loading.create_case_database(spark, sf001, "casebook_t").collect()}
     second = {r.table_name: r.row_count for r in loading.create_case_database(spark, sf001, "casebook_t").collect()}
     assert first == second
     assert first["crime_reports"] == table(spark, sf001, "crime_reports").count()
+    crimes, links = spark.table("casebook_t.crime_reports"), spark.table("casebook_t.suspect_links")
+    capsys.readouterr()
+    crimes.join(links, "crime_id").explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and "Exchange hashpartitioning" not in plan
     loading.drop_case_database(spark, "casebook_t")
     loading.drop_case_database(spark, "casebook_t")
