@@ -86,7 +86,12 @@ def test_create_database_is_idempotent(spark, sf001, capsys):
     assert first["crime_reports"] == table(spark, sf001, "crime_reports").count()
     crimes, links = spark.table("casebook_t.crime_reports"), spark.table("casebook_t.suspect_links")
     capsys.readouterr()
-    crimes.join(links, "crime_id").explain()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        crimes.join(links, "crime_id").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     plan = capsys.readouterr().out
     assert "Bucketed: true" in plan and "Exchange hashpartitioning" not in plan
     loading.drop_case_database(spark, "casebook_t")
