@@ -190,3 +190,56 @@ def load_case_database(spark: SparkSession, folder: str) -> DataFrame:
             (F.col("input_rows") - F.col("_kept")).alias("collapsed_rows"), "rejected_rows",
             (F.col("_kept") - F.col("rejected_rows")).alias("loaded_rows")))
     return ck.union_all(summaries)
+
+
+LOAD_CASE_DATABASE_SQL = """
+WITH
+dep_c AS (SELECT DISTINCT * FROM police_departments),
+dep_ok AS (SELECT * FROM dep_c d WHERE department_id IS NOT NULL AND address IS NOT NULL
+  AND department_size IS NOT NULL AND phone_number IS NOT NULL AND email IS NOT NULL
+  AND length(phone_number) <= 17 AND length(email) <= 30 AND department_size BETWEEN 1 AND 1000
+  AND (SELECT count(*) FROM dep_c x WHERE x.department_id = d.department_id) = 1),
+det_c AS (SELECT DISTINCT * FROM detective_roster),
+det_ok AS (SELECT * FROM det_c d WHERE detective_id IS NOT NULL AND full_name IS NOT NULL
+  AND experience IS NOT NULL AND solved_crimes_num IS NOT NULL
+  AND length(full_name) <= 40 AND experience BETWEEN 0 AND 50 AND solved_crimes_num >= 0
+  AND (SELECT count(*) FROM det_c x WHERE x.detective_id = d.detective_id) = 1
+  AND (department IS NULL OR department IN (SELECT department_id FROM dep_ok))),
+pl_c AS (SELECT DISTINCT * FROM crime_places),
+pl_ok AS (SELECT * FROM pl_c p WHERE place_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+  AND place_type IS NOT NULL AND place_object IS NOT NULL
+  AND length(place_type) <= 20 AND length(place_object) <= 20
+  AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  AND (SELECT count(*) FROM pl_c x WHERE x.place_id = p.place_id) = 1),
+su_c AS (SELECT DISTINCT * FROM suspect_records),
+su_ok AS (SELECT * FROM su_c s WHERE suspect_id IS NOT NULL AND full_name IS NOT NULL AND gender IS NOT NULL
+  AND age IS NOT NULL AND home_town IS NOT NULL AND crimes_num IS NOT NULL AND registered_at IS NOT NULL
+  AND length(full_name) <= 40 AND length(gender) <= 1 AND length(home_town) <= 40
+  AND age >= 14 AND crimes_num >= 0
+  AND (SELECT count(*) FROM su_c x WHERE x.suspect_id = s.suspect_id) = 1),
+cr_c AS (SELECT DISTINCT * FROM crime_reports),
+cr_ok AS (SELECT * FROM cr_c c WHERE crime_id IS NOT NULL AND crime_date IS NOT NULL AND crime_place IS NOT NULL
+  AND crime_type IS NOT NULL AND detective IS NOT NULL AND length(crime_type) <= 20
+  AND (SELECT count(*) FROM cr_c x WHERE x.crime_id = c.crime_id) = 1
+  AND crime_place IN (SELECT place_id FROM pl_ok) AND detective IN (SELECT detective_id FROM det_ok)),
+li_ok AS (SELECT * FROM suspect_links WHERE suspect_id IS NOT NULL AND crime_id IS NOT NULL
+  AND suspect_id IN (SELECT suspect_id FROM su_ok) AND crime_id IN (SELECT crime_id FROM cr_ok))
+SELECT 'police_departments' AS table_name, (SELECT count(*) FROM police_departments) AS input_rows,
+  (SELECT count(*) FROM police_departments) - (SELECT count(*) FROM dep_c) AS collapsed_rows,
+  (SELECT count(*) FROM dep_c) - (SELECT count(*) FROM dep_ok) AS rejected_rows,
+  (SELECT count(*) FROM dep_ok) AS loaded_rows
+UNION ALL SELECT 'detective_roster', (SELECT count(*) FROM detective_roster),
+  (SELECT count(*) FROM detective_roster) - (SELECT count(*) FROM det_c),
+  (SELECT count(*) FROM det_c) - (SELECT count(*) FROM det_ok), (SELECT count(*) FROM det_ok)
+UNION ALL SELECT 'crime_places', (SELECT count(*) FROM crime_places),
+  (SELECT count(*) FROM crime_places) - (SELECT count(*) FROM pl_c),
+  (SELECT count(*) FROM pl_c) - (SELECT count(*) FROM pl_ok), (SELECT count(*) FROM pl_ok)
+UNION ALL SELECT 'suspect_records', (SELECT count(*) FROM suspect_records),
+  (SELECT count(*) FROM suspect_records) - (SELECT count(*) FROM su_c),
+  (SELECT count(*) FROM su_c) - (SELECT count(*) FROM su_ok), (SELECT count(*) FROM su_ok)
+UNION ALL SELECT 'crime_reports', (SELECT count(*) FROM crime_reports),
+  (SELECT count(*) FROM crime_reports) - (SELECT count(*) FROM cr_c),
+  (SELECT count(*) FROM cr_c) - (SELECT count(*) FROM cr_ok), (SELECT count(*) FROM cr_ok)
+UNION ALL SELECT 'suspect_links', (SELECT count(*) FROM suspect_links), 0,
+  (SELECT count(*) FROM suspect_links) - (SELECT count(*) FROM li_ok), (SELECT count(*) FROM li_ok)
+"""
