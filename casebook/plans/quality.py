@@ -117,7 +117,7 @@ CHECK_PRIMARY_KEYS_SQL = " UNION ALL ".join(
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Foreign-key values with no parent row, per reference."""
+    """Foreign-key values with no parent row, per foreign key."""
     return ck.union_all([
         ck.orphan_keys(table(spark, folder, child), fk, table(spark, folder, parent), pk, f"{child}.{fk}")
         for child, fk, parent, pk in FOREIGN_KEYS])

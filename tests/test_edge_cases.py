@@ -1,6 +1,7 @@
 """Semantic corner cases on small tables built here, including odd rows.
 
-All names, ids and documents below are made up for the tests.
+All names, ids, documents and crime lines below, malformed ones included,
+are made up for the tests.
 """
 
 from __future__ import annotations

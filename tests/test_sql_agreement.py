@@ -1,6 +1,6 @@
-"""Every query that has reference SQL agrees with it (DuckDB over the same tables).
+"""Every query that has SQL stating its answer agrees with it (DuckDB over the same tables).
 
-Reference SQL lives beside each query as a constant named after the query
+That SQL lives beside each query as a constant named after the query
 in upper case with a ``_SQL`` suffix; the query runs with its defaults.
 """
 
@@ -12,7 +12,7 @@ import pkgutil
 import pytest
 
 import casebook.plans
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 
 def _pairs():
