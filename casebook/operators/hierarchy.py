@@ -40,36 +40,39 @@ def forest_levels(edges: DataFrame, node: str, parent: str, roots: DataFrame | N
     a null parent). Nodes in cycles or below a missing parent are absent.
     Returns (node, level, root).
 
-    Resolved nodes accumulate as one partition per round of a table written
-    in the shared work folder; the unresolved remainder is rewritten each
-    round. Both cut the lineage, so every round plans from stored files.
+    Every round writes one table partition ``r=k`` in the shared work
+    folder holding the nodes it resolved (with level and root) and the
+    still unresolved nodes with their doubled pointers. The next round
+    joins its unresolved nodes once against the resolved nodes of all
+    rounds plus the latest pointers, read back from those files.
     """
     spark = edges.sparkSession
-    root_dir = work_folder(spark, "forest_levels")
-    done_dir, todo_dir = f"{root_dir}/resolved", f"{root_dir}/pending"
+    state_dir = work_folder(spark, "forest_levels")
     base = edges.select(F.col(node).alias("_id"), F.col(parent).alias("_anc"))
-    start = base.where(F.col("_anc").isNull()).select("_id")
     if roots is not None:
-        start = start.join(roots.select(F.col(roots.columns[0]).alias("_id")), "_id", "left_semi")
-    start.select("_id", F.lit(0).alias("_lvl"), F.col("_id").alias("_root")) \
-        .write.parquet(f"{done_dir}/round=0")
-    base.where(F.col("_anc").isNotNull()).select("_id", "_anc", F.lit(1).alias("_d")) \
-        .write.parquet(f"{todo_dir}/0")
+        starts = roots.select(F.col(roots.columns[0]).alias("_sid")).distinct()
+        base = base.join(starts, base["_id"] == starts["_sid"], "left")
+        is_start = F.col("_anc").isNull() & F.col("_sid").isNotNull()
+    else:
+        is_start = F.col("_anc").isNull()
+    first = base.where(is_start | F.col("_anc").isNotNull()).select(
+        "_id", "_anc", F.when(is_start, F.lit(0)).otherwise(F.lit(1)).alias("_d"),
+        F.when(is_start, F.col("_id")).alias("_root"), is_start.alias("_done"))
+    first.write.parquet(f"{state_dir}/r=0")
     for k in range(1, max_rounds + 1):
-        resolved = spark.read.parquet(done_dir).drop("round")
-        pending = spark.read.parquet(f"{todo_dir}/{k - 1}")
-        p, q, r = pending.alias("p"), pending.alias("q"), resolved.alias("r")
-        hit = p.join(r, F.col("p._anc") == F.col("r._id"), "inner").select(
-            F.col("p._id").alias("_id"), (F.col("p._d") + F.col("r._lvl")).alias("_lvl"),
-            F.col("r._root").alias("_root"))
-        hit.write.parquet(f"{done_dir}/round={k}")
-        new_resolved = spark.read.parquet(f"{done_dir}/round={k}")
-        if new_resolved.isEmpty():
+        state = spark.read.parquet(state_dir)
+        latest = F.col("r") == k - 1
+        todo = state.where(latest & ~F.col("_done")).select("_id", "_anc", "_d")
+        lookup = state.where(F.col("_done") | latest).select(
+            F.col("_id").alias("_lid"), F.col("_anc").alias("_lanc"), F.col("_d").alias("_ld"),
+            F.col("_root").alias("_lroot"), F.col("_done").alias("_ldone"))
+        step = todo.join(lookup, todo["_anc"] == lookup["_lid"], "inner").select(
+            "_id", F.when(F.col("_ldone"), F.lit(None)).otherwise(F.col("_lanc")).alias("_anc"),
+            (F.col("_d") + F.col("_ld")).alias("_d"),
+            F.when(F.col("_ldone"), F.col("_lroot")).alias("_root"), F.col("_ldone").alias("_done"))
+        step.write.parquet(f"{state_dir}/r={k}")
+        if spark.read.parquet(f"{state_dir}/r={k}").where(F.col("_done")).isEmpty():
             break
-        jump = p.join(q, F.col("p._anc") == F.col("q._id"), "inner").select(
-            F.col("p._id").alias("_id"), F.col("q._anc").alias("_anc"),
-            (F.col("p._d") + F.col("q._d")).alias("_d"))
-        jump.write.parquet(f"{todo_dir}/{k}")
-    resolved = spark.read.parquet(done_dir)
-    return resolved.select(F.col("_id").alias(node), F.col("_lvl").cast("int").alias("level"),
-                           F.col("_root").alias("root"))
+    done = spark.read.parquet(state_dir).where(F.col("_done"))
+    return done.select(F.col("_id").alias(node), F.col("_d").cast("int").alias("level"),
+                       F.col("_root").alias("root"))
