@@ -141,8 +141,9 @@ def load_case_database(spark: SparkSession, folder: str) -> DataFrame:
     Per table: exact repeats collapse (links keep theirs); a row is rejected
     for a null, an over-long text, a broken range, a primary key still on
     several rows, or a foreign key missing from the already loaded parent.
-    Clean tables and the quarantine (table, reason, row as JSON) are
-    written; the result counts rows per outcome.
+    Each table is written once, partitioned by outcome: ``outcome=clean``
+    is the loaded table and ``outcome=quarantine`` holds the rejected rows
+    with their reason. The result counts rows per outcome.
     """
     root = work_folder(spark, "load_case_database")
     loaded: dict[str, DataFrame] = {}
@@ -173,17 +174,13 @@ def load_case_database(spark: SparkSession, folder: str) -> DataFrame:
         for label, cond in reversed(checks):
             reason = F.when(cond, F.lit(label)).otherwise(reason) if reason is not None \
                 else F.when(cond, F.lit(label))
-        judged = staged.select(*cols, reason.alias("reason"))
-        judged.write.parquet(f"{root}/judged/{name}")
-        judged = spark.read.parquet(f"{root}/judged/{name}")
-        judged.where(F.col("reason").isNull()).select(*cols).write.parquet(f"{root}/clean/{name}")
-        judged.where(F.col("reason").isNotNull()).select(
-            F.lit(name).alias("table_name"), "reason",
-            F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row")) \
-            .write.parquet(f"{root}/quarantine/{name}")
-        loaded[name] = spark.read.parquet(f"{root}/clean/{name}")
-        stats = judged.agg(F.count(F.lit(1)).alias("_kept"),
-                           F.count_if(F.col("reason").isNotNull()).alias("rejected_rows"))
+        judged = staged.select(*cols, reason.alias("reason"),
+                               F.when(reason.isNull(), "clean").otherwise("quarantine").alias("outcome"))
+        judged.write.partitionBy("outcome").parquet(f"{root}/{name}")
+        stored = spark.read.parquet(f"{root}/{name}")
+        loaded[name] = stored.where(F.col("outcome") == "clean").select(*cols)
+        stats = stored.agg(F.count(F.lit(1)).alias("_kept"),
+                           F.count_if(F.col("outcome") == "quarantine").alias("rejected_rows"))
         inputs = raw.agg(F.count(F.lit(1)).alias("input_rows"))
         summaries.append(inputs.crossJoin(stats).select(
             F.lit(name).alias("table_name"), "input_rows",
