@@ -35,6 +35,14 @@ def insert_crime_rows(spark: SparkSession, folder: str, rows=None) -> DataFrame:
     return snapshot(spark, crimes.unionByName(new.select(*CRIME_COLUMNS)), "crime_reports")
 
 
+INSERT_CRIME_ROWS_SQL = """
+SELECT crime_id, crime_date, crime_place, crime_type, detective FROM crime_reports
+UNION ALL
+SELECT * FROM (VALUES (1, TIMESTAMP '2024-03-01 09:30:00', NULL, 'Theft', NULL),
+                      (2, TIMESTAMP '2024-03-02 22:15:00.25', NULL, 'Fraud', NULL)) v
+"""
+
+
 def insert_crime_from_query(spark: SparkSession, folder: str, detective_name: str | None = None,
                             day="2024-01-15", place_object: str = "Rail station",
                             crime_type: str = "Robbery") -> DataFrame:
@@ -145,7 +153,8 @@ def update_detectives_by_key(spark: SparkSession, folder: str, changes=None) ->
 
     ``changes`` holds (detective_id, new_department, solved_increment) rows
     in order (a list, or a DataFrame with a ``seq`` order column). For one
-    id, increments add up and the last non-null department wins. Changes
+    id, increments add up and the last non-null department wins (equal
+    ``seq`` values fall to the larger department, so the result is fixed). Changes
     are reduced to one row per id before they meet the roster.
     """
     dets = table(spark, folder, "detective_roster").select(*DETECTIVE_COLUMNS)
@@ -153,7 +162,7 @@ def update_detectives_by_key(spark: SparkSession, folder: str, changes=None) ->
     per_id = ch.groupBy(F.col("detective_id").alias("_id")).agg(
         F.sum("solved_increment").alias("_inc"),
         F.max_by("new_department", F.when(F.col("new_department").isNotNull(),
-                                          F.struct(F.col("seq")))).alias("_dep"))
+                                          F.struct("seq", "new_department"))).alias("_dep"))
     joined = dets.join(per_id, dets.detective_id == per_id["_id"], "left")
     out = joined.select(
         "detective_id", "full_name", "experience",
@@ -162,6 +171,23 @@ def update_detectives_by_key(spark: SparkSession, folder: str, changes=None) ->
     return snapshot(spark, out, "detective_roster")
 
 
+UPDATE_DETECTIVES_BY_KEY_SQL = """
+WITH moves AS (
+  SELECT detective_id, arg_max(department, [epoch(valid_from)::BIGINT, department]) AS dep
+  FROM assignment_history WHERE valid_to = DATE '5999-12-31' AND detective_id IS NOT NULL
+  GROUP BY detective_id),
+credits AS (
+  SELECT detective AS detective_id, count(*) AS inc FROM crime_reports
+  WHERE year(crime_date) = (SELECT max(year(crime_date)) FROM crime_reports) AND detective IS NOT NULL
+  GROUP BY detective)
+SELECT d.detective_id, d.full_name, d.experience,
+       CAST(d.solved_crimes_num + coalesce(c.inc, 0) AS INTEGER) AS solved_crimes_num,
+       coalesce(m.dep, d.department) AS department
+FROM detective_roster d LEFT JOIN moves m ON m.detective_id = d.detective_id
+LEFT JOIN credits c ON c.detective_id = d.detective_id
+"""
+
+
 def delete_crimes_where(spark: SparkSession, folder: str, crime_type: str = "Theft",
                         before="2010-01-01 00:00:00") -> DataFrame:
     """Delete crimes of a type dated before an instant; unknowns are kept."""
@@ -251,7 +277,8 @@ def transfer_detectives(spark: SparkSession, folder: str, moves=None) -> DataFra
         mv = spark.createDataFrame([(a, b, i) for i, (a, b) in enumerate(moves)],
                                    "detective_id bigint, to_department bigint, seq bigint")
     last = (mv.where(F.col("to_department").isNotNull())
-            .groupBy("detective_id").agg(F.max_by("to_department", "seq").alias("_to")))
+            .groupBy("detective_id").agg(F.max_by("to_department", F.struct("seq", "to_department"))
+                                         .alias("_to")))
     moved = (dets.select(*DETECTIVE_COLUMNS).join(last, "detective_id", "inner")
              .where(~F.col("department").eqNullSafe(F.col("_to"))))
     deltas = (moved.select(F.col("department").alias("_dep"), F.lit(-1).alias("_d"))
@@ -265,6 +292,22 @@ def transfer_detectives(spark: SparkSession, folder: str, moves=None) -> DataFra
     return out["police_departments"]
 
 
+TRANSFER_DETECTIVES_SQL = """
+WITH last AS (
+  SELECT detective_id, arg_max(department, [epoch(valid_from)::BIGINT, department]) AS dep
+  FROM assignment_history WHERE valid_to = DATE '5999-12-31' AND detective_id IS NOT NULL
+  GROUP BY detective_id),
+moved AS (SELECT d.department AS old, l.dep AS new FROM detective_roster d
+          JOIN last l ON l.detective_id = d.detective_id WHERE d.department IS DISTINCT FROM l.dep),
+deltas AS (SELECT old AS dep, -1 AS delta FROM moved WHERE old IS NOT NULL
+           UNION ALL SELECT new, 1 FROM moved),
+summed AS (SELECT dep, sum(delta) AS delta FROM deltas GROUP BY dep)
+SELECT p.department_id, p.address, CAST(p.department_size + coalesce(s.delta, 0) AS INTEGER) AS department_size,
+       p.phone_number, p.email
+FROM police_departments p LEFT JOIN summed s ON s.dep = p.department_id
+"""
+
+
 def reduce_department_sizes(spark: SparkSession, folder: str, cur: int = 1, start=None,
                             stride: int = 2, n: int = 5, amount: int = 10) -> DataFrame:
     """Subtract ``amount`` from departments start, start + k, ... (n - cur + 1 ids).
