@@ -191,6 +191,13 @@ def department_hierarchy(spark: SparkSession, folder: str, department: int | Non
     return _levels(dets, F.broadcast(chosen))
 
 
+DEPARTMENT_HIERARCHY_SQL = """
+SELECT * FROM (""" + DETECTIVE_BOSS_LEVELS_SQL + """) w
+WHERE department = (SELECT department FROM detective_roster WHERE department IS NOT NULL
+                    GROUP BY department ORDER BY count(*) DESC, department LIMIT 1)
+"""
+
+
 def dedup_suspect_records(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per suspect from repeated registrations."""
     return current_suspects(table(spark, folder, "suspect_records"))

@@ -344,6 +344,14 @@ def suspect_names_reversed(spark: SparkSession, folder: str) -> DataFrame:
                       reverse_words(F.col("full_name")).alias("reversed_name"))
 
 
+SUSPECT_NAMES_REVERSED_SQL = r"""
+SELECT suspect_id, full_name,
+       array_to_string(list_reverse(list_filter(regexp_split_to_array(full_name, '\s+'), lambda x: x <> '')), ' ')
+       AS reversed_name
+FROM suspect_records
+"""
+
+
 def top_crime_ids(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` crime rows with the highest ids, numbered in a total order."""
     crimes = table(spark, folder, "crime_reports")

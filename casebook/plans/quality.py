@@ -66,6 +66,12 @@ def check_required_fields(spark: SparkSession, folder: str, exempt: list[str] =
     return ck.union_all(parts)
 
 
+CHECK_REQUIRED_FIELDS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) FILTER (WHERE {f.name} IS NULL) AS null_rows "
+    f"FROM {t}"
+    for t, schema in CORE_TABLES.items() for f in schema.fields)
+
+
 def check_text_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Text values longer than their declared maximum length."""
     return ck.union_all([
