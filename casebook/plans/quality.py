@@ -89,14 +89,22 @@ CHECK_TEXT_LENGTHS_SQL = " UNION ALL ".join(
 
 
 def check_value_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """Violations of each of the seven range checks; offenders go to a side table."""
-    counts, offenders = [], []
-    for name in ["crime_places", "suspect_records", "police_departments", "detective_roster"]:
-        df = table(spark, folder, name)
-        counts.append(ck.rule_counts(df, name, _rules_of(name)))
-        offenders.append(ck.rule_offenders(df, name, _rules_of(name)))
-    ck.union_all(offenders).write.parquet(work_folder(spark, "range_offenders"))
-    return ck.union_all(counts)
+    """Violations of each of the seven range checks, with the offenders kept.
+
+    Each table is scanned once: its offending rows, tagged with the rule,
+    are written to a side table, and the counts per rule are taken from
+    that table (0 for a rule without offenders).
+    """
+    offenders = ck.union_all([ck.rule_offenders(table(spark, folder, name), name, _rules_of(name))
+                              for name in ["crime_places", "suspect_records", "police_departments",
+                                           "detective_roster"]])
+    path = work_folder(spark, "range_offenders")
+    offenders.write.parquet(path)
+    counts = spark.read.parquet(path).groupBy("rule_name").agg(F.count(F.lit(1)).alias("_n"))
+    rules = spark.createDataFrame([(rule, t) for rule, (t, _) in range_rules().items()],
+                                  "rule_name string, table_name string")
+    return rules.join(counts, "rule_name", "left").select(
+        "rule_name", "table_name", F.coalesce("_n", F.lit(0)).cast("bigint").alias("violations"))
 
 
 CHECK_VALUE_RANGES_SQL = """
