@@ -42,15 +42,25 @@ SELECT avg(crimes_num) AS mean_crimes FROM suspect_records WHERE age = 20
 """
 
 
-def _crimes_at_places(spark: SparkSession, folder: str) -> DataFrame:
+def _place_stats(spark: SparkSession, folder: str, group: list[str], extra: list[str] = ()) -> DataFrame:
+    """Crime count and latest crime date per place attribute(s).
+
+    Crimes are first reduced per (place, extra keys) map-side, so a place
+    holding a large share of all crimes is one row before it meets the
+    places table; unknown and null places drop out at the join.
+    """
     crimes, places = tables(spark, folder, "crime_reports", "crime_places")
-    return crimes.join(places, crimes.crime_place == places.place_id, "inner")
+    per_place = (crimes.where(F.col("crime_place").isNotNull())
+                 .groupBy(F.col("crime_place").alias("place_id"), *extra)
+                 .agg(F.count(F.lit(1)).alias("_n"), F.max("crime_date").alias("_last")))
+    joined = per_place.join(places.select("place_id", *group), "place_id")
+    return joined.groupBy(*group, *extra).agg(F.sum("_n").cast("bigint").alias("crimes_num"),
+                                               F.max("_last").alias("last_crime"))
 
 
 def place_type_crime_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Crimes and the latest crime date per place type."""
-    return (_crimes_at_places(spark, folder).groupBy("place_type")
-            .agg(F.count(F.lit(1)).alias("crimes_num"), F.max("crime_date").alias("last_crime")))
+    return _place_stats(spark, folder, ["place_type"])
 
 
 PLACE_TYPE_CRIME_STATS_SQL = """
@@ -62,8 +72,7 @@ GROUP BY p.place_type
 
 def place_object_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Crimes per (place object, crime type), stored as a snapshot table."""
-    counts = count_rows(_crimes_at_places(spark, folder),
-                        ["place_object", "crime_type"], "crimes_num")
+    counts = _place_stats(spark, folder, ["place_object"], ["crime_type"]).drop("last_crime")
     return snapshot(spark, counts, "place_object_type_counts")
 
 
@@ -77,9 +86,7 @@ GROUP BY p.place_object, c.crime_type
 def objects_last_crime_in_year(spark: SparkSession, folder: str,
                                year: int = 2022) -> DataFrame:
     """Place objects whose latest crime happened in ``year``."""
-    stats = (_crimes_at_places(spark, folder).groupBy("place_object")
-             .agg(F.count(F.lit(1)).alias("crimes_num"), F.max("crime_date").alias("last_crime")))
-    return stats.where(F.year("last_crime") == year)
+    return _place_stats(spark, folder, ["place_object"]).where(F.year("last_crime") == year)
 
 
 OBJECTS_LAST_CRIME_IN_YEAR_SQL = """
