@@ -185,3 +185,15 @@ def test_evidence_and_typed_fields_match_python(spark, sf001):
                          for r in documents.document_typed_fields(spark, sf001).collect())
     assert got_items == want_items
     assert got_fields == want_fields
+
+
+def test_normal_form_is_stable_and_equal(spark, sf001):
+    normalized = documents.normalize_documents(spark, sf001)
+    again = normalized.selectExpr("doc_id", "normalized", "to_json(try_parse_json(normalized)) AS twice")
+    docs = {d["doc_id"]: d["doc"] for d in _rows(sf001, "case_documents")}
+    for r in again.collect():
+        if r.normalized is None:
+            assert _loads(docs[r.doc_id]) is None
+            continue
+        assert r.twice == r.normalized
+        assert json.loads(r.normalized) == _loads(docs[r.doc_id])
