@@ -78,8 +78,6 @@ def first_n_by_value_counts(df: DataFrame, value: str, limit: int,
 
 
 def share_of_total(counts: DataFrame, count_col: str, name: str) -> DataFrame:
-    """Add 100 * count / total; the total is a one-row aggregate."""
-    total = counts.agg(F.sum(count_col).alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .withColumn(name, F.lit(100.0) * F.col(count_col) / F.col("_total"))
-            .drop("_total"))
+    """Add 100 * count / total; the total is a scalar subquery."""
+    total = counts.select(F.sum(count_col)).scalar()
+    return counts.withColumn(name, F.lit(100.0) * F.col(count_col) / total)

@@ -11,13 +11,14 @@ def greater_than_all(df: DataFrame, value: str, others: DataFrame, other_value:
 
     SQL rules: an empty set makes every row qualify, null values included;
     a null in the set, or a null value, prevents true. The set is reduced
-    to one row (count, non-null count, max) and broadcast.
+    to three scalar subqueries (count, non-null count, max), which Spark
+    computes once.
     """
-    stats = others.agg(F.count(F.lit(1)).alias("_n"), F.count(other_value).alias("_k"),
-                       F.max(other_value).alias("_m"))
-    ok = (F.col("_n") == 0) | (F.col(value).isNotNull() & (F.col("_k") == F.col("_n"))
-                               & (F.col(value) > F.col("_m")))
-    return df.crossJoin(F.broadcast(stats)).where(ok).drop("_n", "_k", "_m")
+    n = others.select(F.count(F.lit(1))).scalar()
+    k = others.select(F.count(other_value)).scalar()
+    m = others.select(F.max(other_value)).scalar()
+    ok = (n == 0) | (F.col(value).isNotNull() & (k == n) & (F.col(value) > m))
+    return df.where(ok)
 
 
 def as_struct(df: DataFrame, name: str) -> Column:

@@ -150,7 +150,7 @@ def _levels(dets: DataFrame, department=None) -> DataFrame:
     bosses = _bosses(dets)
     roots = None
     if department is not None:
-        roots = bosses.join(department, "department", "left_semi").select("detective_id")
+        roots = bosses.where(F.col("department") == department).select("detective_id")
     levels = forest_levels(bosses.select("detective_id", "boss"), "detective_id", "boss", roots)
     return (bosses.join(levels, "detective_id")
             .select("detective_id", "full_name", "department", "boss",
@@ -184,11 +184,8 @@ def department_hierarchy(spark: SparkSession, folder: str, department: int | Non
     Without a department, the largest department is walked.
     """
     dets = table(spark, folder, "detective_roster")
-    if department is None:
-        chosen = largest_department(dets)
-    else:
-        chosen = spark.range(1).select(F.lit(department).cast("bigint").alias("department"))
-    return _levels(dets, F.broadcast(chosen))
+    chosen = largest_department(dets) if department is None else F.lit(department).cast("bigint")
+    return _levels(dets, chosen)
 
 
 DEPARTMENT_HIERARCHY_SQL = """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.functions.dates import as_timestamp, day_start, recency_label
@@ -27,12 +27,11 @@ DEFAULT_CRIME_TYPE = "Robbery"
 DEFAULT_AS_OF = dt.datetime(2026, 6, 30, 12, 0, 0)
 
 
-def largest_department(dets: DataFrame) -> DataFrame:
-    """One row: the department with the most detectives, ties to the lowest id."""
+def largest_department(dets: DataFrame) -> Column:
+    """The department with the most detectives, ties to the lowest id (a scalar)."""
     counts = (dets.where(F.col("department").isNotNull())
               .groupBy("department").agg(F.count(F.lit(1)).alias("_n")))
-    best = F.max_by("department", F.struct(F.col("_n"), -F.col("department")))
-    return counts.agg(best.alias("department"))
+    return counts.select(F.max_by("department", F.struct(F.col("_n"), -F.col("department")))).scalar()
 
 
 def detectives_by_filter(spark: SparkSession, folder: str, department: int | None = None,
@@ -43,10 +42,8 @@ def detectives_by_filter(spark: SparkSession, folder: str, department: int | Non
     """
     dets = table(spark, folder, "detective_roster")
     keep = (F.col("experience") < max_experience) & (F.col("solved_crimes_num") > min_solved)
-    if department is not None:
-        return dets.where((F.col("department") == department) & keep).select(*DETECTIVE_COLUMNS)
-    chosen = F.broadcast(largest_department(dets))
-    return dets.join(chosen, "department", "left_semi").where(keep).select(*DETECTIVE_COLUMNS)
+    chosen = largest_department(dets) if department is None else F.lit(department)
+    return dets.where((F.col("department") == chosen) & keep).select(*DETECTIVE_COLUMNS)
 
 
 DETECTIVES_BY_FILTER_SQL = """
@@ -298,8 +295,7 @@ def crimes_of_modal_town(spark: SparkSession, folder: str) -> DataFrame:
     crimes, links, sus = tables(spark, folder, "crime_reports", "suspect_links", "suspect_records")
     counts = (sus.where(F.col("home_town").isNotNull())
               .groupBy("home_town").agg(F.count(F.lit(1)).alias("_n")))
-    top = counts.agg(F.max("_n").alias("_n"))
-    modal = counts.join(F.broadcast(top), "_n", "left_semi").select("home_town")
+    modal = counts.where(F.col("_n") == counts.select(F.max("_n")).scalar()).select("home_town")
     modal_sus = (sus.join(modal, "home_town", "left_semi")
                  .select("suspect_id", F.col("full_name").alias("suspect"), "home_town"))
     return (crimes.select("crime_id", "crime_type").join(links, "crime_id")

@@ -53,18 +53,14 @@ def insert_crime_from_query(spark: SparkSession, folder: str, detective_name: st
     name, the name of the lowest-id detective is used.
     """
     crimes, dets, places = tables(spark, folder, "crime_reports", "detective_roster", "crime_places")
-    if detective_name is None:
-        name = dets.agg(F.min_by("full_name", "detective_id").alias("_name"))
-        chosen = dets.join(F.broadcast(name), dets.full_name == name["_name"], "left_semi")
-    else:
-        chosen = dets.where(F.col("full_name") == detective_name)
-    next_id = crimes.agg((F.max("crime_id") + 1).alias("crime_id"))
-    place = places.where(F.col("place_object") == place_object) \
-        .agg(F.min("place_id").alias("crime_place"))
-    new = (chosen.select(F.col("detective_id").alias("detective"))
-           .crossJoin(F.broadcast(next_id)).crossJoin(F.broadcast(place))
-           .select("crime_id", day_start(day).alias("crime_date"), "crime_place",
-                   F.lit(crime_type).alias("crime_type"), "detective"))
+    name = (dets.select(F.min_by("full_name", "detective_id")).scalar() if detective_name is None
+            else F.lit(detective_name))
+    chosen = dets.where(F.col("full_name") == name)
+    next_id = crimes.select(F.max("crime_id") + 1).scalar()
+    place = places.where(F.col("place_object") == place_object).select(F.min("place_id")).scalar()
+    new = chosen.select(next_id.alias("crime_id"), day_start(day).alias("crime_date"),
+                        place.alias("crime_place"), F.lit(crime_type).alias("crime_type"),
+                        F.col("detective_id").alias("detective"))
     return snapshot(spark, crimes.select(*CRIME_COLUMNS).unionByName(new), "crime_reports")
 
 
@@ -83,11 +79,10 @@ def grow_low_id_departments(spark: SparkSession, folder: str, amount: int = 50,
                             span: int = 100) -> DataFrame:
     """Add ``amount`` to departments with id below the smallest id plus ``span``."""
     deps = table(spark, folder, "police_departments")
-    low = deps.agg(F.min("department_id").alias("_m"))
-    marked = deps.crossJoin(F.broadcast(low))
-    out = update_where(marked, F.col("department_id") < F.col("_m") + span,
+    low = deps.select(F.min("department_id")).scalar()
+    out = update_where(deps, F.col("department_id") < low + span,
                        {"department_size": F.col("department_size") + amount})
-    return snapshot(spark, out.drop("_m"), "police_departments")
+    return snapshot(spark, out, "police_departments")
 
 
 GROW_LOW_ID_DEPARTMENTS_SQL = """
@@ -102,13 +97,10 @@ FROM police_departments
 def update_last_department_size(spark: SparkSession, folder: str, gap: int = 100) -> DataFrame:
     """Give the highest-id department the largest size among ids well below it."""
     deps = table(spark, folder, "police_departments")
-    top = deps.agg(F.max("department_id").alias("_top"))
-    largest = (deps.crossJoin(F.broadcast(top)).where(F.col("department_id") < F.col("_top") - gap)
-               .agg(F.max("department_size").alias("_s")))
-    marked = deps.crossJoin(F.broadcast(top)).crossJoin(F.broadcast(largest))
-    out = update_where(marked, F.col("department_id") == F.col("_top"),
-                       {"department_size": F.col("_s")})
-    return snapshot(spark, out.drop("_top", "_s"), "police_departments")
+    top = deps.select(F.max("department_id")).scalar()
+    largest = deps.where(F.col("department_id") < top - gap).select(F.max("department_size")).scalar()
+    out = update_where(deps, F.col("department_id") == top, {"department_size": largest})
+    return snapshot(spark, out, "police_departments")
 
 
 UPDATE_LAST_DEPARTMENT_SIZE_SQL = """
@@ -132,9 +124,8 @@ def default_detective_changes(spark: SparkSession, folder: str) -> DataFrame:
              .select("detective_id", F.col("department").alias("new_department"),
                      F.lit(None).cast("int").alias("solved_increment"),
                      F.unix_date("valid_from").cast("bigint").alias("seq")))
-    last_year = crimes.agg(F.max(F.year("crime_date")).alias("_y"))
-    credits = (crimes.join(F.broadcast(last_year), F.year("crime_date") == F.col("_y"), "left_semi")
-               .where(F.col("detective").isNotNull())
+    last_year = crimes.select(F.max(F.year("crime_date"))).scalar()
+    credits = (crimes.where((F.year("crime_date") == last_year) & F.col("detective").isNotNull())
                .select(F.col("detective").alias("detective_id"),
                        F.lit(None).cast("bigint").alias("new_department"),
                        F.lit(1).alias("solved_increment"), F.lit(None).cast("bigint").alias("seq")))
@@ -319,10 +310,9 @@ def reduce_department_sizes(spark: SparkSession, folder: str, cur: int = 1, star
     steps = max(n - cur + 1, 0)
     if amount > 100 or steps == 0:
         return snapshot(spark, deps, "police_departments")
-    first = (deps.agg(F.min("department_id").alias("_s")) if start is None
-             else spark.range(1).select(F.lit(start).cast("bigint").alias("_s")))
-    targets = spark.range(steps).crossJoin(F.broadcast(first)) \
-        .select((F.col("_s") + F.col("id") * stride).alias("_dep"), F.lit(-amount).alias("_d"))
+    first = deps.select(F.min("department_id")).scalar() if start is None else F.lit(start).cast("bigint")
+    targets = spark.range(steps).select((first + F.col("id") * stride).alias("_dep"),
+                                        F.lit(-amount).alias("_d"))
     out = add_deltas(deps, "department_id", "department_size", targets, "_dep", "_d")
     return snapshot(spark, out, "police_departments")
 
@@ -373,9 +363,9 @@ def default_place_renumbering(spark: SparkSession, folder: str) -> DataFrame:
     """A key map that mirrors the place id range: lowest and highest swap,
     and so on inward, so every mapping is applied simultaneously."""
     places = table(spark, folder, "crime_places")
-    bounds = places.agg((F.min("place_id") + F.max("place_id")).alias("_sum"))
-    return places.select("place_id").distinct().crossJoin(F.broadcast(bounds)) \
-        .select(F.col("place_id").alias("old_id"), (F.col("_sum") - F.col("place_id")).alias("new_id"))
+    total = places.select(F.min("place_id") + F.max("place_id")).scalar()
+    return places.select("place_id").distinct() \
+        .select(F.col("place_id").alias("old_id"), (total - F.col("place_id")).alias("new_id"))
 
 
 def renumber_places(spark: SparkSession, folder: str, key_map=None) -> DataFrame:

@@ -193,13 +193,13 @@ def load_case_database(spark: SparkSession, folder: str) -> DataFrame:
         judged.write.partitionBy("outcome").parquet(f"{root}/{name}")
         stored = spark.read.parquet(f"{root}/{name}")
         loaded[name] = stored.where(F.col("outcome") == "clean").select(*cols)
-        stats = stored.agg(F.count(F.lit(1)).alias("_kept"),
-                           F.count_if(F.col("outcome") == "quarantine").alias("rejected_rows"))
-        inputs = raw.agg(F.count(F.lit(1)).alias("input_rows"))
-        summaries.append(inputs.crossJoin(stats).select(
-            F.lit(name).alias("table_name"), "input_rows",
-            (F.col("input_rows") - F.col("_kept")).alias("collapsed_rows"), "rejected_rows",
-            (F.col("_kept") - F.col("rejected_rows")).alias("loaded_rows")))
+        inputs = raw.select(F.count(F.lit(1))).scalar()
+        kept = stored.select(F.count(F.lit(1))).scalar()
+        rejected = stored.select(F.count_if(F.col("outcome") == "quarantine")).scalar()
+        summaries.append(spark.range(1).select(
+            F.lit(name).alias("table_name"), inputs.alias("input_rows"),
+            (inputs - kept).alias("collapsed_rows"), rejected.alias("rejected_rows"),
+            (kept - rejected).alias("loaded_rows")))
     return ck.union_all(summaries)
 
 

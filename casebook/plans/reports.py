@@ -299,16 +299,16 @@ def suspect_age_range_profile(spark: SparkSession, folder: str, lo: int = 18,
                               hi: int = 61) -> DataFrame:
     """Suspects of an age range beside the range's rounded mean, min and max.
 
-    The range statistics are one aggregate row, broadcast to every
-    qualifying suspect row.
+    The range statistics are scalar subqueries, computed once.
     """
     sus = table(spark, folder, "suspect_records")
     picked = sus.where(F.col("age").between(lo, hi))
-    stats = picked.agg(round_half_away(exact_mean("crimes_num")).alias("crimes_avg"),
-                       F.min("crimes_num").alias("crimes_min"), F.max("crimes_num").alias("crimes_max"))
-    return picked.crossJoin(F.broadcast(stats)).select(
-        "suspect_id", "age", (F.col("crimes_num") - F.col("crimes_avg")).cast("int").alias("crimes_diff"),
-        "crimes_avg", "crimes_min", "crimes_max")
+    avg = picked.select(round_half_away(exact_mean("crimes_num"))).scalar()
+    low = picked.select(F.min("crimes_num")).scalar()
+    high = picked.select(F.max("crimes_num")).scalar()
+    return picked.select(
+        "suspect_id", "age", (F.col("crimes_num") - avg).cast("int").alias("crimes_diff"),
+        avg.alias("crimes_avg"), low.alias("crimes_min"), high.alias("crimes_max"))
 
 
 SUSPECT_AGE_RANGE_PROFILE_SQL = """

@@ -22,9 +22,7 @@ def generate_case_data(spark: SparkSession, folder: str, scale: float = 1.0, see
     one row per table with its row count, duplicate primary keys and
     orphaned foreign-key rows (both 0 for generated data).
     """
-    counts = reduce(lambda a, b: a.crossJoin(b), [
-        table(spark, folder, name).agg(F.count(F.lit(1)).alias(name)) for name in CORE_TABLES]).first()
-    sizes = {name: max(int(counts[name] * scale), 1) for name in CORE_TABLES}
+    sizes = {name: max(int(table(spark, folder, name).count() * scale), 1) for name in CORE_TABLES}
     root = work_folder(spark, "generated")
     stored = {}
     for name, df in case_tables(spark, sizes, seed).items():
@@ -32,15 +30,14 @@ def generate_case_data(spark: SparkSession, folder: str, scale: float = 1.0, see
         stored[name] = spark.read.parquet(f"{root}/{name}")
     parts = []
     for name, df in stored.items():
-        dups = (ck.duplicate_keys(df, name, PRIMARY_KEYS[name]).agg(F.count(F.lit(1)).alias("n"))
-                if name in PRIMARY_KEYS else spark.range(1).select(F.lit(0).cast("bigint").alias("n")))
+        dups = (ck.duplicate_keys(df, name, PRIMARY_KEYS[name]).select(F.count(F.lit(1))).scalar()
+                if name in PRIMARY_KEYS else F.lit(0))
         orphan_frames = [ck.orphan_keys(df, fk, stored[parent], pk, f"{name}.{fk}")
                          for child, fk, parent, pk in FOREIGN_KEYS if child == name]
-        orphans = (reduce(DataFrame.unionByName, orphan_frames).agg(
-            F.coalesce(F.sum("referencing_rows"), F.lit(0)).alias("o"))
-            if orphan_frames else spark.range(1).select(F.lit(0).cast("bigint").alias("o")))
-        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).crossJoin(dups).crossJoin(orphans)
-                     .select(F.lit(name).alias("table_name"), "row_count",
-                             F.col("n").cast("bigint").alias("duplicate_keys"),
-                             F.col("o").cast("bigint").alias("orphan_rows")))
+        orphans = (reduce(DataFrame.unionByName, orphan_frames)
+                   .select(F.coalesce(F.sum("referencing_rows"), F.lit(0))).scalar()
+                   if orphan_frames else F.lit(0))
+        parts.append(spark.range(1).select(
+            F.lit(name).alias("table_name"), df.select(F.count(F.lit(1))).scalar().alias("row_count"),
+            dups.cast("bigint").alias("duplicate_keys"), orphans.cast("bigint").alias("orphan_rows")))
     return reduce(DataFrame.unionByName, parts)

@@ -44,8 +44,7 @@ class CountStore:
 
     def read(self) -> DataFrame:
         stored = self.spark.read.parquet(self.root)
-        last = stored.agg(F.max("version").alias("version"))
-        return stored.join(F.broadcast(last), "version", "left_semi").drop("version")
+        return stored.where(F.col("version") == stored.select(F.max("version")).scalar()).drop("version")
 
     def lookup(self, requested: DataFrame) -> DataFrame:
         """Stored counts for requested types, 0 for a type without crimes.

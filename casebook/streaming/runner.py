@@ -63,8 +63,7 @@ def latest_epoch(spark: SparkSession, out: str, schema: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
         raise
-    last = stored.agg(F.max("epoch").alias("epoch"))
-    return stored.join(F.broadcast(last), "epoch", "left_semi").drop("epoch")
+    return stored.where(F.col("epoch") == stored.select(F.max("epoch")).scalar()).drop("epoch")
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
