@@ -100,21 +100,25 @@ FROM suspect_records GROUP BY gender
 """
 
 
-def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def publish_dashboard(spark: SparkSession, crimes: DataFrame, suspects: DataFrame) -> dict[str, DataFrame]:
     """Recompute all five panels and publish them together.
 
-    The panels are written as tables before any is returned; the result
-    lists each published dataset with its row count.
+    Every panel is written as a table before any is returned, so readers
+    see either the new set of panels or the old one.
     """
-    crimes = table(spark, folder, "crime_reports")
-    suspects = table(spark, folder, "suspect_records")
-    published = publish_all(spark, {
+    return publish_all(spark, {
         "panel_yearly_counts": _yearly(crimes, 1000),
         "panel_crime_type_counts": _type_counts(crimes),
         "panel_town_counts": _towns(suspects),
         "panel_age_histogram": _ages(suspects, 1000),
         "panel_gender_share": _genders(suspects),
     }, "dashboard")
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the five panels from the current tables; list each with its row count."""
+    published = publish_dashboard(spark, table(spark, folder, "crime_reports"),
+                                  table(spark, folder, "suspect_records"))
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("dataset"), "row_count")
              for name, df in published.items()]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from casebook.plans import live, maintenance
+from casebook.plans import dashboard, live, maintenance
 from casebook.plans.common import table
 from casebook.streaming.counts import CountStore
 from tests.cases import write_tables
@@ -43,3 +43,13 @@ def test_period_reload_replaces_whole_target(spark):
         spark, folder, "2021-01-01", "2021-01-01", target).collect())
     assert first == again == [1]
     assert other == [3]
+
+
+def test_dashboard_publishes_the_five_panels(spark, sf001):
+    published = dashboard.publish_dashboard(spark, table(spark, sf001, "crime_reports"),
+                                            table(spark, sf001, "suspect_records"))
+    for name, df in published.items():
+        single = getattr(dashboard, name)(spark, sf001)
+        assert df.exceptAll(single).isEmpty() and single.exceptAll(df).isEmpty()
+    counts = {r.dataset: r.row_count for r in dashboard.dashboard_refresh(spark, sf001).collect()}
+    assert counts == {name: df.count() for name, df in published.items()}
