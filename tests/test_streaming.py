@@ -89,3 +89,11 @@ def test_streamed_patches_equal_batch(spark, sf001):
     want = documents.apply_document_patches(spark, sf001)
     norm = ["doc_id", "coalesce(to_json(try_parse_json(doc)), doc) AS doc", "patches_applied"]
     _same_bag(got.selectExpr(*norm), want.selectExpr(*norm))
+
+
+def test_periodic_trigger_publishes_full_counts(spark, sf001):
+    files = _split(sf001, "crime_reports", 2)
+    source, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _stage(files, 2, source)
+    got = running_type_counts(spark, source, root, every="1 second", timeout_s=12)
+    _same_bag(got, reports.crime_type_frequency(spark, sf001))
