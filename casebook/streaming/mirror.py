@@ -8,6 +8,8 @@ revive a deleted crime or overwrite a newer image.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,11 +56,14 @@ def mirror_changes(spark: SparkSession, source: str, root: str, every: str | Non
     The state store keeps each key's latest change, delete markers
     included; in update mode each trigger publishes only the keys it
     touched, so the work per trigger follows the changes, not the table.
-    Returns (mirror, counts per type).
+    After the run the resolved mirror is written as a table in a new
+    folder. Returns (mirror, counts per type).
     """
     stream = file_stream(spark, source, CHANGES)
     writer = latest_changes(stream).writeStream.outputMode("update") \
         .foreachBatch(publish_each_epoch(f"{root}/deltas"))
     run(writer, f"{root}/checkpoint", every, timeout_s)
-    mirror = read_mirror(spark, root)
+    path = f"{root}/mirror/run={time.time_ns()}"
+    read_mirror(spark, root).write.parquet(path)
+    mirror = spark.read.parquet(path)
     return mirror, type_counts(mirror)

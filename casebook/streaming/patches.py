@@ -8,6 +8,8 @@ trigger publishes only the entries it changed (update mode).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,11 @@ from casebook.tables import PATCHES
 
 def patch_documents(spark: SparkSession, docs: DataFrame, source: str, root: str,
                     every: str | None = None, timeout_s: float | None = None) -> DataFrame:
-    """Apply the patch files under ``source`` to ``docs``; returns current documents."""
+    """Apply the patch files under ``source`` to ``docs``.
+
+    After the run the current documents are written as a table in a new
+    folder and returned.
+    """
     present = docs.select("doc_id").distinct()
     stream = file_stream(spark, source, PATCHES)
     parsed = stream.withColumn("_p", js.parse(F.col("patch")))
@@ -36,7 +42,9 @@ def patch_documents(spark: SparkSession, docs: DataFrame, source: str, root: str
         f"{root}/checkpoint/entries", every, timeout_s)
     run(counts.writeStream.outputMode("update").foreachBatch(publish_each_epoch(f"{root}/counts")),
         f"{root}/checkpoint/counts", every, timeout_s)
-    return current_documents(spark, docs, root)
+    path = f"{root}/documents/run={time.time_ns()}"
+    current_documents(spark, docs, root).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def current_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
