@@ -36,3 +36,38 @@ def record_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: st
 def semi_join_values(df: DataFrame, col: str, values: DataFrame, values_col: str) -> DataFrame:
     """Rows of ``df`` whose ``col`` appears among the values; each row once."""
     return df.join(values.select(F.col(values_col).alias(col)).distinct(), col, "left_semi")
+
+
+def hot_keys(df: DataFrame, key: str, fraction: float) -> DataFrame:
+    """Keys holding more than ``fraction`` of the rows of ``df``.
+
+    Counted map-side; at most 1 / fraction keys can qualify, so the result
+    has a proven size bound whatever the data.
+    """
+    total = df.select(F.count(F.lit(1))).scalar()
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > total * F.lit(fraction)).select(key)
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                hot: DataFrame | None = None, fraction: float = 0.001, buckets: int = 32) -> DataFrame:
+    """Equi-join where a few keys of ``big`` may hold a large share of its rows.
+
+    Rows of hot keys are spread over ``buckets`` salts by a hash of the
+    whole row (deterministic, so a retried task rebuilds the same rows),
+    and the matching rows of ``small`` are replicated once per salt; other
+    keys keep salt 0 and are not replicated. ``how`` is 'inner' or 'left'
+    (``big`` preserved); the result equals the plain join on ``key``. The
+    hot keys may be passed in, for example found on the base table that
+    ``big`` is derived from, so ``big`` is not computed twice.
+    """
+    hot = hot_keys(big, key, fraction) if hot is None else hot
+    hot = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
+    tagged = big.join(hot, key, "left")
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))) \
+        .otherwise(F.lit(0))
+    left = tagged.withColumn("_salt", salt.cast("int")).drop("_hot")
+    right = small.join(hot, key, "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                           .otherwise(F.array(F.lit(0))))).drop("_hot")
+    return left.join(right, [key, "_salt"], how).drop("_salt")

@@ -11,7 +11,7 @@ from casebook.functions.dates import as_timestamp, day_start, recency_label
 from casebook.functions.numbers import exact_mean, round_half_away
 from casebook.functions.text import ends_with_exact, reverse_words
 from casebook.operators.aggregates import positions
-from casebook.operators.relational import greater_than_all, record_pairs
+from casebook.operators.relational import greater_than_all, hot_keys, record_pairs, salted_join
 from casebook.operators.windows import dense_rank_in_group, with_group_stats
 from casebook.plans.common import id_frame, table, tables
 
@@ -160,8 +160,11 @@ def detective_suspects(spark: SparkSession, folder: str, detectives=None) -> Dat
         .where(F.col("detective_id").isNotNull())
     if detectives is not None:
         crimes = crimes.join(id_frame(spark, detectives, "detective_id"), "detective_id", "left_semi")
-    return (crimes.join(links.where(F.col("suspect_id").isNotNull()), "crime_id")
-            .join(sus.select("suspect_id", F.col("full_name").alias("suspect_name")), "suspect_id")
+    linked = links.where(F.col("suspect_id").isNotNull())
+    chains = crimes.join(linked, "crime_id")
+    names = sus.select("suspect_id", F.col("full_name").alias("suspect_name"))
+    # A repeat suspect can hold a large share of all links: salt its chains.
+    return (salted_join(chains, names, "suspect_id", hot=hot_keys(linked, "suspect_id", 0.001))
             .select("detective_id", "crime_id", "suspect_id", "suspect_name"))
 
 
@@ -405,9 +408,11 @@ ORDER BY position LIMIT 15
 def crime_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Each crime with its place's (latitude, longitude), null when unknown."""
     crimes, places = tables(spark, folder, "crime_reports", "crime_places")
-    coords = places.select("place_id", F.struct("latitude", "longitude").alias("coords"))
-    return (crimes.join(coords, crimes.crime_place == coords.place_id, "left")
-            .select("crime_id", "coords"))
+    coords = places.select(F.col("place_id").alias("crime_place"),
+                           F.struct("latitude", "longitude").alias("coords"))
+    # One place can hold a large share of all crimes: salt its rows.
+    return salted_join(crimes.select("crime_id", "crime_place"), coords, "crime_place", "left") \
+        .select("crime_id", "coords")
 
 
 CRIME_COORDINATES_SQL = """

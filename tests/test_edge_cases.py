@@ -12,6 +12,7 @@ from collections import Counter
 
 
 from casebook.operators.hierarchy import forest_levels
+from casebook.operators.relational import salted_join
 from casebook.plans import (
     dashboard, documents, history, loading, lookups, maintenance, reports,
 )
@@ -246,3 +247,14 @@ def test_age_histogram_counts_before_cut(spark):
     assert got == {20: 4, 21: 1}
     allrows = {r.age: r.suspects_num for r in dashboard.panel_age_histogram(spark, folder, 100).collect()}
     assert allrows == {20: 4, 21: 3, 22: 3, None: 1}
+
+
+def test_salted_join_equals_plain_join(spark):
+    big = spark.createDataFrame([(i, 7 if i % 3 else i % 11, i % 5) for i in range(3000)] + [(-1, None, 0)],
+                                "id bigint, k bigint, v bigint")
+    small = spark.createDataFrame([(7, "hot"), (7, "hot again"), (1, "one"), (5, "five")], "k bigint, label string")
+    for how in ["inner", "left"]:
+        plain = big.join(small, "k", how)
+        salted = salted_join(big, small, "k", how, fraction=0.1, buckets=8)
+        assert salted.select(*plain.columns).exceptAll(plain).isEmpty()
+        assert plain.exceptAll(salted.select(*plain.columns)).isEmpty()
