@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.functions import json as js
+from casebook.operators.relational import salted_join
 from casebook.plans.common import table, tables
 from casebook.plans.lookups import CRIME_COLUMNS
 from casebook.sources.storage import snapshot
@@ -133,7 +134,9 @@ def nested_detective_documents(spark: SparkSession, folder: str) -> DataFrame:
     dets, deps = tables(spark, folder, "detective_roster", "police_departments")
     dep = deps.select(F.col("department_id").alias("department"),
                       F.struct("department_id", "department_size").alias("_dep"))
-    docs = dets.join(dep, "department", "left").select(
+    # Headquarters can hold a large share of all detectives: salt its rows.
+    docs = salted_join(dets.select("detective_id", "full_name", "solved_crimes_num", "department"),
+                       dep, "department", "left").select(
         "detective_id",
         F.to_json(F.struct("detective_id", F.col("full_name").alias("detective_name"),
                            "solved_crimes_num", F.col("_dep").alias("department")),

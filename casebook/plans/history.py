@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.operators.hierarchy import forest_levels, ladder_parents
+from casebook.operators.relational import salted_join
 from casebook.operators.temporal import as_of_value, interval_join, range_problems
 from casebook.operators.windows import dense_rank_in_group
 from casebook.plans.common import table, tables
@@ -232,13 +233,13 @@ def crime_case_files(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, "crime_reports", "crime_places", "detective_roster",
         "police_departments", "suspect_links", "suspect_records")
     current = current_suspects(sus).select("suspect_id", "full_name")
-    per_crime = (links.where(F.col("suspect_id").isNotNull())
-                 .join(current, "suspect_id", "left")
+    linked = links.where(F.col("suspect_id").isNotNull()).select("crime_id", "suspect_id")
+    per_crime = (salted_join(linked, current, "suspect_id", "left")
                  .groupBy("crime_id")
                  .agg(F.array_sort(F.collect_list(F.struct("suspect_id", "full_name"))).alias("suspects")))
-    files = (crimes
-             .join(places.select(F.col("place_id").alias("crime_place"), "place_type", "place_object"),
-                   "crime_place", "left")
+    places = places.select(F.col("place_id").alias("crime_place"), "place_type", "place_object")
+    files = (salted_join(crimes.select("crime_id", "crime_date", "crime_type", "crime_place", "detective"),
+                         places, "crime_place", "left")
              .join(dets.select(F.col("detective_id").alias("detective"),
                                F.col("full_name").alias("detective_name"),
                                F.col("department").alias("department_id")), "detective", "left")

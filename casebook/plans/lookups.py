@@ -11,7 +11,7 @@ from casebook.functions.dates import as_timestamp, day_start, recency_label
 from casebook.functions.numbers import exact_mean, round_half_away
 from casebook.functions.text import ends_with_exact, reverse_words
 from casebook.operators.aggregates import positions
-from casebook.operators.relational import greater_than_all, hot_keys, record_pairs, salted_join
+from casebook.operators.relational import greater_than_all, hot_keys, salted_join
 from casebook.operators.windows import dense_rank_in_group, with_group_stats
 from casebook.plans.common import id_frame, table, tables
 
@@ -186,7 +186,7 @@ def detective_crimes_outer(spark: SparkSession, folder: str) -> DataFrame:
     dets, crimes = tables(spark, folder, "detective_roster", "crime_reports")
     names = dets.select("detective_id", "full_name")
     handled = crimes.select(F.col("detective").alias("detective_id"), "crime_id", "crime_date", "crime_type")
-    matched = handled.join(names, "detective_id", "inner")
+    matched = salted_join(handled, names, "detective_id")
     idle = (names.join(handled.select("detective_id"), "detective_id", "left_anti")
             .select("detective_id", "full_name", F.lit(None).cast("bigint").alias("crime_id"),
                     F.lit(None).cast("timestamp_ntz").alias("crime_date"),
@@ -204,8 +204,10 @@ FROM detective_roster d LEFT JOIN crime_reports c ON d.detective_id = c.detectiv
 def crime_detective_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each crime with its detective, both kept whole as nested records."""
     crimes, dets = tables(spark, folder, "crime_reports", "detective_roster")
-    return record_pairs(crimes.select(*CRIME_COLUMNS), dets.select(*DETECTIVE_COLUMNS),
-                        "detective", "detective_id", "crime", "detective")
+    left = crimes.select(F.struct(*CRIME_COLUMNS).alias("crime"), F.col("detective").alias("_k"))
+    right = dets.select(F.struct(*DETECTIVE_COLUMNS).alias("detective"), F.col("detective_id").alias("_k"))
+    # A busy detective can handle a large share of all crimes: salt its rows.
+    return salted_join(left, right, "_k").select("crime", "detective")
 
 
 CRIME_DETECTIVE_PAIRS_SQL = """
@@ -301,8 +303,10 @@ def crimes_of_modal_town(spark: SparkSession, folder: str) -> DataFrame:
     modal = counts.where(F.col("_n") == counts.select(F.max("_n")).scalar()).select("home_town")
     modal_sus = (sus.join(modal, "home_town", "left_semi")
                  .select("suspect_id", F.col("full_name").alias("suspect"), "home_town"))
-    return (crimes.select("crime_id", "crime_type").join(links, "crime_id")
-            .join(modal_sus, "suspect_id").select("crime_id", "crime_type", "suspect", "home_town"))
+    chains = crimes.select("crime_id", "crime_type").join(links, "crime_id")
+    hot = hot_keys(links.where(F.col("suspect_id").isNotNull()), "suspect_id", 0.001)
+    return salted_join(chains, modal_sus, "suspect_id", hot=hot) \
+        .select("crime_id", "crime_type", "suspect", "home_town")
 
 
 CRIMES_OF_MODAL_TOWN_SQL = """
