@@ -41,12 +41,13 @@ def semi_join_values(df: DataFrame, col: str, values: DataFrame, values_col: str
 def hot_keys(df: DataFrame, key: str, fraction: float) -> DataFrame:
     """Keys holding more than ``fraction`` of the rows of ``df``.
 
-    Counted map-side; at most 1 / fraction keys can qualify, so the result
-    has a proven size bound whatever the data.
+    Counted map-side; the total is the sum of the per-key counts, so one
+    shuffle serves both. At most 1 / fraction keys can qualify, so the
+    result has a proven size bound whatever the data.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") > total * F.lit(fraction)).select(key)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.select(F.sum("_n")).scalar()
+    return counts.where(F.col(key).isNotNull() & (F.col("_n") > total * F.lit(fraction))).select(key)
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
