@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casebook.session import work_folder
+
 
 def count_rows(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Rows per key combination; a null key value forms its own group."""
@@ -51,13 +53,34 @@ def rows_at_group_max(df: DataFrame, group: str, value: str) -> DataFrame:
     return df.join(maxima, [group, value], "left_semi")
 
 
-def positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Number rows 1.. in a total order.
+def positions(df: DataFrame, order: list[Column], name: str = "position",
+              bounded: bool = False, partitions: int | None = None) -> DataFrame:
+    """Number rows 1.. in a total order, without gathering them in one task.
 
-    Meant for results that are already aggregated or limited to a few rows:
-    the numbering window has no partition key.
+    ``bounded`` rows (for example the result of a ``limit``) are numbered by
+    a plain window. Otherwise rows are range-partitioned by the sort keys,
+    numbered within each partition and written once to the work folder
+    (range bounds come from sampling, so they must not be recomputed);
+    each partition then adds the row count of the partitions before it.
+    Only the per-partition counts, one row per partition, are ordered
+    globally.
     """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    if bounded:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = work_folder(spark, "positions")
+    (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .withColumn("_pid", F.spark_partition_id())
+     .withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+     .write.parquet(path))
+    ranged = spark.read.parquet(path)
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_c").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return (ranged.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_off") + F.col("_local")).cast("int"))
+            .drop("_pid", "_local", "_off"))
 
 
 def first_n_by_value_counts(df: DataFrame, value: str, limit: int,

@@ -361,7 +361,7 @@ def top_crime_ids(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     order = [F.desc_nulls_last("crime_id"), F.asc_nulls_last("crime_type"),
              F.asc_nulls_last("detective"), F.asc_nulls_last("crime_place"),
              F.asc_nulls_last("crime_date")]
-    return positions(crimes.orderBy(*order).limit(k), order).select("position", *CRIME_COLUMNS)
+    return positions(crimes.orderBy(*order).limit(k), order, bounded=True).select("position", *CRIME_COLUMNS)
 
 
 TOP_CRIME_IDS_SQL = """
@@ -395,7 +395,7 @@ def distinct_suspect_union(spark: SparkSession, folder: str, first=(20, 30),
     sus = table(spark, folder, "suspect_records")
     union = _band(sus, *first).unionByName(_band(sus, *second)).distinct()
     order = [F.asc_nulls_last("suspect_id"), F.asc_nulls_last("full_name"), F.asc_nulls_last("age")]
-    return positions(union.orderBy(*order).limit(n), order) \
+    return positions(union.orderBy(*order).limit(n), order, bounded=True) \
         .select("position", "suspect_id", "full_name", "age")
 
 

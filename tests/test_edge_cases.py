@@ -11,6 +11,9 @@ import json
 from collections import Counter
 
 
+from pyspark.sql import functions as F
+
+from casebook.operators.aggregates import positions
 from casebook.operators.hierarchy import forest_levels
 from casebook.operators.relational import salted_join
 from casebook.plans import (
@@ -258,3 +261,12 @@ def test_salted_join_equals_plain_join(spark):
         salted = salted_join(big, small, "k", how, fraction=0.1, buckets=8)
         assert salted.select(*plain.columns).exceptAll(plain).isEmpty()
         assert plain.exceptAll(salted.select(*plain.columns)).isEmpty()
+
+
+def test_positions_across_partitions(spark):
+    rows = [(i, f"k{(i * 7919) % 5000:05d}") for i in range(5000)]
+    df = spark.createDataFrame(rows, "id bigint, key string")
+    got = positions(df, [F.col("key").desc()], partitions=7).collect()
+    ordered = sorted(got, key=lambda r: r.position)
+    assert [r.position for r in ordered] == list(range(1, 5001))
+    assert [r.key for r in ordered] == sorted((k for _, k in rows), reverse=True)
