@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import os
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from casebook.plans import documents
 from casebook.tables import table_path
+from tests.cases import write_tables
+from tests.conftest import data_root
 
 
 def _loads(text):
@@ -197,3 +203,67 @@ def test_normal_form_is_stable_and_equal(spark, sf001):
             continue
         assert r.twice == r.normalized
         assert json.loads(r.normalized) == _loads(docs[r.doc_id])
+
+
+def _as_int(value, bits):
+    """Whole numbers, and digit strings, within the signed range; otherwise None."""
+    if isinstance(value, bool) or value is None:
+        return None
+    if isinstance(value, str):
+        text = value.strip()
+        if not re.fullmatch(r"[+-]?\d+", text):
+            return None
+        value = int(text)
+    if not isinstance(value, int):
+        return None
+    return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+
+
+def _as_text(value):
+    return value if isinstance(value, str) else None
+
+
+def _expected_records(docs):
+    expected = Counter()
+    for d in docs:
+        if d["doc_type"] != "detective":
+            continue
+        value = _loads(d["doc"])
+        value = value if isinstance(value, dict) else {}
+        expected[(d["doc_id"], d["doc"], _as_int(value.get("detective_id"), 64),
+                  _as_text(value.get("full_name")), _as_int(value.get("experience"), 32),
+                  _as_int(value.get("solved_crimes_num"), 32), _as_int(value.get("department"), 64))] += 1
+    return expected
+
+
+def _got_records(spark, folder):
+    return Counter((r.doc_id, r.doc, r.detective_id, r.full_name, r.experience, r.solved_crimes_num,
+                    r.department) for r in documents.document_records(spark, folder).collect())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_document_records_match_brute_force(spark, scale):
+    folder = os.path.join(data_root(), scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    assert _got_records(spark, folder) == _expected_records(_rows(folder, "case_documents"))
+
+
+def test_document_records_on_odd_documents(spark):
+    # Documents invented for the test: repeated keys, digit strings, nulls,
+    # out-of-range numbers, non-objects, malformed text and a repeated row.
+    T = dt.datetime
+    docs = [(1, "detective", '{"detective_id": 1, "detective_id": 2, "full_name": "A B"}', T(2026, 1, 1)),
+            (2, "detective", '{"detective_id": "7", "experience": " 12", "department": null}', T(2026, 1, 1)),
+            (3, "detective", '{"experience": 99999999999, "solved_crimes_num": "x1", "extra": [1]}',
+             T(2026, 1, 1)),
+            (4, "detective", '[1, 2]', T(2026, 1, 1)),
+            (5, "detective", '{"detective_id": 5', T(2026, 1, 1)),
+            (6, "detective", '{"department": 3, "full_name": null}', T(2026, 1, 1)),
+            (6, "detective", '{"department": 3, "full_name": null}', T(2026, 1, 1)),
+            (7, "crime", '{"detective_id": 9}', T(2026, 1, 1))]
+    folder = write_tables(spark, case_documents=docs)
+    got = _got_records(spark, folder)
+    assert got == _expected_records(_rows(folder, "case_documents"))
+    assert got[(1, docs[0][2], 2, "A B", None, None, None)] == 1
+    assert got[(6, docs[5][2], None, None, None, None, 3)] == 2
