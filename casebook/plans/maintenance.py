@@ -16,6 +16,7 @@ from casebook.functions.dates import as_timestamp, day_start
 from casebook.operators.mutations import add_deltas, delete_where, remap_keys, update_where
 from casebook.plans.common import id_frame, table, tables
 from casebook.plans.lookups import CRIME_COLUMNS, DETECTIVE_COLUMNS
+from casebook.plans import reports
 from casebook.sources import catalog
 from casebook.sources.storage import publish_all, snapshot
 from casebook.tables import CRIMES, OPEN_END
@@ -328,6 +329,34 @@ FROM police_departments d LEFT JOIN h ON h.id = d.department_id
 """
 
 
+def repair_department_sizes(spark: SparkSession, folder: str, tolerance: int = 0) -> DataFrame:
+    """Every department, with a stale stored size set to its roster head count.
+
+    Stale as in ``stale_department_sizes``; other sizes stay. The head count
+    is one map-side aggregation of the roster, so the repair never gathers a
+    department's detectives in one place. Written as a table.
+    """
+    deps = table(spark, folder, "police_departments")
+    fixed = (reports.stale_department_sizes(spark, folder, tolerance)
+             .where(F.col("department_id").isNotNull())
+             .select("department_id", F.col("members").cast("int").alias("_n")).distinct())
+    out = deps.join(fixed, "department_id", "left").select(
+        "department_id", "address", F.coalesce("_n", "department_size").alias("department_size"),
+        "phone_number", "email")
+    return snapshot(spark, out, "police_departments")
+
+
+REPAIR_DEPARTMENT_SIZES_SQL = """
+WITH s AS (""" + reports.STALE_DEPARTMENT_SIZES_SQL + """)
+SELECT d.department_id, d.address,
+  CAST(coalesce(s.members, d.department_size) AS INTEGER) AS department_size,
+  d.phone_number, d.email
+FROM police_departments d
+LEFT JOIN (SELECT DISTINCT department_id, members FROM s WHERE department_id IS NOT NULL) s
+  ON s.department_id = d.department_id
+"""
+
+
 def default_dropped_crimes(spark: SparkSession, folder: str) -> DataFrame:
     """Crimes whose charges are dropped by default: every Extortion crime."""
     crimes = table(spark, folder, "crime_reports")

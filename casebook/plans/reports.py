@@ -344,3 +344,20 @@ FROM police_departments d LEFT JOIN (
   SELECT department, count(*) AS n FROM detective_roster WHERE department IS NOT NULL GROUP BY department) m
 ON m.department = d.department_id
 """
+
+
+def stale_department_sizes(spark: SparkSession, folder: str, tolerance: int = 0) -> DataFrame:
+    """Departments whose stored size is missing or off the head count by more than ``tolerance``.
+
+    The worklist of a size repair: department_id, department_size, members
+    and drift as in ``department_member_counts``, only for departments with a
+    null size or an absolute drift above the tolerance.
+    """
+    counts = department_member_counts(spark, folder)
+    return counts.where(F.col("department_size").isNull() | (F.abs("drift") > F.lit(tolerance)))
+
+
+STALE_DEPARTMENT_SIZES_SQL = """
+SELECT * FROM (""" + DEPARTMENT_MEMBER_COUNTS_SQL + """) c
+WHERE department_size IS NULL OR abs(drift) > 0
+"""

@@ -270,3 +270,21 @@ def test_positions_across_partitions(spark):
     ordered = sorted(got, key=lambda r: r.position)
     assert [r.position for r in ordered] == list(range(1, 5001))
     assert [r.key for r in ordered] == sorted((k for _, k in rows), reverse=True)
+
+
+def test_size_repair_leaves_nothing_stale(spark):
+    deps = [dep(1, 2), dep(2, 5), dep(3, None), dep(4, 0), dep(5, 3), dep(5, 1), dep(None, 9)]
+    roster = [det(1, 1, 0, 1), det(2, 1, 0, 1), det(3, 1, 0, 2), det(4, 1, 0, 3),
+              det(5, 1, 0, 5), det(6, 1, 0, None), det(7, 1, 0, 8)]
+    folder = write_tables(spark, police_departments=deps, detective_roster=roster)
+    stale = Counter((r.department_id, r.department_size, r.members, r.drift)
+                    for r in reports.stale_department_sizes(spark, folder).collect())
+    assert stale == Counter({(2, 5, 1, 4): 1, (3, None, 1, None): 1, (5, 3, 1, 2): 1, (None, 9, 0, 9): 1})
+    loose = {r.department_id for r in reports.stale_department_sizes(spark, folder, tolerance=3).collect()}
+    assert loose == {2, 3, None}
+    repaired = Counter((r.department_id, r.department_size)
+                       for r in maintenance.repair_department_sizes(spark, folder).collect())
+    assert repaired == Counter({(1, 2): 1, (2, 1): 1, (3, 1): 1, (4, 0): 1, (5, 1): 2, (None, 9): 1})
+    again = write_tables(spark, police_departments=[dep(i, n) for i, n in repaired.elements() if i is not None],
+                         detective_roster=roster)
+    assert reports.stale_department_sizes(spark, again).count() == 0
