@@ -39,36 +39,48 @@ def semi_join_values(df: DataFrame, col: str, values: DataFrame, values_col: str
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float) -> DataFrame:
-    """Keys holding more than ``fraction`` of the rows of ``df``.
+    """Keys holding more than ``fraction`` of the rows of ``df``, with their row counts.
 
     Counted map-side; the total is the sum of the per-key counts, so one
     shuffle serves both. At most 1 / fraction keys can qualify, so the
-    result has a proven size bound whatever the data.
+    result has a proven size bound whatever the data. Returns (key, _n).
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.select(F.sum("_n")).scalar()
-    return counts.where(F.col(key).isNotNull() & (F.col("_n") > total * F.lit(fraction))).select(key)
+    return counts.where(F.col(key).isNotNull() & (F.col("_n") > total * F.lit(fraction))).select(key, "_n")
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                hot: DataFrame | None = None, fraction: float = 0.001, buckets: int = 32) -> DataFrame:
+                hot: DataFrame | None = None, fraction: float = 0.001, buckets: int | None = None,
+                rows_per_salt: int = 2_000_000, max_buckets: int = 4096) -> DataFrame:
     """Equi-join where a few keys of ``big`` may hold a large share of its rows.
 
-    Rows of hot keys are spread over ``buckets`` salts by a hash of the
-    whole row (deterministic, so a retried task rebuilds the same rows),
-    and the matching rows of ``small`` are replicated once per salt; other
-    keys keep salt 0 and are not replicated. ``how`` is 'inner' or 'left'
-    (``big`` preserved); the result equals the plain join on ``key``. The
-    hot keys may be passed in, for example found on the base table that
-    ``big`` is derived from, so ``big`` is not computed twice.
+    Rows of a hot key are spread over that key's salts and the matching rows
+    of ``small`` are replicated once per salt; other keys keep salt 0 and are
+    not replicated. A hot key gets one salt per ``rows_per_salt`` of its rows
+    (at least 2, at most ``max_buckets``), or exactly ``buckets`` salts when
+    given. The salt hashes the whole row together with its input partition,
+    so exact copies of one row, however many, spread with the partitions
+    they arrive in, and a retried task rebuilds the same salts. ``how`` is
+    'inner' or 'left' (``big`` preserved); the result equals the plain join
+    on ``key``. The hot keys may be passed in, for example found on the base
+    table that ``big`` is derived from, so ``big`` is not computed twice;
+    without a ``_n`` count column each gets 32 salts.
     """
     hot = hot_keys(big, key, fraction) if hot is None else hot
-    hot = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
+    if buckets is not None:
+        salts = F.lit(buckets)
+    elif "_n" in hot.columns:
+        salts = F.least(F.lit(max_buckets), F.greatest(F.lit(2), F.ceil(F.col("_n") / F.lit(rows_per_salt))))
+    else:
+        salts = F.lit(32)
+    hot = F.broadcast(hot.select(key, salts.cast("int").alias("_nb")).groupBy(key)
+                      .agg(F.max("_nb").alias("_nb")))
     tagged = big.join(hot, key, "left")
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))) \
-        .otherwise(F.lit(0))
-    left = tagged.withColumn("_salt", salt.cast("int")).drop("_hot")
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns], F.spark_partition_id())
+    salt = F.when(F.col("_nb").isNotNull(), F.pmod(row_hash, F.col("_nb").cast("bigint"))).otherwise(F.lit(0))
+    left = tagged.withColumn("_salt", salt.cast("int")).drop("_nb")
     right = small.join(hot, key, "left").withColumn(
-        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                           .otherwise(F.array(F.lit(0))))).drop("_hot")
+        "_salt", F.explode(F.when(F.col("_nb").isNotNull(), F.sequence(F.lit(0), F.col("_nb") - 1))
+                           .otherwise(F.array(F.lit(0))))).drop("_nb")
     return left.join(right, [key, "_salt"], how).drop("_salt")

@@ -205,7 +205,7 @@ def test_normal_form_is_stable_and_equal(spark, sf001):
         assert json.loads(r.normalized) == _loads(docs[r.doc_id])
 
 
-def _as_int(value, bits):
+def _record_int(value, bits):
     """Whole numbers, and digit strings, within the signed range; otherwise None."""
     if isinstance(value, bool) or value is None:
         return None
@@ -219,7 +219,7 @@ def _as_int(value, bits):
     return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
 
 
-def _as_text(value):
+def _record_text(value):
     return value if isinstance(value, str) else None
 
 
@@ -230,9 +230,9 @@ def _expected_records(docs):
             continue
         value = _loads(d["doc"])
         value = value if isinstance(value, dict) else {}
-        expected[(d["doc_id"], d["doc"], _as_int(value.get("detective_id"), 64),
-                  _as_text(value.get("full_name")), _as_int(value.get("experience"), 32),
-                  _as_int(value.get("solved_crimes_num"), 32), _as_int(value.get("department"), 64))] += 1
+        expected[(d["doc_id"], d["doc"], _record_int(value.get("detective_id"), 64),
+                  _record_text(value.get("full_name")), _record_int(value.get("experience"), 32),
+                  _record_int(value.get("solved_crimes_num"), 32), _record_int(value.get("department"), 64))] += 1
     return expected
 
 

@@ -263,6 +263,30 @@ def test_salted_join_equals_plain_join(spark):
         assert plain.exceptAll(salted.select(*plain.columns)).isEmpty()
 
 
+
+def test_salted_join_spreads_copies_of_one_row(spark):
+    copies = [(1, 7, 0)] * 4000
+    others = [(i, i % 50, i % 5) for i in range(2, 2002)]
+    big = spark.createDataFrame(copies + others, "id bigint, k bigint, v bigint").repartition(8)
+    small = spark.createDataFrame([(7, "hot"), (3, "three")], "k bigint, label string")
+    for how in ["inner", "left"]:
+        plain = big.join(small, "k", how)
+        salted = salted_join(big, small, "k", how, fraction=0.1)
+        assert salted.select(*plain.columns).exceptAll(plain).isEmpty()
+        assert plain.exceptAll(salted.select(*plain.columns)).isEmpty()
+    saved = {k: spark.conf.get(k) for k in ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"]}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = salted_join(big, small, "k", fraction=0.1, buckets=8).where(F.col("id") == 1)
+        per_task = [r["n"] for r in joined.groupBy(F.spark_partition_id().alias("p"))
+                    .agg(F.count(F.lit(1)).alias("n")).collect()]
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert sum(per_task) == 4000
+    assert len(per_task) >= 3 and max(per_task) < 0.6 * 4000
+
 def test_positions_across_partitions(spark):
     rows = [(i, f"k{(i * 7919) % 5000:05d}") for i in range(5000)]
     df = spark.createDataFrame(rows, "id bigint, key string")
