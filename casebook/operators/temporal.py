@@ -60,7 +60,8 @@ def range_problems(history: DataFrame, key: str, value: str, valid_from: str,
     Among a key's non-reversed rows, 'overlap': the range shares a day with
     another distinct row; 'gap': the row with the next later start begins
     more than one day after this row ends. Found with running extremes over
-    the rows ordered by start, so no pairs of versions are formed.
+    the rows ordered by start and in reverse, so no pairs of versions are
+    formed and each key is one linear pass after its sort.
     """
     rows = history.select(key, F.col(value).cast("string").alias("value"),
                           valid_from, valid_to).distinct()
@@ -68,10 +69,15 @@ def range_problems(history: DataFrame, key: str, value: str, valid_from: str,
     reversed_ = rows.where(F.col(valid_from) > F.col(valid_to)).withColumn("problem", F.lit("reversed"))
     ok = rows.where(F.col(key).isNotNull() & (F.col(valid_from) <= F.col(valid_to))) \
         .withColumn("_f", F.unix_date(valid_from)).withColumn("_t", F.unix_date(valid_to))
-    order = Window.partitionBy(key).orderBy("_f", "_t", "value")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    after = order.rowsBetween(1, Window.unboundedFollowing)
-    later_start = Window.partitionBy(key).orderBy("_f").rangeBetween(1, Window.unboundedFollowing)
+    # Every frame runs from the partition start to the row before, which
+    # Spark evaluates in one pass; "rows after" is the same frame over the
+    # exactly reversed order (a total order, so both agree on ties).
+    tie = ["_f", "_t", "value", valid_from, valid_to]
+    before = Window.partitionBy(key).orderBy(*tie).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in tie]) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    later_start = Window.partitionBy(key).orderBy(F.col("_f").desc()) \
+        .rangeBetween(Window.unboundedPreceding, -1)
     flagged = ok.select(
         "*",
         ((F.max("_t").over(before) >= F.col("_f"))

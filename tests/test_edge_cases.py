@@ -312,3 +312,35 @@ def test_size_repair_leaves_nothing_stale(spark):
     again = write_tables(spark, police_departments=[dep(i, n) for i, n in repaired.elements() if i is not None],
                          detective_roster=roster)
     assert reports.stale_department_sizes(spark, again).count() == 0
+
+
+def test_range_problems_match_pairwise_check(spark):
+    import random
+    from casebook.operators.temporal import range_problems
+    rnd = random.Random(7)
+    start = D(2020, 1, 1)
+    rows = []
+    for _ in range(400):
+        f = start + dt.timedelta(days=rnd.randrange(120))
+        t = f + dt.timedelta(days=rnd.randrange(-3, 12))
+        rows.append((rnd.choice([1, 1, 1, 2, 3, None]), rnd.choice([10, 11, 12, None]), f, t))
+    rows += rows[:40]
+    hist = spark.createDataFrame(rows, "k bigint, v bigint, vf date, vt date").repartition(5)
+    got = Counter(tuple(r) for r in range_problems(hist, "k", "v", "vf", "vt").collect())
+    distinct = {(k, None if v is None else str(v), f, t) for k, v, f, t in rows}
+    want = Counter()
+    for k, v, f, t in distinct:
+        if k is None:
+            want[(k, v, f, t, "null_id")] += 1
+        if f > t:
+            want[(k, v, f, t, "reversed")] += 1
+    ok = [r for r in distinct if r[0] is not None and r[2] <= r[3]]
+    for r in ok:
+        k, v, f, t = r
+        same = [o for o in ok if o[0] == k and o != r]
+        if any(o[2] <= t and o[3] >= f for o in same):
+            want[(k, v, f, t, "overlap")] += 1
+        later = [o[2] for o in same if o[2] > f]
+        if later and (min(later) - t).days > 1:
+            want[(k, v, f, t, "gap")] += 1
+    assert got == want
