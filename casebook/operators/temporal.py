@@ -29,18 +29,35 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, valid_from: str,
 
 
 def as_of_value(events: DataFrame, key: str, day: str, history: DataFrame, hist_key: str,
-                value: str, valid_from: str, valid_to: str) -> DataFrame:
+                value: str, valid_from: str, valid_to: str, bins: int = 64) -> DataFrame:
     """For each distinct (key, day) of ``events``, the history value valid that day.
 
     Among several matching versions the latest start wins, then the smallest
     value. Events are reduced to distinct (key, day) pairs before the range
-    join, so a busy key costs one row per day, not one per event.
+    join, so a busy key costs one row per day, not one per event. The join
+    is on the key and a time bin: the span of event days is cut into about
+    ``bins`` equal bins, each version is listed once in every bin its range
+    covers (clipped to that span, so open-ended ranges stay short) and each
+    day falls in one bin. A key with many versions thus meets each day only
+    with the versions around it, never all of its versions.
     """
-    days = events.where(F.col(key).isNotNull() & F.col(day).isNotNull()).select(key, day).distinct()
+    dated = events.where(F.col(key).isNotNull() & F.col(day).isNotNull())
+    days = dated.select(key, day).distinct()
+    first = dated.select(F.min(F.unix_date(day))).scalar()
+    last = dated.select(F.max(F.unix_date(day))).scalar()
+    width = F.greatest(F.lit(1), F.ceil((last - first + 1) / F.lit(bins)))
+
+    def bin_of(d):
+        return F.floor((d - first) / width)
+
+    days = days.withColumn("_b", bin_of(F.unix_date(day)))
     versions = history.where(F.col(hist_key).isNotNull()).select(
         F.col(hist_key).alias("_hk"), F.col(value).alias("_v"),
         F.col(valid_from).alias("_vf"), F.col(valid_to).alias("_vt"))
-    matched = days.join(versions, (days[key] == versions["_hk"])
+    lo = F.greatest(F.unix_date("_vf"), first)
+    hi = F.least(F.unix_date("_vt"), last)
+    versions = versions.where(lo <= hi).withColumn("_vb", F.explode(F.sequence(bin_of(lo), bin_of(hi))))
+    matched = days.join(versions, (days[key] == versions["_hk"]) & (days["_b"] == versions["_vb"])
                         & (versions["_vf"] <= days[day]) & (days[day] <= versions["_vt"]))
     best = F.max_by(F.col("_v"), F.struct(F.col("_vf"), -F.col("_v"))) \
         if _is_numeric(history, value) else F.max_by(F.col("_v"), F.struct(F.col("_vf")))

@@ -344,3 +344,30 @@ def test_range_problems_match_pairwise_check(spark):
         if later and (min(later) - t).days > 1:
             want[(k, v, f, t, "gap")] += 1
     assert got == want
+
+
+def test_as_of_value_matches_brute_force(spark):
+    import random
+    from casebook.operators.temporal import as_of_value
+    rnd = random.Random(11)
+    base = D(2015, 1, 1)
+    versions = []
+    for _ in range(300):
+        f = base + dt.timedelta(days=rnd.randrange(900))
+        t = D(5999, 12, 31) if rnd.random() < 0.1 else f + dt.timedelta(days=rnd.randrange(-5, 200))
+        versions.append((rnd.choice([1, 1, 1, 1, 2, 3, None]), rnd.choice([10, 20, 30, None]), f, t))
+    versions.append((2, 40, None, D(2016, 1, 1)))
+    events = [(rnd.choice([1, 1, 2, 3, 4, None]), base + dt.timedelta(days=rnd.randrange(-30, 1000)))
+              for _ in range(1500)] + [(1, None)]
+    ev = spark.createDataFrame(events, "k bigint, d date")
+    hist = spark.createDataFrame(versions, "k bigint, v bigint, vf date, vt date")
+    got = {(r.k, r.d): r.v for r in as_of_value(ev, "k", "d", hist, "k", "v", "vf", "vt").collect()}
+    want = {}
+    for k, d in {e for e in events if e[0] is not None and e[1] is not None}:
+        hits = [(f, -(v if v is not None else 0), v) for hk, v, f, t in versions
+                if hk == k and f is not None and t is not None and f <= d <= t]
+        if hits:
+            best = max(hits, key=lambda h: (h[0], h[1]))
+            want[(k, d)] = best[2]
+    assert got.keys() == want.keys()
+    assert all(got[x] == want[x] for x in want if want[x] is not None)
