@@ -7,25 +7,62 @@ from pyspark.sql import functions as F
 
 
 def interval_join(left: DataFrame, right: DataFrame, key: str, valid_from: str,
-                  valid_to: str, left_values: list[str], right_values: list[str]) -> DataFrame:
+                  valid_to: str, left_values: list[str], right_values: list[str],
+                  bins: int = 64) -> DataFrame:
     """Full outer join of two histories, one row per overlapping version pair.
 
     A pair is clipped to its overlap (later start, earlier end). A row whose
     key is null or absent on the other side stands alone with its own range
     and nulls for the other side's values. Rows whose range ends before it
     starts are dropped, so non-overlapping pairs and reversed ranges vanish.
-    The equi-join on the key bounds the pairs to one key's versions.
+    A null bound is skipped when the later start or earlier end is taken.
+
+    Versions meet on the key and a time bin: the span of start days is cut
+    into about ``bins`` bins and each version is listed in the bins it
+    covers (ends past the last start are clipped to it). A pair is kept only
+    in the bin of its overlap start, so it appears once, and a key with many
+    versions meets each version only with the versions around it.
     """
     lf, lt, rf, rt = "_lf", "_lt", "_rf", "_rt"
     l = left.select(F.col(key).alias("_lk"), *left_values,
                     F.col(valid_from).alias(lf), F.col(valid_to).alias(lt))
     r = right.select(F.col(key).alias("_rk"), *right_values,
                      F.col(valid_from).alias(rf), F.col(valid_to).alias(rt))
-    joined = l.join(r, l["_lk"] == r["_rk"], "full")
-    out = joined.select(
-        F.coalesce("_lk", "_rk").alias(key), *left_values, *right_values,
-        F.greatest(lf, rf).alias(valid_from), F.least(lt, rt).alias(valid_to))
-    return out.where(F.col(valid_from) <= F.col(valid_to))
+    out_cols = [key, *left_values, *right_values, valid_from, valid_to]
+
+    def alone(rows, own, other, other_key, f, t, missing):
+        keys = other.where(F.col(other_key).isNotNull()).select(F.col(other_key).alias("_ok")).distinct()
+        solo = rows.join(keys, rows[own] == keys["_ok"], "left_anti")
+        return solo.select(F.col(own).alias(key), *[F.lit(None).alias(c) if c in missing else F.col(c)
+                                                    for c in [*left_values, *right_values]],
+                           F.col(f).alias(valid_from), F.col(t).alias(valid_to))
+
+    left_alone = alone(l.withColumns({c: F.lit(None).cast(right.schema[c].dataType) for c in right_values}),
+                       "_lk", r, "_rk", lf, lt, set())
+    right_alone = alone(r.withColumns({c: F.lit(None).cast(left.schema[c].dataType) for c in left_values}),
+                        "_rk", l, "_lk", rf, rt, set())
+
+    first = F.least(l.select(F.min(F.unix_date(lf))).scalar(), r.select(F.min(F.unix_date(rf))).scalar())
+    last = F.greatest(l.select(F.max(F.unix_date(lf))).scalar(), r.select(F.max(F.unix_date(rf))).scalar())
+    width = F.greatest(F.lit(1), F.ceil((last - first + 1) / F.lit(bins)))
+
+    def bin_of(d):
+        return F.floor((d - first) / width)
+
+    def listed(rows, k, f, t, name):
+        lo = F.coalesce(F.unix_date(f), first)
+        hi = F.coalesce(F.least(F.unix_date(t), last), last)
+        return rows.where(F.col(k).isNotNull() & (lo <= hi)) \
+            .withColumn(name, F.explode(F.sequence(bin_of(lo), bin_of(hi))))
+
+    lb, rb = listed(l, "_lk", lf, lt, "_lb"), listed(r, "_rk", rf, rt, "_rb")
+    start, stop = F.greatest(lf, rf), F.least(lt, rt)
+    pairs = lb.join(rb, (lb["_lk"] == rb["_rk"]) & (lb["_lb"] == rb["_rb"])).where(
+        (start <= stop) & (bin_of(F.unix_date(start)) == F.col("_lb")))
+    paired = pairs.select(F.col("_lk").alias(key), *left_values, *right_values,
+                          start.alias(valid_from), stop.alias(valid_to))
+    singles = left_alone.unionByName(right_alone).where(F.col(valid_from) <= F.col(valid_to))
+    return paired.select(*out_cols).unionByName(singles.select(*out_cols))
 
 
 def as_of_value(events: DataFrame, key: str, day: str, history: DataFrame, hist_key: str,

@@ -371,3 +371,48 @@ def test_as_of_value_matches_brute_force(spark):
             want[(k, d)] = best[2]
     assert got.keys() == want.keys()
     assert all(got[x] == want[x] for x in want if want[x] is not None)
+
+
+def test_interval_join_matches_brute_force(spark):
+    import random
+    from casebook.operators.temporal import interval_join
+    rnd = random.Random(5)
+    base = D(2018, 1, 1)
+
+    def versions(keys, values, n):
+        out = []
+        for _ in range(n):
+            f = base + dt.timedelta(days=rnd.randrange(700))
+            t = D(5999, 12, 31) if rnd.random() < 0.1 else f + dt.timedelta(days=rnd.randrange(-5, 90))
+            out.append((rnd.choice(keys), rnd.choice(values), None if rnd.random() < 0.03 else f, t))
+        return out
+
+    left = versions([1, 1, 1, 2, 4, None], [100, 200], 250)
+    right = versions([1, 1, 2, 3, None], ["A", "B"], 250)
+    ldf = spark.createDataFrame(left, "k bigint, dep bigint, vf date, vt date")
+    rdf = spark.createDataFrame(right, "k bigint, grade string, vf date, vt date")
+    got = Counter(tuple(r) for r in interval_join(ldf, rdf, "k", "vf", "vt", ["dep"], ["grade"]).collect())
+
+    def later(a, b):
+        return a if b is None else b if a is None else max(a, b)
+
+    def earlier(a, b):
+        return a if b is None else b if a is None else min(a, b)
+
+    want = Counter()
+    lkeys = {k for k, *_ in left if k is not None}
+    rkeys = {k for k, *_ in right if k is not None}
+    for k, dep, f, t in left:
+        if k is None or k not in rkeys:
+            if f is not None and t is not None and f <= t:
+                want[(k, dep, None, f, t)] += 1
+            continue
+        for rk, grade, g, u in right:
+            if rk == k:
+                s, e = later(f, g), earlier(t, u)
+                if s is not None and e is not None and s <= e:
+                    want[(k, dep, grade, s, e)] += 1
+    for k, grade, g, u in right:
+        if (k is None or k not in lkeys) and g is not None and u is not None and g <= u:
+            want[(k, None, grade, g, u)] += 1
+    assert got == want
