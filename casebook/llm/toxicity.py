@@ -2,8 +2,8 @@
 
 One dictionary is trained on ordinary documents, the other on toxic ones. It
 shares the ordinary one's common words, so that ordinary text compresses
-alike under both, and adds the words that set toxic documents apart. A text
-is cut into windows of words. A window that the toxic dictionary makes
+alike under both, and adds the words and word beginnings that set toxic
+documents apart; beginnings also catch inflected forms. A text into windows of words. A window that the toxic dictionary makes
 shorter holds toxic wording; how much shorter, in bytes, is its gain.
 Thresholds and weights that turn a text's gains into a score are calibrated
 on labelled documents that the dictionaries were not trained on.
@@ -27,16 +27,40 @@ from casebook.tables import read_table
 
 WINDOW = 24
 _GAP = b"  "
-_COMMON_WORDS = 1500
-# Least evidence, in standard errors, for a word of the toxic dictionary; calibration picks one.
+_COMMON_WORDS = 3000
+# Least evidence, in standard errors, for a sign in the toxic dictionary; calibration picks one.
 _EVIDENCE = (5.0, 8.0, 12.0, 18.0)
 _FOLD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
 
+_BEGINNINGS = range(4, 13)
+
+
 def _words(text: str) -> list[bytes]:
     return text.encode().translate(_FOLD).split()
 
 
+def _signs(text: str) -> set[bytes]:
+    """The words of a text, each closed by a gap, and their beginnings."""
+    out = set()
+    for word in set(_words(text)):
+        out.add(word + _GAP)
+        out.update(word[:n] for n in _BEGINNINGS if n < len(word))
+    return out
+
+
+def _apart(found: list[tuple[float, bytes]]) -> list[bytes]:
+    """Signs from the weakest to the strongest, without those that begin or continue a stronger one."""
+    kept: dict[bytes, None] = {}
+    begun: set[bytes] = set()
+    for _, sign in sorted(found, reverse=True):
+        beginnings = {sign[:n] for n in range(1, len(sign))}
+        if sign not in begun and kept.keys().isdisjoint(beginnings):
+            kept[sign] = None
+            begun |= beginnings
+    return list(kept)[::-1]
+
+
 @dataclass(frozen=True)
 class Model:
     """Both dictionaries, the least gain that counts, and the weights of a text's features."""
@@ -99,26 +123,28 @@ def train(texts: list[str], toxic: list[int]) -> Model:
     for label in (0, 1):
         at = np.flatnonzero(y == label)
         fold[at[np.arange(len(at)) % 5 < 2]] = True
-    counts = [Counter(), Counter()]
+    counts, words = [Counter(), Counter()], Counter()
     for text, label in zip((t for t, f in zip(texts, fold) if not f), y[~fold]):
-        counts[label].update(set(_words(text)))
+        counts[label].update(_signs(text))
+        if not label:
+            words.update(set(_words(text)))
     n0, n1 = int((y[~fold] == 0).sum()), int((y[~fold] == 1).sum())
-    common = _GAP.join(w for w, _ in reversed(counts[0].most_common(_COMMON_WORDS))) + _GAP
+    common = _GAP.join(w for w, _ in reversed(words.most_common(_COMMON_WORDS))) + _GAP
     if not n0 or not n1 or len(set(y[fold])) < 2:
         return Model(common, common)
 
-    def evidence(word: bytes) -> float:
-        a, b = counts[1][word], counts[0][word]
+    def evidence(sign: bytes) -> float:
+        a, b = counts[1][sign], counts[0][sign]
         return (a / n1 - b / n0) / np.sqrt((a + b + 1) / (n0 + n1) * (1 / n0 + 1 / n1))
 
-    found = sorted(((evidence(w), w) for w, n in counts[1].items() if n > 2))
+    found = [(evidence(sign), sign) for sign, n in counts[1].items() if n > 2]
     held = [t for t, f in zip(texts, fold) if f]
     best, least = None, np.inf
     for bound in _EVIDENCE:
-        words = [w for e, w in found if e >= bound]
-        if not words:
+        signs = _apart([x for x in found if x[0] >= bound])
+        if not signs:
             continue
-        model = Model(common, _GAP + _GAP.join(words) + _GAP + common)
+        model = Model(common, b"".join(_GAP + sign for sign in signs) + _GAP + common)
         gains = [model.gains(t) for t in held]
         for gain in (1, 2, 3):
             model = Model(common, model.toxic, gain)
