@@ -16,6 +16,9 @@ import pyarrow as pa
 WHITE = np.zeros(256, bool)
 WHITE[[32, 9, 10, 11, 12, 13]] = True
 
+# Lower case, with ASCII marks and control bytes as spaces.
+FOLD = np.frombuffer(bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower(), np.uint8)
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
 _CHUNK = 1 << 20

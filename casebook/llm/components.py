@@ -1,0 +1,42 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casebook.sources.storage import snapshot
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node it is linked to by any path; takes ``a`` and ``b``.
+
+    Alternates two steps that hang neighbours under smaller nodes, until the
+    links are stars around the smallest node of each component. Only minima
+    are gathered for a node, never its neighbours. Every round is stored in
+    the shared work folder.
+    """
+    spark = links.sparkSession
+    links = snapshot(spark, links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                     .distinct(), "components")
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
+                links.select("b", "b").distinct().toDF("node", "component"))
+        before = state
+        # Larger neighbours of every node go under its smallest neighbour.
+        wide = _both_ways(links)
+        least = wide.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        links = (wide.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+                 .filter("a != b").distinct())
+        # Smaller neighbours of every node, and the node, go under the smallest of them.
+        least = links.groupBy("a").agg(F.min("b").alias("least"))
+        near = links.join(least, "a")
+        links = snapshot(spark, near.select(F.col("b").alias("a"), F.col("least").alias("b"))
+                         .unionAll(least.select("a", F.col("least").alias("b"))).filter("a != b").distinct(), "components")

@@ -22,6 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.llm.arrays import FOLD
 from casebook.llm.corpus import documents
 from casebook.tables import read_table
 
@@ -30,7 +31,7 @@ _GAP = b"  "
 _COMMON_WORDS = 3000
 # Least evidence, in standard errors, for a sign in the toxic dictionary; calibration picks one.
 _EVIDENCE = (5.0, 8.0, 12.0, 18.0)
-_FOLD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
+_FOLD = FOLD.tobytes()
 
 
 _BEGINNINGS = range(4, 13)
