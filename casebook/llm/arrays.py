@@ -110,6 +110,16 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), np.concatenate(before)
 
 
+def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of ``width`` bytes; equal runs have equal hashes."""
+    n = len(data)
+    up = _UP if n <= _CHUNK else _powers(_BASE, n)
+    down = _DOWN if n <= _CHUNK else _powers(pow(_BASE, -1, 1 << 64), n)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_BYTE[data] * up[:n], out=sums[1:])
+    return mix((sums[width:] - sums[:-width]) * down[:max(n - width + 1, 0)])
+
+
 def windows(words: np.ndarray, before: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Two hashes of every run of ``width`` words within a row, and its first word.
 
