@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm.arrays import covered, gram_hashes, row_runs, runs, text_bytes
+from casebook.llm.arrays import covered, gram_hashes, mix, row_runs, runs, text_bytes
 from casebook.llm.corpus import documents
 from casebook.llm.sketch import maybe_repeated, repeated_keys
 from casebook.llm.suffix_array import held_in, suffix_ranks
@@ -88,24 +88,26 @@ def _keys(batch: pa.RecordBatch, length: int) -> np.ndarray:
 _SENT = "key long, doc_id long, text_key long, first long, strings long, passage binary"
 
 
-def _sender(sketch, length: int):
+def _sender(sketch, length: int, scoped: bool):
     """Passages that may repeat. Without a document: one that is known to. Without a passage: strings to remove."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             ids, texts = (batch.column(c).to_pylist() for c in ("doc_id", "text_key"))
-            met: dict[bytes, list[tuple]] = {}
+            scopes = mix(batch.column("scope").to_numpy().view(np.uint64)).view(np.int64)
+            met: dict[tuple[int, bytes], list[tuple]] = {}
             for i, j in row_runs(offsets):
                 key, first, count, row, _ = _passages(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], length)
                 keep = maybe_repeated(sketch.value, key)
                 start = first - (offsets[i:j] - offsets[i])[row]
                 at = first + offsets[i]
-                for k, f, s, n, r in zip(*(x[keep].tolist() for x in (key.view(np.int64), at, start, count, row))):
-                    met.setdefault(data[f:f + n + length - 1].tobytes(), []).append((k, ids[i + r], texts[i + r], s, n))
+                own = key.view(np.int64) ^ scopes[i:j][row]
+                for k, f, s, n, r in zip(*(x[keep].tolist() for x in (own, at, start, count, row))):
+                    met.setdefault((k, data[f:f + n + length - 1].tobytes()), []).append((k, ids[i + r], texts[i + r], s, n))
             rows = []
-            for passage, places in met.items():
-                if len(places) == 1:
-                    rows.append((*places[0], passage))
+            for (_, passage), places in met.items():
+                if len(places) == 1 or scoped and len({place[1:3] for place in places}) == 1:
+                    rows += [(*place, passage) for place in places]
                 else:
                     rows.append((places[0][0], None, None, None, places[0][4], passage))
                     rows += [(text, doc, text, s, n, None) for _, doc, text, s, n in places]
@@ -115,7 +117,7 @@ def _sender(sketch, length: int):
     return send
 
 
-def _repeats(rows: list[tuple], length: int) -> tuple[list[np.ndarray], np.ndarray]:
+def _repeats(rows: list[tuple], length: int, scoped: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
     """For each passage which of its strings repeat in the shard, and the sorted distinct strings."""
     data = np.frombuffer(b"".join(r[4] for r in rows), np.uint8)
     sizes = np.array([len(r[4]) for r in rows])
@@ -124,10 +126,19 @@ def _repeats(rows: list[tuple], length: int) -> tuple[list[np.ndarray], np.ndarr
     at = np.repeat(begin - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
     order, rank = suffix_ranks(data, length)
     own = rank[at]
-    times = np.bincount(own, minlength=len(data) + 1)
+    starts = order[np.unique(own) - 1]
+    if scoped:
+        # Equal strings under different keys are of different scopes.
+        keys = np.unique([r[0] for r in rows], return_inverse=True)[1]
+        own = np.unique(own * len(rows) + np.repeat(keys, counts), return_inverse=True)[1]
+        places: dict[tuple, int] = {}
+        texts = np.repeat([places.setdefault(r[1:3], len(places)) for r in rows], counts)
+        times = np.bincount(np.unique(np.stack([own, texts]), axis=1)[0])
+    else:
+        times = np.bincount(own)
     known = np.repeat([r[1] is None for r in rows], counts)
     times[own[known]] += 1
-    return np.split(times[own] > 1, np.cumsum(counts)[:-1]), order[np.unique(own) - 1]
+    return np.split(times[own] > 1, np.cumsum(counts)[:-1]), starts
 
 
 def _strings(rows: list[tuple], starts: np.ndarray, length: int) -> np.ndarray:
@@ -136,10 +147,10 @@ def _strings(rows: list[tuple], starts: np.ndarray, length: int) -> np.ndarray:
     return np.ascontiguousarray(view[starts]).view(f"S{length}").ravel()
 
 
-def _merge(shards: list[list[tuple]], length: int) -> Iterator[tuple[list[tuple], list[np.ndarray]]]:
+def _merge(shards: list[list[tuple]], length: int, scoped: bool) -> Iterator[tuple[list[tuple], list[np.ndarray]]]:
     """Repeats within every shard, and between shards if there are several of one key."""
     if len(shards) == 1:
-        yield shards[0], _repeats(shards[0], length)[0]
+        yield shards[0], _repeats(shards[0], length, scoped)[0]
         return
     found = [_repeats(rows, length) for rows in shards]
     for i, rows in enumerate(shards):
@@ -154,11 +165,11 @@ def _merge(shards: list[list[tuple]], length: int) -> Iterator[tuple[list[tuple]
         yield rows, np.split(mask, np.cumsum(counts)[:-1])
 
 
-def _finder(length: int, shard_bytes: int):
+def _finder(length: int, shard_bytes: int, scoped: bool):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def results(shards: list[list[tuple]]) -> pa.RecordBatch:
             out: tuple[list, ...] = ([], [], [])
-            for rows, masks in _merge([s for s in shards if s], length):
+            for rows, masks in _merge([s for s in shards if s], length, scoped):
                 for (_, doc, text, first, _), mask in zip(rows, masks):
                     if doc is not None and mask.any():
                         out[0].append(doc)
@@ -189,7 +200,7 @@ def _finder(length: int, shard_bytes: int):
                         yield results([done])
                         done, done_size = [], 0
                     now, size, last = [[]], 0, key
-                elif size > shard_bytes:
+                elif size > shard_bytes and (doc, text) != now[-1][-1][1:3]:
                     now.append([])
                     size = 0
                 now[-1].append((key, doc, text, first, passage))
@@ -205,6 +216,22 @@ def _finder(length: int, shard_bytes: int):
     return find
 
 
+def repeated_places(docs: DataFrame, length: int, sketch_bits: int = 27, shard_bytes: int = _SHARD_BYTES) -> DataFrame:
+    """Where strings of ``length`` bytes start that occur more than once: ``doc_id, text_key, runs``.
+
+    Takes ``doc_id, text_key, text``, without nulls, and optionally ``scope``,
+    an integer: then a string counts if several texts of one scope hold it. ``runs``
+    lists pairs of arrays, the first and the end of each run of starts.
+    """
+    scoped = "scope" in docs.columns
+    scope = F.col("scope") if scoped else F.lit(0).cast("long").alias("scope")
+    sketch = repeated_keys(docs.select("text"), lambda batch: _keys(batch, length), sketch_bits)
+    return (docs.select("doc_id", "text_key", "text", scope).mapInArrow(_sender(sketch, length, scoped), _SENT)
+            .repartition("key").sortWithinPartitions("key", "doc_id", "text_key")
+            .mapInArrow(_finder(length, shard_bytes, scoped), "doc_id long, text_key long, runs binary")
+            .groupBy("doc_id", "text_key").agg(F.collect_list("runs").alias("runs")))
+
+
 def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, sketch_bits: int = 27,
                         shard_bytes: int = _SHARD_BYTES) -> DataFrame:
     """Each document without the bytes of strings of ``length`` bytes that occur more than once.
@@ -217,11 +244,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, sketch_bits: int
     """
     keyed = docs.select(F.col("doc_id").alias("own_id"), F.coalesce("doc_id", F.lit(_LAST)).alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    sketch = repeated_keys(keyed.select("text"), lambda batch: _keys(batch, length), sketch_bits)
-    places = (keyed.select("doc_id", "text_key", "text").mapInArrow(_sender(sketch, length), _SENT)
-              .repartition("key").sortWithinPartitions("key")
-              .mapInArrow(_finder(length, shard_bytes), "doc_id long, text_key long, runs binary")
-              .groupBy("doc_id", "text_key").agg(F.collect_list("runs").alias("runs")))
+    places = repeated_places(keyed, length, sketch_bits, shard_bytes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
