@@ -6,7 +6,7 @@ covered by a window that also starts in a document with a smaller id goes.
 1. Every partition counts its windows in a count-min sketch; the sketches
    merge into one of fixed size (see ``casebook.llm.sketch``).
 2. Only windows that the sketch holds for repeated are grouped exactly, by a
-   128-bit hash. Within an Arrow batch only the smallest document of a window
+   96-bit hash. Within an Arrow batch only the smallest document of a window
    is sent; the others are already decided. A window that a third of all
    documents share therefore sends one document a batch.
 3. The places to remove return to their documents, which are then cut.
@@ -42,20 +42,17 @@ def _send(batch: pa.RecordBatch, sketch: np.ndarray, width: int) -> pa.RecordBat
     a, b, at = a[keep], b[keep], at[keep]
     row = np.searchsorted(before, at, side="right") - 1
     ids, texts = (batch.column(c).to_numpy() for c in ("doc_id", "text_key"))
-    order = np.argsort(a, kind="stable")
-    a, b, at, row = a[order], b[order], at[order], row[order]
     doc = ids[row]
-    head = np.flatnonzero(np.concatenate([[True], a[1:] != a[:-1]])) if len(a) else np.zeros(0, np.int64)
-    least = np.repeat(np.minimum.reduceat(doc, head), np.diff(np.append(head, len(a)))) if len(a) else doc
-    later = doc > least
-    out = [[(a[~later]).view(np.int64)], [b[~later].view(np.int64)], [doc[~later]], [texts[row[~later]]],
-           [(at - before[row])[~later].astype(np.int32)]]
+    # Rows stay in the order of the text, so that equal ids follow each other and compress well.
+    later = np.zeros(len(a), bool)
+    if len(a):
+        order = np.argsort(a)
+        head = np.flatnonzero(np.concatenate([[True], np.diff(a[order]) != 0]))
+        later[order] = doc[order] > np.repeat(np.minimum.reduceat(doc[order], head), np.diff(np.append(head, len(a))))
+    out = [a[~later].view(np.int64), (b[~later] >> np.uint64(32)).astype(np.int64), doc[~later], texts[row[~later]],
+           (at - before[row])[~later].astype(np.int32)]
     decided = []
-    gone = np.zeros(len(a), bool)
-    gone[later] = True
-    at, row = at[gone], row[gone]
-    order = np.argsort(at)
-    at, row = at[order], row[order]
+    at, row = at[later], row[later]
     edges = np.searchsorted(row, np.arange(batch.num_rows + 1))
     rows = np.flatnonzero(np.diff(edges))
     for r in rows:
@@ -63,9 +60,9 @@ def _send(batch: pa.RecordBatch, sketch: np.ndarray, width: int) -> pa.RecordBat
         breaks = np.flatnonzero(np.diff(first) > 1)
         begin, end = first[np.append(0, breaks + 1)], first[np.append(breaks, len(first) - 1)] + 1
         decided.append(np.stack([begin, end]).astype(np.int32).tobytes())
-    n = len(out[0][0])
+    n = len(out[0])
     # Runs travel with their document's key in place of a window's.
-    columns = [np.concatenate([x[0], more]) for x, more in zip(
+    columns = [np.concatenate(pair) for pair in zip(
         out, (texts[rows], ids[rows], ids[rows], texts[rows], np.full(len(rows), -1, np.int32)))]
     return pa.record_batch([*map(pa.array, columns), pa.array([None] * n + decided, pa.binary())],
                            ["key_a", "key_b", "doc_id", "text_key", "at", "runs"])
