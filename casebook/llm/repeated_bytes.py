@@ -31,7 +31,10 @@ from casebook.llm.sketch import maybe_repeated, repeated_keys
 from casebook.llm.suffix_array import held_in, suffix_ranks
 
 LENGTH = 200
-_SHARD_BYTES = 1 << 21
+# Suffix arrays of this size stay in a processor's cache. One key may fill a larger one,
+# as shards of the same key have to be compared.
+_SHARD_BYTES = 1 << 18
+_KEY_SHARDS = 8
 _LOW = np.uint64(255)
 _LAST = 2**63 - 1
 
@@ -48,9 +51,10 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 def _passages(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings with one key: key, first string, number of strings, row, and if one may repeat within.
 
-    A string's grams are half as long as the string, 127 bytes less at most.
+    Longer grams recur less by chance, shorter ones are shared by more neighbours.
+    A string spans fewer than 256 grams, so the low byte tells their places apart.
     """
-    gram = max(length - length // 2, length - 127)
+    gram = max(length * 3 // 10, length - 254)
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return none.astype(np.uint64), none, none, none, none.astype(bool)
@@ -124,7 +128,7 @@ def _repeats(rows: list[tuple], length: int, scoped: bool = False) -> tuple[list
     counts = sizes - length + 1
     begin = np.cumsum(sizes) - sizes
     at = np.repeat(begin - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-    order, rank = suffix_ranks(data, length)
+    order, rank = suffix_ranks(data, length, at)
     own = rank[at]
     starts = order[np.unique(own) - 1]
     if scoped:
@@ -200,7 +204,7 @@ def _finder(length: int, shard_bytes: int, scoped: bool):
                         yield results([done])
                         done, done_size = [], 0
                     now, size, last = [[]], 0, key
-                elif size > shard_bytes and (doc, text) != now[-1][-1][1:3]:
+                elif size > _KEY_SHARDS * shard_bytes and (doc, text) != now[-1][-1][1:3]:
                     now.append([])
                     size = 0
                 now[-1].append((key, doc, text, first, passage))
