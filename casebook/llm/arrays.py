@@ -63,7 +63,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]:at[-1]], at - at[0]
 
 
-def row_runs(offsets: np.ndarray, most: int = _CHUNK) -> Iterator[tuple[int, int]]:
+def row_runs(offsets: np.ndarray, most: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Runs of rows of at most ``most`` bytes together, or of one longer row."""
     first, rows = 0, len(offsets) - 1
     while first < rows:

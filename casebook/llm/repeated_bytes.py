@@ -34,7 +34,7 @@ LENGTH = 200
 # Suffix arrays of this size stay in a processor's cache. One key may fill a larger one,
 # as shards of the same key have to be compared.
 _SHARD_BYTES = 1 << 18
-_KEY_SHARDS = 8
+_KEY_SHARDS = 2
 _LOW = np.uint64(255)
 _LAST = 2**63 - 1
 

@@ -93,9 +93,10 @@ def drop_repeated_windows(docs: DataFrame, width: int = 13, sketch_bits: int = 2
     Documents that share an id don't remove each other's words; a null id
     counts as later than every other. Windows are judged on the input.
     """
+    # The text's short hash only tells rows of one id apart.
     keyed = docs.select(
         F.col("doc_id").alias("own_id"), F.coalesce("doc_id", F.lit(_LAST)).alias("doc_id"),
-        F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+        F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.hash("text").cast("long"))
     places = _removed_places(keyed.select("doc_id", "text", "text_key"), width, sketch_bits)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,8 +2,8 @@
 
 Each row of the sketch holds two-bit counters that stop at "twice or more".
 A counter is never below the true count of its keys, so a key counted once
-in any row occurs once. Partitions send their counters as compressed bit
-planes, cut into slices that merge in parallel. The merged sketch has a
+in any row occurs once. Partitions send the counters that they use, compressed
+and cut into slices that merge in parallel. The merged sketch has a
 fixed size, whatever the input, and is the only thing that is broadcast.
 With more keys it takes more single keys for repeated ones; it never takes
 a repeated key for a single one.
@@ -30,11 +30,17 @@ def _slots(keys: np.ndarray, row: int, bits: int) -> np.ndarray:
     return (mix(keys ^ _SEEDS[row]) >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _planes(slots: np.ndarray, width: int) -> tuple[bytes, bytes]:
-    once, twice = np.zeros(width, bool), np.zeros(width, bool)
-    once[slots] = True
-    twice[slots[1:][slots[1:] == slots[:-1]]] = True
-    return np.packbits(once).tobytes(), np.packbits(twice).tobytes()
+def _gaps(slots: np.ndarray) -> bytes:
+    """Ascending slots as their differences, low and high bytes apart, which compress best."""
+    gaps = np.diff(slots, prepend=0).astype("<u4")
+    return np.ascontiguousarray(gaps.view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _plane(gaps: bytes, width: int) -> np.ndarray:
+    """One bit for each slot."""
+    held = np.zeros(width, bool)
+    held[np.ascontiguousarray(np.frombuffer(gaps, np.uint8).reshape(4, -1).T).view("<u4").ravel().cumsum()] = True
+    return np.packbits(held)
 
 
 def repeated_keys(frame: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray],
@@ -54,10 +60,11 @@ def repeated_keys(frame: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarr
                 slots = np.sort(_slots(keys, row, bits))
                 edges = np.searchsorted(slots, np.arange(0, (1 << bits) + 1, 1 << cut))
                 for part in np.flatnonzero(np.diff(edges)):
-                    once, twice = _planes(slots[edges[part]:edges[part + 1]] - (int(part) << cut), 1 << cut)
+                    own = slots[edges[part]:edges[part + 1]] - (int(part) << cut)
+                    again = np.append(False, own[1:] == own[:-1])
                     out[0].append((row << (bits - cut)) + int(part))
-                    out[1].append(pack.compress(once))
-                    out[2].append(pack.compress(twice))
+                    out[1].append(pack.compress(_gaps(own[~again])))
+                    out[2].append(pack.compress(_gaps(own[again])))
             yield pa.record_batch([pa.array(out[0], pa.int32()), pa.array(out[1], pa.binary()),
                                    pa.array(out[2], pa.binary())], ["slice", "once", "twice"])
 
@@ -77,8 +84,8 @@ def repeated_keys(frame: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarr
                     now = part
                     once = np.zeros((1 << cut) + 7 >> 3, np.uint8)
                     twice = once.copy()
-                one = np.frombuffer(unpack.decompress(one), np.uint8)
-                twice |= np.frombuffer(unpack.decompress(two), np.uint8) | (once & one)
+                one = _plane(unpack.decompress(one), 1 << cut)
+                twice |= _plane(unpack.decompress(two), 1 << cut) | (once & one)
                 once |= one
         if now is not None:
             yield merged()
