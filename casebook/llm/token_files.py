@@ -27,8 +27,8 @@ from casebook.session import work_folder
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
-_SEGMENT_IDS = 1 << 22
-_BATCH_BYTES = 1 << 22
+_SEGMENT_IDS = 1 << 21
+_BATCH_BYTES = 1 << 21
 _UNIT = re.compile(r"(?= [^\W_])")
 _SEGMENT = ("part int, before long, doc_ids array<long>, lengths array<long>, ids binary")
 
@@ -36,7 +36,7 @@ _SEGMENT = ("part int, before long, doc_ids array<long>, lengths array<long>, id
 class _Encoder:
     """Ids of texts as little-endian 32-bit integers; keeps those of words it has met."""
 
-    most_kept = 1_000_000
+    most_kept = 200_000
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -166,11 +166,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most_examples: int = 200
     reads all texts whole. Repeated labels of a document count as toxic if any is.
     """
     marked = (labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .join(docs.select("doc_id", "text").filter(F.octet_length("text").between(1, most_bytes)), "doc_id"))
+              .join(docs.filter(F.octet_length("text").between(1, most_bytes)).select("doc_id").distinct(), "doc_id"))
     texts, toxic = [], []
     for label in (0, 1):
-        for row in (marked.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "text")
-                    .limit(most_examples).collect()):
+        # At most ``most_examples`` ids.
+        picked = marked.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
+        for row in (docs.filter(F.octet_length("text").between(1, most_bytes)).select("doc_id", "text")
+                    .join(F.broadcast(picked), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(most_examples).collect()):
             texts.append(row.text)
             toxic.append(label)
     return texts, toxic
