@@ -9,6 +9,7 @@ null, and a repeated key keeps its last value (the session setting
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column
@@ -17,9 +18,19 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType, StringType
 
 
+_END = "end of the document"
+
+
 def parse(doc: Column) -> Column:
-    """Variant of a JSON text; null when the text is not valid JSON."""
-    return F.try_parse_json(doc)
+    """Variant of a JSON text; null when the text is not valid JSON.
+
+    The parser ignores what follows a value, so the text is read as the
+    first element of an array whose second and last element is known.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), doc, F.lit(f',"{_END}"]')))
+    whole = (F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2) & (
+        F.try_variant_get(pair, "$[1]", "string") == _END)
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_object(value: Column) -> Column:
@@ -37,6 +48,12 @@ def field(value: Column, name: str, type_: str) -> Column:
     return F.try_variant_get(value, f"$['{name}']", type_)
 
 
+def checked_field(value: Column, name: str, type_: str, form: str) -> Column:
+    """A top-level field whose text, without padding, has the given form, converted; else null."""
+    text = F.trim(field(value, name, "string"))
+    return F.when(text.rlike(form), text.try_cast(type_))
+
+
 def has_member(value: Column, name: str) -> Column:
     """Whether an object has a top-level member ``name`` (a JSON null counts).
 
@@ -45,11 +62,6 @@ def has_member(value: Column, name: str) -> Column:
     return F.array_contains(F.map_keys(members(value)), F.lit(name))
 
 
-def canonical(value: Column) -> Column:
-    """Canonical text: keys sorted at every level, no white space."""
-    return F.to_json(value)
-
-
 def merge_members(base: Column, patch: Column) -> Column:
     """Shallow merge of two member maps; a member of ``patch`` replaces the
     base member whole, whatever its type, JSON null included."""
@@ -60,6 +72,56 @@ class _Raw(str):
     """A number kept as its JSON text."""
 
 
+def _number(text: str) -> _Raw:
+    """The exact value without needless zeros; an exponent only where many zeros would follow or lead."""
+    sign, digits, exponent = Decimal(text).as_tuple()
+    kept = "".join(map(str, digits)).lstrip("0")
+    exponent += len(kept) - len(kept := kept.rstrip("0"))
+    if not kept:
+        return _Raw("0")
+    point = len(kept) + exponent
+    if exponent > 20 or point < -5:
+        out = kept[0] + ("." + kept[1:] if kept[1:] else "") + f"e{point - 1}"
+    elif exponent >= 0:
+        out = kept + "0" * exponent
+    else:
+        out = (kept[:point] or "0") + "." + kept[point:] if point > 0 else "0." + "0" * -point + kept
+    return _Raw("-" * sign + out)
+
+
+def _write(value, out: list[str]) -> None:
+    if isinstance(value, dict):
+        out.append("{")
+        for i, key in enumerate(sorted(value)):
+            out.append("," * (i > 0) + json.dumps(key, ensure_ascii=False) + ":")
+            _write(value[key], out)
+        out.append("}")
+    elif isinstance(value, list):
+        out.append("[")
+        for i, item in enumerate(value):
+            out.append("," * (i > 0))
+            _write(item, out)
+        out.append("]")
+    else:
+        out.append(str(value) if isinstance(value, _Raw) else json.dumps(value, ensure_ascii=False))
+
+
+def canonical_text(text: str | None) -> str | None:
+    """A valid JSON text with sorted keys, no white space and exact numbers."""
+    if text is None:
+        return None
+    out: list[str] = []
+    _write(json.loads(text, parse_int=_number, parse_float=_number), out)
+    # Half of a surrogate pair has no UTF-8 form and stays an escape.
+    return "".join(out).encode("utf-8", "backslashreplace").decode()
+
+
+@pandas_udf(StringType())
+def canonical(texts: pd.Series) -> pd.Series:
+    """Canonical form of valid JSON texts, in Arrow batches."""
+    return texts.map(canonical_text)
+
+
 def _emit(value, depth: int, out: list[str]) -> None:
     pad = "    "
     if isinstance(value, dict):
@@ -95,7 +157,7 @@ def pretty_text(text: str | None) -> str | None:
     value = json.loads(text, parse_int=_Raw, parse_float=_Raw)
     out: list[str] = []
     _emit(value, 0, out)
-    return "".join(out)
+    return "".join(out).encode("utf-8", "backslashreplace").decode()
 
 
 @pandas_udf(StringType())

@@ -8,6 +8,8 @@ work folder, so a lost executor recomputes one round, not the whole walk.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,7 @@ def ladder_parents(ranked: DataFrame, group: str, rank: str, node: str, parent:
     return joined.drop("_g", "_pr")
 
 
-def forest_levels(edges: DataFrame, node: str, parent: str, roots: DataFrame | None = None,
-                  max_rounds: int = 64) -> DataFrame:
+def forest_levels(edges: DataFrame, node: str, parent: str, roots: DataFrame | None = None) -> DataFrame:
     """Depth of every node reachable from a root, with the root it hangs from.
 
     ``edges`` has one row per node with its parent (null for a root).
@@ -59,7 +60,7 @@ def forest_levels(edges: DataFrame, node: str, parent: str, roots: DataFrame | N
         "_id", "_anc", F.when(is_start, F.lit(0)).otherwise(F.lit(1)).alias("_d"),
         F.when(is_start, F.col("_id")).alias("_root"), is_start.alias("_done"))
     first.write.parquet(f"{state_dir}/r=0")
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         state = spark.read.parquet(state_dir)
         latest = F.col("r") == k - 1
         todo = state.where(latest & ~F.col("_done")).select("_id", "_anc", "_d")

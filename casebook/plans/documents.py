@@ -9,6 +9,7 @@ from casebook.functions import json as js
 from casebook.operators.relational import salted_join
 from casebook.plans.common import table, tables
 from casebook.plans.lookups import CRIME_COLUMNS
+from casebook.sources.crime_lines import INTEGER_TEXT, TIME_TEXT
 from casebook.sources.storage import snapshot
 
 JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -57,10 +58,10 @@ def document_typed_fields(spark: SparkSession, folder: str, crime_type: str | No
     v = F.col("_v")
     out = docs.where(v.isNotNull() & js.is_object(v)).select(
         "doc_id",
-        js.field(v, "crime_id", "bigint").alias("crime_id"),
-        js.field(v, "crime_date", "timestamp_ntz").alias("crime_date"),
+        js.checked_field(v, "crime_id", "bigint", INTEGER_TEXT).alias("crime_id"),
+        js.checked_field(v, "crime_date", "timestamp_ntz", TIME_TEXT).alias("crime_date"),
         js.field(v, "crime_type", "string").alias("crime_type"),
-        js.field(v, "detective", "bigint").alias("detective"))
+        js.checked_field(v, "detective", "bigint", INTEGER_TEXT).alias("detective"))
     if crime_type is not None:
         out = out.where(F.col("crime_type") == crime_type)
     return out
@@ -72,11 +73,11 @@ def document_records(spark: SparkSession, folder: str) -> DataFrame:
     v = F.col("_v")
     return docs.select(
         "doc_id", "doc",
-        js.field(v, "detective_id", "bigint").alias("detective_id"),
+        js.checked_field(v, "detective_id", "bigint", INTEGER_TEXT).alias("detective_id"),
         js.field(v, "full_name", "string").alias("full_name"),
-        js.field(v, "experience", "int").alias("experience"),
-        js.field(v, "solved_crimes_num", "int").alias("solved_crimes_num"),
-        js.field(v, "department", "bigint").alias("department"))
+        js.checked_field(v, "experience", "int", INTEGER_TEXT).alias("experience"),
+        js.checked_field(v, "solved_crimes_num", "int", INTEGER_TEXT).alias("solved_crimes_num"),
+        js.checked_field(v, "department", "bigint", INTEGER_TEXT).alias("department"))
 
 
 def documents_with_key(spark: SparkSession, folder: str, key: str = "evidence") -> DataFrame:
@@ -150,7 +151,7 @@ def nested_detective_documents(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document in one canonical text form; null when malformed."""
     docs = _parsed(table(spark, folder, "case_documents"))
-    return docs.select("doc_id", js.canonical(F.col("_v")).alias("normalized"))
+    return docs.select("doc_id", js.canonical(F.when(F.col("_v").isNotNull(), F.col("doc"))).alias("normalized"))
 
 
 def explode_evidence(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +168,7 @@ def explode_evidence(spark: SparkSession, folder: str) -> DataFrame:
 def pretty_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document as indented text, four spaces per level; null when malformed."""
     docs = _parsed(table(spark, folder, "case_documents"))
-    return docs.select("doc_id", js.pretty(js.canonical(F.col("_v"))).alias("pretty"))
+    return docs.select("doc_id", js.pretty(js.canonical(F.when(F.col("_v").isNotNull(), F.col("doc")))).alias("pretty"))
 
 
 def document_problems(docs: DataFrame) -> DataFrame:

@@ -202,7 +202,7 @@ def purge_inexperienced_detectives(spark: SparkSession, folder: str) -> DataFram
         .select(F.col("detective_id").alias("detective"))
     doomed = crimes.join(doomed_dets, "detective", "left_semi").select("crime_id").distinct()
     out = publish_all(spark, {
-        "suspect_links": links.join(doomed, "crime_id", "left_anti"),
+        "suspect_links": links.join(doomed, "crime_id", "left_anti").select(*links.columns),
         "crime_reports": crimes.select(*CRIME_COLUMNS).join(doomed, "crime_id", "left_anti"),
     }, "purge_inexperienced_detectives")
     return out["crime_reports"]
@@ -373,7 +373,7 @@ def drop_charges(spark: SparkSession, folder: str, crimes=None) -> DataFrame:
         .select("suspect_id", F.lit(-1).alias("_d"))
     new_sus = add_deltas(sus, "suspect_id", "crimes_num", hits, "suspect_id", "_d")
     out = publish_all(spark, {"suspect_records": new_sus,
-                              "suspect_links": links.join(listed, "crime_id", "left_anti")},
+                              "suspect_links": links.join(listed, "crime_id", "left_anti").select(*links.columns)},
                       "drop_charges")
     return out["suspect_records"]
 

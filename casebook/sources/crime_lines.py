@@ -1,7 +1,7 @@
 """Parsing headerless comma-separated crime lines by position.
 
-A line loses one trailing carriage return and splits on commas outside
-double quotes; a quoted field loses its quotes. Valid lines have five
+A line loses one trailing carriage return and splits on commas. A field
+wrapped in double quotes may hold commas and loses its quotes. Valid lines have five
 fields: integer id, a real calendar time ``YYYY-MM-DD HH:MM:SS``, integer
 place, non-empty type and integer detective. Every line gets either typed
 values or the first rule it breaks, in one pass of column expressions.
@@ -12,18 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Commas followed by an even number of double quotes lie outside quotes.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# One field with the comma before it: wrapped in quotes, or all up to the next comma.
+# Every match moves on, so the time is linear in the length of the line.
+FIELD = r',("[^"]*"(?=,|\z)|[^,]*)'
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+TIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 CRIME_FIELDS = ["crime_id", "crime_date", "crime_place", "crime_type", "detective"]
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.rlike(r'^".*"$') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, 2, 2 ** 30), r'"$', "")
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    return F.when(quoted, F.substring(field, F.lit(2), F.length(field) - 2)).otherwise(field)
 
 
 def _integer(field: Column) -> Column:
@@ -32,8 +32,8 @@ def _integer(field: Column) -> Column:
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the five typed crime fields and ``reason`` (null for a valid line)."""
-    body = F.regexp_replace(F.col(line_col), "\r$", "")
-    fields = F.transform(F.split(body, FIELD_SPLIT, -1), _unquote)
+    body = F.regexp_replace(F.col(line_col), r"\r\z", "")
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(FIELD), F.lit(1)), _unquote)
     staged = lines.withColumn("_body", body).withColumn("_f", fields)
     f = [F.get(F.col("_f"), i) for i in range(5)]
     crime_id, place, detective = _integer(f[0]), _integer(f[2]), _integer(f[4])

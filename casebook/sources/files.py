@@ -7,9 +7,9 @@ position, so nothing is inferred from the files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -20,26 +20,43 @@ _TEXT_OPTIONS = {
     "timestampNTZFormat": TIMESTAMP_TEXT,
     "timestampFormat": TIMESTAMP_TEXT,
     "encoding": "UTF-8",
+    "escape": '"',
 }
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", null_value: str = "") -> str:
-    """Write headerless delimited text in column order; no index column."""
-    df.write.options(**_TEXT_OPTIONS, sep=sep, nullValue=null_value).csv(path)
+# Backslashes and line breaks of texts as written, so that no text equals the
+# null marker and no value spans lines.
+_ESCAPES = {"\\": "\\b", "\n": "\\n", "\r": "\\r"}
+_NULL = "\\N"
+
+
+def _replaced(column: str, pairs: list[tuple[str, str]]) -> Column:
+    out = F.col(column)
+    for old, new in pairs:
+        out = F.replace(out, F.lit(old), F.lit(new))
+    return out.alias(column)
+
+
+def _texts(schema: StructType, pairs: list[tuple[str, str]]) -> list[Column]:
+    return [_replaced(f.name, pairs) if isinstance(f.dataType, StringType) else F.col(f.name) for f in schema.fields]
+
+
+def write_csv(df: DataFrame, path: str, sep: str = ",") -> str:
+    r"""Write headerless delimited text in column order, null as \N; no index column."""
+    (df.select(*_texts(df.schema, list(_ESCAPES.items())))
+     .write.options(**_TEXT_OPTIONS, sep=sep, nullValue=_NULL, emptyValue='""').csv(path))
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
-             null_value: str = "") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
     """Read headerless delimited text by position with a declared schema.
 
     Malformed rows fail the read rather than turning silently into nulls.
-    Quoted values may span lines, so files are parsed whole.
+    No value spans lines, so large files are read in parts.
     """
-    return (spark.read.schema(schema)
-            .options(**_TEXT_OPTIONS, sep=sep, nullValue=null_value, mode="FAILFAST",
-                     multiLine="true")
-            .csv(path))
+    rows = (spark.read.schema(schema)
+            .options(**_TEXT_OPTIONS, sep=sep, nullValue=_NULL, emptyValue="", mode="FAILFAST").csv(path))
+    return rows.select(*_texts(schema, [(new, old) for old, new in reversed(_ESCAPES.items())]))
 
 
 def write_json_lines(docs: DataFrame, path: str) -> str:

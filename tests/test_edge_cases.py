@@ -109,15 +109,16 @@ def test_temporal_join_known_answer(spark):
     end = D(5999, 12, 31)
     folder = write_tables(
         spark,
-        assignment_history=[(1, 100, D(2018, 9, 1), D(2018, 9, 15)), (1, 200, D(2018, 9, 16), end),
-                            (2, 300, D(2018, 1, 1), D(2018, 1, 5)), (None, 400, D(2018, 1, 1), end)],
-        grade_history=[(1, "A", D(2018, 9, 1), D(2018, 9, 18)), (1, "B", D(2018, 9, 19), end),
-                       (3, "C", D(2018, 1, 1), D(2018, 1, 2)), (3, "R", D(2018, 2, 1), D(2018, 1, 1))])
+        assignment_history=[(7, 31, D(2021, 2, 10), D(2021, 6, 30)), (7, 32, D(2021, 7, 1), D(2022, 1, 4)),
+                            (7, 33, D(2022, 1, 5), end), (8, 31, D(2020, 5, 5), D(2020, 5, 9)), (None, 40, D(2020, 1, 1), end)],
+        grade_history=[(7, "junior", D(2021, 2, 10), D(2021, 11, 2)), (7, "senior", D(2021, 11, 3), end),
+                       (9, "junior", D(2019, 4, 1), D(2019, 4, 2)), (9, "none", D(2019, 8, 1), D(2019, 7, 1))])
     got = Counter(tuple(r) for r in history.assignment_grade_timeline(spark, folder).collect())
     assert got == Counter([
-        (1, 100, "A", D(2018, 9, 1), D(2018, 9, 15)), (1, 200, "A", D(2018, 9, 16), D(2018, 9, 18)),
-        (1, 200, "B", D(2018, 9, 19), end), (2, 300, None, D(2018, 1, 1), D(2018, 1, 5)),
-        (None, 400, None, D(2018, 1, 1), end), (3, None, "C", D(2018, 1, 1), D(2018, 1, 2))])
+        (7, 31, "junior", D(2021, 2, 10), D(2021, 6, 30)), (7, 32, "junior", D(2021, 7, 1), D(2021, 11, 2)),
+        (7, 32, "senior", D(2021, 11, 3), D(2022, 1, 4)), (7, 33, "senior", D(2022, 1, 5), end),
+        (8, 31, None, D(2020, 5, 5), D(2020, 5, 9)), (None, 40, None, D(2020, 1, 1), end),
+        (9, None, "junior", D(2019, 4, 1), D(2019, 4, 2))])
 
 
 def test_history_problems(spark):
@@ -218,12 +219,12 @@ def test_renumber_swaps(spark):
 
 
 def test_time_spine(spark):
-    folder = write_tables(spark, crime_reports=[crime(1, T(2008, 3, 1, 9)), crime(2, T(2008, 3, 4, 8)),
-                                                crime(3, T(2008, 3, 4, 18))])
-    spine = history.crime_time_spine(spark, folder, T(2008, 3, 1), T(2008, 3, 4, 12), dt.timedelta(hours=10))
+    folder = write_tables(spark, crime_reports=[crime(1, T(2014, 6, 9, 13)), crime(2, T(2014, 6, 10, 4)),
+                                                crime(3, T(2014, 6, 10, 20))])
+    spine = history.crime_time_spine(spark, folder, T(2014, 6, 9, 6), T(2014, 6, 10, 15), dt.timedelta(hours=7))
     got = sorted((r.slot_start, r.crimes_num) for r in spine.collect())
-    assert len(got) == 9 and got[0] == (T(2008, 3, 1), 1) and got[-1] == (T(2008, 3, 4, 8), 1)
-    empty = history.crime_time_spine(spark, folder, T(2008, 3, 5), T(2008, 3, 4), dt.timedelta(hours=10))
+    assert [n for _, n in got] == [0, 1, 0, 1, 0] and got[0][0] == T(2014, 6, 9, 6) and got[-1][0] == T(2014, 6, 10, 10)
+    empty = history.crime_time_spine(spark, folder, T(2014, 6, 12), T(2014, 6, 11), dt.timedelta(hours=7))
     assert empty.count() == 0
 
 
