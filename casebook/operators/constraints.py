@@ -47,16 +47,6 @@ def breaks(rule: Column) -> Column:
     return ~F.coalesce(rule, F.lit(True))
 
 
-def rule_counts(df: DataFrame, table_name: str, rules: dict[str, Column]) -> DataFrame:
-    """(rule_name, table_name, violations) for each rule, in one scan."""
-    sums = df.agg(*[F.count_if(breaks(cond)).alias(name) for name, cond in rules.items()])
-    stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("rule_name"),
-                                           F.col(n).cast("bigint").alias("violations"))
-                                  for n in rules]))
-    return sums.select(stacked.alias("_s")).select("_s.rule_name", F.lit(table_name).alias("table_name"),
-                                                   "_s.violations")
-
-
 def rule_offenders(df: DataFrame, table_name: str, rules: dict[str, Column]) -> DataFrame:
     """The offending rows of each rule, tagged with rule and table, as JSON text."""
     names = F.array(*[F.when(breaks(cond), F.lit(n)) for n, cond in rules.items()])

@@ -1,8 +1,8 @@
-"""Relational building blocks: quantified comparisons, pairs and chains."""
+"""Relational building blocks: quantified comparisons and joins over hot keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,44 +21,27 @@ def greater_than_all(df: DataFrame, value: str, others: DataFrame, other_value:
     return df.where(ok)
 
 
-def as_struct(df: DataFrame, name: str) -> Column:
-    """All columns of ``df`` as one struct column."""
-    return F.struct(*[df[c] for c in df.columns]).alias(name)
-
-
-def record_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                 left_name: str, right_name: str) -> DataFrame:
-    """Inner-join two tables and keep each side whole as a nested record."""
-    return left.join(right, left[left_key] == right[right_key], "inner").select(
-        as_struct(left, left_name), as_struct(right, right_name))
-
-
-def semi_join_values(df: DataFrame, col: str, values: DataFrame, values_col: str) -> DataFrame:
-    """Rows of ``df`` whose ``col`` appears among the values; each row once."""
-    return df.join(values.select(F.col(values_col).alias(col)).distinct(), col, "left_semi")
-
-
 def hot_keys(df: DataFrame, key: str, fraction: float) -> DataFrame:
-    """Keys holding more than ``fraction`` of the rows of ``df``, with their row counts.
+    """Keys holding more than ``fraction`` of the rows of ``df`` that have a key, with their row counts.
 
     Counted map-side; the total is the sum of the per-key counts, so one
     shuffle serves both. At most 1 / fraction keys can qualify, so the
     result has a proven size bound whatever the data. Returns (key, _n).
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.select(F.sum("_n")).scalar()
-    return counts.where(F.col(key).isNotNull() & (F.col("_n") > total * F.lit(fraction))).select(key, "_n")
+    return counts.where(F.col("_n") > total * F.lit(fraction)).select(key, "_n")
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
                 hot: DataFrame | None = None, fraction: float = 0.001, buckets: int | None = None,
-                rows_per_salt: int = 2_000_000, max_buckets: int = 4096) -> DataFrame:
+                rows_per_salt: int = 2_000_000) -> DataFrame:
     """Equi-join where a few keys of ``big`` may hold a large share of its rows.
 
     Rows of a hot key are spread over that key's salts and the matching rows
     of ``small`` are replicated once per salt; other keys keep salt 0 and are
     not replicated. A hot key gets one salt per ``rows_per_salt`` of its rows
-    (at least 2, at most ``max_buckets``), or exactly ``buckets`` salts when
+    (at least 2), or exactly ``buckets`` salts when
     given. The salt hashes the whole row together with its input partition,
     so exact copies of one row, however many, spread with the partitions
     they arrive in, and a retried task rebuilds the same salts. ``how`` is
@@ -71,7 +54,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     if buckets is not None:
         salts = F.lit(buckets)
     elif "_n" in hot.columns:
-        salts = F.least(F.lit(max_buckets), F.greatest(F.lit(2), F.ceil(F.col("_n") / F.lit(rows_per_salt))))
+        salts = F.greatest(F.lit(2), F.ceil(F.col("_n") / F.lit(rows_per_salt)))
     else:
         salts = F.lit(32)
     hot = F.broadcast(hot.select(key, salts.cast("int").alias("_nb")).groupBy(key)

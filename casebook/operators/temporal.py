@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def interval_join(left: DataFrame, right: DataFrame, key: str, valid_from: str,
                   valid_to: str, left_values: list[str], right_values: list[str],
-                  bins: int = 64) -> DataFrame:
+                  bin_days: int = 1461) -> DataFrame:
     """Full outer join of two histories, one row per overlapping version pair.
 
     A pair is clipped to its overlap (later start, earlier end). A row whose
@@ -17,9 +17,8 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, valid_from: str,
     starts are dropped, so non-overlapping pairs and reversed ranges vanish.
     A null bound is skipped when the later start or earlier end is taken.
 
-    Versions meet on the key and a time bin: the span of start days is cut
-    into about ``bins`` bins and each version is listed in the bins it
-    covers (ends past the last start are clipped to it). A pair is kept only
+    Versions meet on the key and a time bin: the calendar is cut into
+    bins of ``bin_days`` and each version is listed in the bins it covers (ends past the last start are clipped to it). A pair is kept only
     in the bin of its overlap start, so it appears once, and a key with many
     versions meets each version only with the versions around it.
     """
@@ -44,10 +43,9 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, valid_from: str,
 
     first = F.least(l.select(F.min(F.unix_date(lf))).scalar(), r.select(F.min(F.unix_date(rf))).scalar())
     last = F.greatest(l.select(F.max(F.unix_date(lf))).scalar(), r.select(F.max(F.unix_date(rf))).scalar())
-    width = F.greatest(F.lit(1), F.ceil((last - first + 1) / F.lit(bins)))
 
     def bin_of(d):
-        return F.floor((d - first) / width)
+        return F.floor(d / F.lit(bin_days))
 
     def listed(rows, k, f, t, name):
         lo = F.coalesce(F.unix_date(f), first)
@@ -66,14 +64,14 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, valid_from: str,
 
 
 def as_of_value(events: DataFrame, key: str, day: str, history: DataFrame, hist_key: str,
-                value: str, valid_from: str, valid_to: str, bins: int = 64) -> DataFrame:
+                value: str, valid_from: str, valid_to: str, bin_days: int = 1461) -> DataFrame:
     """For each distinct (key, day) of ``events``, the history value valid that day.
 
     Among several matching versions the latest start wins, then the smallest
     value. Events are reduced to distinct (key, day) pairs before the range
     join, so a busy key costs one row per day, not one per event. The join
-    is on the key and a time bin: the span of event days is cut into about
-    ``bins`` equal bins, each version is listed once in every bin its range
+    is on the key and a time bin: the calendar is cut into bins of
+    ``bin_days``, each version is listed once in every bin its range
     covers (clipped to that span, so open-ended ranges stay short) and each
     day falls in one bin. A key with many versions thus meets each day only
     with the versions around it, never all of its versions.
@@ -82,10 +80,9 @@ def as_of_value(events: DataFrame, key: str, day: str, history: DataFrame, hist_
     days = dated.select(key, day).distinct()
     first = dated.select(F.min(F.unix_date(day))).scalar()
     last = dated.select(F.max(F.unix_date(day))).scalar()
-    width = F.greatest(F.lit(1), F.ceil((last - first + 1) / F.lit(bins)))
 
     def bin_of(d):
-        return F.floor((d - first) / width)
+        return F.floor(d / F.lit(bin_days))
 
     days = days.withColumn("_b", bin_of(F.unix_date(day)))
     versions = history.where(F.col(hist_key).isNotNull()).select(

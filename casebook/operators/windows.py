@@ -44,8 +44,3 @@ def dense_rank_in_group(df: DataFrame, group: str, order: list[tuple[str, bool]]
     ranked = keys.withColumn(name, F.dense_rank().over(
         Window.partitionBy(group).orderBy(*spec)).cast("int"))
     return _null_safe_join(df, ranked, [group, *cols])
-
-
-def null_safe_join(rows: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join on keys where null matches null."""
-    return _null_safe_join(rows, stats, keys)

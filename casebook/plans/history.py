@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.operators.hierarchy import forest_levels, ladder_parents
-from casebook.operators.relational import salted_join
+from casebook.operators.relational import hot_keys, salted_join
 from casebook.operators.temporal import as_of_value, interval_join, range_problems
 from casebook.operators.windows import dense_rank_in_group
 from casebook.plans.common import table, tables
@@ -240,11 +240,13 @@ def crime_case_files(spark: SparkSession, folder: str) -> DataFrame:
     places = places.select(F.col("place_id").alias("crime_place"), "place_type", "place_object")
     files = (salted_join(crimes.select("crime_id", "crime_date", "crime_type", "crime_place", "detective"),
                          places, "crime_place", "left")
-             .join(dets.select(F.col("detective_id").alias("detective"),
-                               F.col("full_name").alias("detective_name"),
-                               F.col("department").alias("department_id")), "detective", "left")
-             .join(deps.select("department_id", "department_size"), "department_id", "left")
-             .join(per_crime, "crime_id", "left")
+             .join(per_crime, "crime_id", "left"))
+    # A large department or a busy detective holds many crimes, so departments
+    # join the detectives first and crimes meet both in one salted join.
+    staff = (dets.select(F.col("detective_id").alias("detective"), F.col("full_name").alias("detective_name"),
+                         F.col("department").alias("department_id"))
+             .join(deps.select("department_id", "department_size"), "department_id", "left"))
+    files = (salted_join(files, staff, "detective", "left", hot=hot_keys(crimes, "detective", 0.001))
              .select("crime_id", "crime_date", "crime_type", "place_type", "place_object",
                      "detective_name", "department_id", "department_size",
                      F.coalesce("suspects", F.array().cast(

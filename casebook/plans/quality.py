@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casebook.operators import constraints as ck
 from casebook.plans.common import table
 from casebook.session import work_folder
+from casebook.sources.storage import snapshot
 from casebook.tables import CORE_TABLES
 
 # Declared maximum text lengths, in characters, per table and column.
@@ -149,6 +150,52 @@ def _null_rule(df: DataFrame, exempt: set[str]) -> Column:
     return F.greatest(*conds) if len(conds) > 1 else conds[0]
 
 
+def _judge(rows: DataFrame, name: str, parents: dict[str, DataFrame], stored: DataFrame | None = None) -> DataFrame:
+    """``rows`` of a core table and ``reason``, the first rule that a row breaks, or null.
+
+    With the ``stored`` rows of the table, their keys count as taken.
+    """
+    cols = rows.columns
+    exempt = {"department"} if name == "detective_roster" else set()
+    checks: list[tuple[str, Column]] = [("null", _null_rule(rows, exempt))]
+    for c, n in TEXT_LIMITS.get(name, {}).items():
+        checks.append(("length", F.coalesce(F.char_length(c) > n, F.lit(False))))
+    for _, cond in _rules_of(name).items():
+        checks.append(("range", ck.breaks(cond)))
+    staged = rows
+    if name in PRIMARY_KEYS:
+        key = PRIMARY_KEYS[name]
+        dup = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_dups"))
+        staged = staged.join(dup, key, "left")
+        checks.append(("duplicate_key", F.coalesce(F.col("_dups") > 1, F.lit(False))))
+        if stored is not None:
+            taken = stored.select(key).join(rows.select(key), key, "left_semi").distinct()
+            staged = staged.join(taken.withColumn("_taken", F.lit(True)), key, "left")
+            checks.append(("existing_key", F.col("_taken").isNotNull()))
+    for child, fk, parent, pk in FOREIGN_KEYS:
+        if child != name:
+            continue
+        keys = parents[parent].select(F.col(pk).alias(f"_pk_{fk}")).distinct()
+        staged = staged.join(keys, staged[fk] == keys[f"_pk_{fk}"], "left")
+        checks.append(("orphan_" + fk, F.col(fk).isNotNull() & F.col(f"_pk_{fk}").isNull()))
+    return staged.select(*cols, F.coalesce(*[F.when(cond, F.lit(label)) for label, cond in checks]).alias("reason"))
+
+
+def append_rows(spark: SparkSession, folder: str, name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append ``rows`` to a core table if all of them keep its rules, else none.
+
+    Returns the written table, or the old one if a row is at fault, and the
+    rows at fault with the ``reason``.
+    """
+    stored = table(spark, folder, name)
+    parents = {parent: table(spark, folder, parent) for child, _, parent, _ in FOREIGN_KEYS if child == name}
+    judged = snapshot(spark, _judge(rows.select(*stored.columns), name, parents, stored), "append_rows_judged")
+    broken = judged.where(F.col("reason").isNotNull())
+    if not broken.isEmpty():
+        return stored, broken
+    return snapshot(spark, stored.unionByName(judged.drop("reason")), f"append_rows_{name}"), broken
+
+
 def load_case_database(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and load the core tables, parents first.
 
@@ -166,30 +213,8 @@ def load_case_database(spark: SparkSession, folder: str) -> DataFrame:
         raw = table(spark, folder, name)
         cols = raw.columns
         rows = raw if name == "suspect_links" else raw.distinct()
-        exempt = {"department"} if name == "detective_roster" else set()
-        checks: list[tuple[str, Column]] = [("null", _null_rule(rows, exempt))]
-        for c, n in TEXT_LIMITS.get(name, {}).items():
-            checks.append(("length", F.coalesce(F.char_length(c) > n, F.lit(False))))
-        for rule, cond in _rules_of(name).items():
-            checks.append(("range", ck.breaks(cond)))
-        staged = rows
-        if name in PRIMARY_KEYS:
-            key = PRIMARY_KEYS[name]
-            dup = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_dups"))
-            staged = staged.join(dup, key, "left")
-            checks.append(("duplicate_key", F.coalesce(F.col("_dups") > 1, F.lit(False))))
-        for child, fk, parent, pk in FOREIGN_KEYS:
-            if child != name:
-                continue
-            keys = loaded[parent].select(F.col(pk).alias(f"_pk_{fk}")).distinct()
-            staged = staged.join(keys, staged[fk] == keys[f"_pk_{fk}"], "left")
-            checks.append(("orphan_" + fk, F.col(fk).isNotNull() & F.col(f"_pk_{fk}").isNull()))
-        reason = None
-        for label, cond in reversed(checks):
-            reason = F.when(cond, F.lit(label)).otherwise(reason) if reason is not None \
-                else F.when(cond, F.lit(label))
-        judged = staged.select(*cols, reason.alias("reason"),
-                               F.when(reason.isNull(), "clean").otherwise("quarantine").alias("outcome"))
+        judged = _judge(rows, name, loaded).withColumn(
+            "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
         judged.write.partitionBy("outcome").parquet(f"{root}/{name}")
         stored = spark.read.parquet(f"{root}/{name}")
         loaded[name] = stored.where(F.col("outcome") == "clean").select(*cols)

@@ -85,9 +85,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder, unique to this call, below the checkpoint root."""
     return f"{checkpoint_root(spark)}/casebook/{purpose}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write below the shared root."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")

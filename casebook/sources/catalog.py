@@ -19,12 +19,16 @@ def create_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
+def default_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def create_table(spark: SparkSession, name: str, schema: StructType, bucket_by: str | None = None,
-                 buckets: int = 16) -> None:
+                 buckets: int | None = None) -> None:
     """Create a Parquet table if it is absent; an existing one is kept.
 
-    With ``bucket_by``, rows are hashed into ``buckets`` files by that
-    column and sorted within each, so joins and aggregations on the column
+    With ``bucket_by``, rows are hashed into ``buckets`` files, by default
+    as many as the session has shuffle partitions, by that column and sorted within each, so joins and aggregations on the column
     between tables bucketed alike need no shuffle. A new table is placed in
     a fresh folder below the shared work folder, so it never lands on files
     that an earlier session left behind.
@@ -32,6 +36,7 @@ def create_table(spark: SparkSession, name: str, schema: StructType, bucket_by:
     if spark.catalog.tableExists(name.replace("`", "")):
         return
     location = work_folder(spark, "tables/" + name.replace("`", "").replace(".", "/"))
+    buckets = buckets or default_buckets(spark)
     layout = (f" CLUSTERED BY (`{bucket_by}`) SORTED BY (`{bucket_by}`) INTO {buckets} BUCKETS"
               if bucket_by else "")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet{layout} "
@@ -45,9 +50,15 @@ def drop_table(spark: SparkSession, name: str, views: list[str] = ()) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def replace_rows(spark: SparkSession, name: str, df: DataFrame) -> None:
-    """Replace all rows of a catalog table with ``df``, matched by column name."""
+def replace_rows(spark: SparkSession, name: str, df: DataFrame, bucket_by: str | None = None,
+                 buckets: int | None = None) -> None:
+    """Replace all rows of a catalog table with ``df``, matched by column name.
+
+    With the table's bucketing given, each bucket is written by one task, as one file.
+    """
     target = spark.table(name)
+    if bucket_by:
+        df = df.repartition(buckets or default_buckets(spark), bucket_by)
     df.select(*target.columns).write.insertInto(name, overwrite=True)
 
 

@@ -123,12 +123,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table by name from a folder of Parquet tables."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def register_views(spark: SparkSession, folder: str,
-                   names: list[str] | None = None) -> list[str]:
-    """Register each named table as a temporary view under its own name."""
-    names = list(names or ALL_TABLES)
-    for name in names:
-        read_table(spark, folder, name).createOrReplaceTempView(name)
-    return names
