@@ -3,8 +3,9 @@
 One dictionary is trained on ordinary documents, the other on toxic ones. It
 shares the ordinary one's common words, so that ordinary text compresses
 alike under both, and adds the words and word beginnings that set toxic
-documents apart; beginnings also catch inflected forms. A text into windows of words. A window that the toxic dictionary makes
-shorter holds toxic wording; how much shorter, in bytes, is its gain.
+documents apart; beginnings also catch inflected forms. A text is cut into
+windows of words. A window that the toxic dictionary makes shorter holds
+toxic wording; how much shorter, in bytes, is its gain.
 Thresholds and weights that turn a text's gains into a score are calibrated
 on labelled documents that the dictionaries were not trained on.
 """
@@ -32,8 +33,6 @@ _COMMON_WORDS = 3000
 # Least evidence, in standard errors, for a sign in the toxic dictionary; calibration picks one.
 _EVIDENCE = (5.0, 8.0, 12.0, 18.0)
 _FOLD = FOLD.tobytes()
-
-
 _BEGINNINGS = range(4, 13)
 
 
