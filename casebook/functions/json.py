@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType, StringType
+from pyspark.sql.types import BooleanType, MapType, StringType
 
 
 _END = "end of the document"
@@ -62,12 +62,6 @@ def has_member(value: Column, name: str) -> Column:
     return F.array_contains(F.map_keys(members(value)), F.lit(name))
 
 
-def merge_members(base: Column, patch: Column) -> Column:
-    """Shallow merge of two member maps; a member of ``patch`` replaces the
-    base member whole, whatever its type, JSON null included."""
-    return F.map_zip_with(base, patch, lambda k, left, right: F.coalesce(right, left))
-
-
 class _Raw(str):
     """A number kept as its JSON text."""
 
@@ -122,6 +116,33 @@ def canonical(texts: pd.Series) -> pd.Series:
     return texts.map(canonical_text)
 
 
+def _exact_text(value) -> str:
+    out: list[str] = []
+    _write(value, out)
+    return "".join(out).encode("utf-8", "backslashreplace").decode()
+
+
+def _exact_value(text: str):
+    return json.loads(text, parse_int=_Raw, parse_float=_Raw)
+
+
+@pandas_udf(MapType(StringType(), StringType()))
+def member_texts(texts: pd.Series) -> pd.Series:
+    """JSON text of every top-level member of JSON objects, numbers kept verbatim."""
+    return texts.map(lambda t: None if t is None else {k: _exact_text(v) for k, v in _exact_value(t).items()})
+
+
+@pandas_udf(StringType())
+def replace_members(texts: pd.Series, names: pd.Series, values: pd.Series) -> pd.Series:
+    """JSON objects with the named top-level members replaced whole by, or added as, the given JSON texts."""
+    def one(text, keys, new):
+        if text is None:
+            return None
+        return _exact_text(_exact_value(text) | dict(zip(keys, map(_exact_value, new))))
+
+    return pd.Series([one(*row) for row in zip(texts, names, values)], dtype=object)
+
+
 def _emit(value, depth: int, out: list[str]) -> None:
     pad = "    "
     if isinstance(value, dict):

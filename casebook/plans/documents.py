@@ -88,8 +88,9 @@ def documents_with_key(spark: SparkSession, folder: str, key: str = "evidence")
 
 def _valid_patches(patches: DataFrame) -> DataFrame:
     parsed = patches.withColumn("_p", js.parse(F.col("patch")))
-    return parsed.where(F.col("_p").isNotNull() & js.is_object(F.col("_p"))) \
-        .select("patch_id", "doc_id", "issued_at", js.members(F.col("_p")).alias("_m"))
+    valid = F.col("_p").isNotNull() & js.is_object(F.col("_p"))
+    return parsed.where(valid) \
+        .select("patch_id", "doc_id", "issued_at", js.member_texts(F.when(valid, F.col("patch"))).alias("_m"))
 
 
 def latest_members(valid: DataFrame) -> DataFrame:
@@ -114,8 +115,9 @@ def apply_patch_state(docs: DataFrame, state: DataFrame) -> DataFrame:
     base = _parsed(docs.select("doc_id", "doc").distinct())
     ok = F.col("_v").isNotNull() & js.is_object(F.col("_v"))
     joined = base.join(state, "doc_id", "left")
-    patched = F.to_json(js.merge_members(js.members(F.col("_v")),
-                                         F.coalesce("_patch", F.create_map().cast("map<string,variant>"))))
+    none = F.array().cast("array<string>")
+    patched = js.replace_members(F.when(ok & F.col("_applied").isNotNull(), F.col("doc")),
+                                 F.coalesce(F.map_keys("_patch"), none), F.coalesce(F.map_values("_patch"), none))
     return joined.select(
         "doc_id",
         F.when(ok & F.col("_applied").isNotNull(), patched).otherwise(F.col("doc")).alias("doc"),

@@ -29,11 +29,11 @@ def patch_documents(spark: SparkSession, docs: DataFrame, source: str, root: str
     present = docs.select("doc_id").distinct()
     stream = file_stream(spark, source, PATCHES)
     parsed = stream.withColumn("_p", js.parse(F.col("patch")))
-    valid = (parsed.where(F.col("_p").isNotNull() & js.is_object(F.col("_p")))
+    is_valid = F.col("_p").isNotNull() & js.is_object(F.col("_p"))
+    valid = (parsed.where(is_valid)
              .join(present, "doc_id", "left_semi"))
     entries = valid.select("doc_id", "issued_at", "patch_id",
-                           F.explode(js.members(F.col("_p"))).alias("_k", "_val")) \
-        .withColumn("_val", F.to_json("_val"))
+                           F.explode(js.member_texts(F.when(is_valid, F.col("patch")))).alias("_k", "_val"))
     latest = entries.groupBy("doc_id", "_k").agg(
         F.max_by(F.struct("issued_at", "patch_id", "_val"), F.struct("issued_at", "patch_id")).alias("_e")) \
         .select("doc_id", "_k", "_e.*")
@@ -58,7 +58,7 @@ def current_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     latest = entries.groupBy("doc_id", "_k").agg(
         F.max_by("_val", F.struct("issued_at", "patch_id")).alias("_val"))
     merged = latest.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(
-        F.struct("_k", F.parse_json("_val")))).alias("_patch"))
+        F.struct("_k", "_val"))).alias("_patch"))
     applied = all_epochs(spark, f"{root}/counts", "doc_id bigint, _applied bigint") \
         .groupBy("doc_id").agg(F.max("_applied").alias("_applied"))
     return apply_patch_state(docs, applied.join(merged, "doc_id", "left"))

@@ -267,3 +267,13 @@ def test_document_records_on_odd_documents(spark):
     assert got == _expected_records(_rows(folder, "case_documents"))
     assert got[(1, docs[0][2], 2, "A B", None, None, None)] == 1
     assert got[(6, docs[5][2], None, None, None, None, 3)] == 2
+
+
+def test_patches_keep_other_members_exact(spark):
+    # The document and the patch are invented for the test.
+    big = "123456789012345678901234567890123456789012"
+    folder = write_tables(
+        spark, case_documents=[(1, "crime", f'{{"n": {big}, "x": 1, "q\\"": [1.50, null]}}', dt.datetime(2026, 1, 1))],
+        document_patches=[(10, 1, f'{{"x": {{"y": {big}7}}}}', dt.datetime(2026, 2, 1))])
+    want = f'{{"n":{big},"q\\"":[1.50,null],"x":{{"y":{big}7}}}}'
+    assert documents.apply_document_patches(spark, folder).first().doc == want
