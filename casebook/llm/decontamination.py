@@ -1,10 +1,11 @@
 """Documents that hold passages of test items, exact or edited.
 
-Short word n-grams of the items are looked up in every document. Those that
-are common in the corpus next to their item's other n-grams say little; the
-rare ones are seeds. Around its seeds a document is aligned with the item by
-the Smith-Waterman method on words, which tolerates changed, added and
-missing words. The score is the share of the best possible alignment.
+Short word n-grams of the items, the seeds, are looked up in every document.
+Around its seeds a document is aligned with the item by the Smith-Waterman
+method on words, which tolerates changed, added and missing words. The score
+is the share of the best possible alignment. It depends on the document and
+the item alone, so a leak is found however often it is copied. Passages that
+share only a common phrase lack most of the item's words and are not aligned.
 
 Test items are read in blocks, and only one block's n-grams are broadcast.
 """
@@ -38,9 +39,6 @@ class _Items:
     seeds: np.ndarray
     of: np.ndarray
 
-    def keep(self, chosen: np.ndarray) -> _Items:
-        return _Items(self.ids, self.words, self.seeds[chosen], self.of[chosen])
-
 
 def _read_items(texts: list[str], ids: list, width: int) -> _Items:
     data, offsets = text_bytes(pa.array(texts, pa.string()))
@@ -82,31 +80,6 @@ def _hits(batch: pa.RecordBatch, seeds: np.ndarray, width: int) -> Iterator[tupl
         yield first, words, before, at[found], place[found]
 
 
-def _rare(docs: DataFrame, items: _Items, width: int) -> np.ndarray:
-    """Which seeds of ``items`` are not much more frequent than their item's median seed."""
-    known = np.unique(items.seeds)
-    shared = docs.sparkSession.sparkContext.broadcast(known)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value), np.int64)
-        for batch in batches:
-            for _, _, before, at, seed in _hits(batch, shared.value, width):
-                row = np.searchsorted(before, at, side="right") - 1
-                total += np.bincount(np.unique(np.stack([row, seed]), axis=1)[1], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["seed", "n"])
-
-    found = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    frequency = np.zeros(len(known), np.int64)
-    for row in found.toLocalIterator():
-        frequency[row.seed] = row.n
-    own = frequency[np.searchsorted(known, items.seeds)]
-    bound = np.zeros(len(items.ids))
-    for k in np.unique(items.of):
-        bound[k] = 10 * np.median(own[items.of == k]) + 10
-    return own <= bound[items.of]
-
-
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     """Smith-Waterman score of two word sequences, as a share of the item's best, and where it ends in the passage."""
     steps = np.arange(len(passage) + 1) * -_GAP
@@ -139,7 +112,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least_score: fl
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     out = spark.createDataFrame([], schema)
     for items in _blocks(benchmark, width):
-        shared = spark.sparkContext.broadcast(items.keep(_rare(keyed, items, width)))
+        shared = spark.sparkContext.broadcast(items)
         out = out.unionAll(keyed.mapInArrow(_aligner(shared, width, least_score), schema))
     return out
 
@@ -169,6 +142,9 @@ def _aligner(shared, width: int, least_score: float):
                     r, k = int(row[i]), int(item[i])
                     reach = int(length[i]) * 3 // 2
                     low, high = max(before[r], place[i] - reach), min(before[r + 1], place[j - 1] + reach)
+                    # No score exceeds the share of the item's words that the passage holds.
+                    if np.isin(items.words[k], words[low:high]).mean() < least_score:
+                        continue
                     score, end = align(items.words[k], words[low:high])
                     if score >= least_score and (r, k) not in best or score > best.get((r, k), (2.0, 0))[0]:
                         best[r, k] = score, int(low + end - before[r])

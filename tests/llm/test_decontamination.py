@@ -47,3 +47,17 @@ def test_finds_copies_and_leaves_others(spark):
     left = {r.doc_id for r in drop_contaminated(table, bench).collect()}
     assert left == {3, 300, 301, *range(10, 210)}
     assert contaminated_passages(table, bench.limit(0)).count() == contaminated_passages(table.limit(0), bench).count() == 0
+
+
+def test_finds_an_edited_copy_however_often_it_occurs(spark):
+    # Made up for the test: with every sixth word changed, most of the item's n-grams occur nowhere.
+    item = [f"w{k}" for k in range(38)]
+    edited = " ".join("changed" if k % 6 == 5 else w for k, w in enumerate(item))
+    half = " ".join(item[:22])
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    rows = [(i, f"before{i} {edited} after{i}") for i in range(300)] + [(1000 + i, f"before{i} {half} after{i}") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in contaminated_passages(docs, bench).collect()}
+    assert set(got) == {i for i, _ in rows}
+    few = docs.filter("doc_id < 5 or doc_id >= 1000")
+    assert all(got[r.doc_id] == r.score for r in contaminated_passages(few, bench).collect())
