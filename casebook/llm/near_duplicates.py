@@ -2,11 +2,16 @@
 
 1. Dart MinHash signatures are cut into bands. A sketch of fixed size tells
    which band keys may occur twice; documents without one have no near copy.
-2. Equal texts count as one text from here on. In every band the texts with
-   the same key are compared with the first of them, and with the next few in
-   order; no task forms all pairs of a group.
-3. Each compared pair is checked by the exact Jaccard similarity of all
-   shingles, and linked texts are joined to groups.
+2. Equal texts count as one text from here on. Texts that share a band key are
+   compared, all with all. Where few do, their pairs are listed.
+3. Texts joined by keys that many share form a crowd. A crowd is cut into
+   blocks, and each two blocks are compared in a task of their own, which
+   returns numbers of links and a tree for each linked group, not the pairs.
+4. Similarity is the exact Jaccard similarity of all shingles, and linked texts
+   are joined to groups.
+
+The work on a crowd grows with the square of its size, as every text's links
+are counted; its tasks do not grow.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from pyspark.sql import functions as F
 
 from casebook.llm.arrays import FOLD, row_runs, text_bytes, windows, word_hashes
 from casebook.llm.components import components
-from casebook.llm.corpus import documents, partitions
+from casebook.llm.corpus import documents
 from casebook.llm.dart_minhash import band_keys, signatures
 from casebook.llm.sketch import maybe_repeated, repeated_keys
 from casebook.sources.storage import snapshot
@@ -29,7 +34,12 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # At similarity 0.8 a pair misses all bands once in 14,000 times.
 BANDS, ROWS = 24, 5
-_NEXT = 4
+# Pairs are listed for band keys of so many texts at most.
+_FEW = 8
+# Shingles in a block of a crowd; a text counts as ``_TEXT_BYTES`` more.
+_BLOCK_BYTES = 1 << 23
+_TEXT_BYTES = 1 << 12
+_COLUMNS = 1 << 10
 # Documents without an id come after all others.
 _LAST = 2**63 - 1
 
@@ -80,30 +90,108 @@ def _candidates(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, text_key long, bands array<long>, shingles binary")
 
 
-def _pairs(texts: DataFrame) -> DataFrame:
-    """Pairs to compare: in each band every text with the first one and with the next few."""
+def _shared_bands(texts: DataFrame) -> DataFrame:
+    """Every text's band keys that others share, with the key's first text and number of texts."""
     members = texts.select(F.explode("bands").alias("band"), "text_key").distinct()
     first = members.groupBy("band").agg(F.min("text_key").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    held = members.join(first, "band").select("band", "text_key", "first")
+    return members.join(first, "band")
+
 
+def _pairs(shared: DataFrame, crowds: DataFrame) -> DataFrame:
+    """All pairs of texts that share a band key of few texts, without those within a crowd."""
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = np.zeros((2, 0), np.int64)
+        tail = np.zeros((3, 0), np.int64)
         for batch in batches:
             rows = np.concatenate([tail, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
             old = tail.shape[1]
-            for step in range(1, _NEXT + 1):
+            for step in range(1, _FEW):
                 to = np.arange(max(old, step), rows.shape[1])
-                to = to[rows[0, to] == rows[0, to - step]]
+                to = to[(rows[0, to] == rows[0, to - step]) & (rows[2, to] != rows[2, to - step])]
                 yield pa.record_batch([pa.array(rows[1, to - step]), pa.array(rows[1, to])], ["a", "b"])
-            tail = rows[:, -_NEXT:]
+            tail = rows[:, 1 - _FEW:]
+
+    return (shared.filter(F.col("n") <= _FEW).join(crowds, "text_key", "left")
+            .select("band", "text_key", F.coalesce("crowd", "text_key").alias("crowd"))
+            .repartition("band").sortWithinPartitions("band", "text_key").mapInArrow(follow, "a long, b long").distinct())
+
+
+def _common(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``one`` shares with each of ``two``."""
+    _, column = np.unique(np.concatenate(one + two), return_inverse=True)
+    edges = np.cumsum([0, *map(len, one)])
+    x, y = column[:edges[-1]], column[edges[-1]:]
+    of_x, of_y = (np.repeat(np.arange(len(sets)), [len(s) for s in sets]) for sets in (one, two))
+    in_x, in_y = (np.bincount(c, minlength=len(column)) for c in (x, y))
+    out = np.zeros((len(one), len(two)), np.int32)
+    # Shingles of many texts are counted by matrix products, the others by lists of their texts.
+    often = in_x * in_y * 64 > out.size
+    place = np.where(often, np.cumsum(often) - 1, -1)
+    for first in range(0, int(often.sum()), _COLUMNS):
+        part = []
+        for sets, c, of in ((one, x, of_x), (two, y, of_y)):
+            at = place[c] - first
+            held = (at >= 0) & (at < _COLUMNS) & often[c]
+            part.append(np.zeros((len(sets), _COLUMNS), np.float32))
+            part[-1][of[held], at[held]] = 1
+        out += (part[0] @ part[1].T).astype(np.int32)
+    holders = of_y[np.argsort(y, kind="stable")]
+    begin = np.cumsum(in_y) - in_y
+    for k in range(len(one)):
+        own = x[edges[k]:edges[k + 1]]
+        own = own[~often[own] & (in_y[own] > 0)]
+        n = in_y[own]
+        at = np.arange(n.sum()) + np.repeat(begin[own] - (np.cumsum(n) - n), n)
+        out[k] += np.bincount(holders[at], minlength=len(two)).astype(np.int32)
+    return out
+
+
+def _tree(linked: np.ndarray) -> np.ndarray:
+    """For each node of a graph one that it is linked to, or itself, so that these links alone join the same groups."""
+    parent = np.arange(len(linked))
+    left = np.ones(len(linked), bool)
+    for root in range(len(linked)):
+        reached = [root] if left[root] else []
+        left[root] = False
+        while reached:
+            node = reached.pop()
+            near = np.flatnonzero(linked[node] & left)
+            left[near] = False
+            parent[near] = node
+            reached += near.tolist()
+    return parent
+
+
+def _crowd_links(texts: DataFrame, similarity: float, block_bytes: int) -> DataFrame:
+    """Links within crowds: ``links`` counts those of text ``a`` in two blocks, ``b`` is one of them or ``a``."""
+    def compare(table: pa.Table) -> pa.Table:
+        own, keys = (table.column(c).to_numpy() for c in ("own", "text_key"))
+        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")]
+        one, two = np.flatnonzero(own == low), np.flatnonzero(own == high)
+        linked = np.zeros((len(sets), len(sets)), bool)
+        if len(one) and len(two):
+            size = np.array([len(s) for s in sets])
+            common = _common([sets[k] for k in one], [sets[k] for k in two])
+            linked[np.ix_(one, two)] = common >= similarity * (size[one][:, None] + size[two] - common)
+            linked |= linked.T
+            np.fill_diagonal(linked, False)
+        links = linked.sum(axis=1)
+        held = links > 0
+        return pa.table({"a": keys[held], "b": keys[_tree(linked)][held], "links": links[held]})
 
-    near = (held.select("band", "text_key").repartitionByRange(partitions(texts.sparkSession), "band", "text_key")
-            .sortWithinPartitions("band", "text_key").mapInArrow(follow, "a long, b long"))
-    return held.select(F.col("first").alias("a"), F.col("text_key").alias("b")).filter("a != b").unionAll(near).distinct()
+    size = F.sum(F.octet_length("shingles") + _TEXT_BYTES)
+    # Only crowds of several blocks are listed, so the list stays far smaller than the texts.
+    blocks = texts.groupBy("crowd").agg(F.ceil(size / block_bytes).alias("blocks")).filter("blocks > 1")
+    count = F.coalesce("blocks", F.lit(1))
+    return (texts.join(F.broadcast(blocks), "crowd", "left")
+            .select("crowd", "text_key", "shingles", F.pmod("text_key", count).alias("own"),
+                    F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias("other"))
+            .select("crowd", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "text_key", "shingles")
+            .groupBy("crowd", "low", "high").applyInArrow(compare, "a long, b long, links long"))
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose shingles are alike enough."""
+    """The pairs whose shingles are alike enough, both ways, as one link each."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -115,14 +203,17 @@ def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
                 both = np.sort(np.concatenate([x, y]), kind="stable")
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(common >= similarity * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            a, b = (batch.column(c).filter(pa.array(keep, pa.bool_())) for c in ("a", "b"))
+            for pair in ((a, b), (b, a)):
+                yield pa.record_batch([*pair, pa.array(np.ones(len(a), np.int64))], ["a", "b", "links"])
 
     one = texts.select(F.col("text_key").alias("a"), F.col("shingles").alias("one"))
     two = texts.select(F.col("text_key").alias("b"), F.col("shingles").alias("two"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(check, "a long, b long")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(check, "a long, b long, links long")
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE, similarity: float = SIMILARITY,
+                          block_bytes: int = _BLOCK_BYTES) -> DataFrame:
     """For each document its group, ``group_id``, and how many other texts it is linked to, ``links``.
 
     Takes ``doc_id`` and ``text``; returns one row for each row, with
@@ -135,11 +226,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE, similarity: flo
     text = F.coalesce("text", F.lit(""))
     found = snapshot(spark, _candidates(docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key")),
                                         width), "near-duplicates")
-    texts = found.filter("bands is not null").select("text_key", "bands", "shingles").dropDuplicates(["text_key"])
-    links = snapshot(spark, _linked(_pairs(texts.select("text_key", "bands")), texts.select("text_key", "shingles"),
-                                    similarity), "near-duplicate-links")
-    degree = (links.select("a").unionAll(links.select("b")).groupBy(F.col("a").alias("text_key"))
-              .agg(F.count("*").alias("links")))
+    described = found.filter("bands is not null").select("text_key", "bands", "shingles")
+    texts = described.dropDuplicates(["text_key"])
+    shared = _shared_bands(described)
+    crowds = components(shared.filter(F.col("n") > _FEW).select(F.col("first").alias("a"), F.col("text_key").alias("b"))).toDF(
+        "text_key", "crowd")
+    crowded = described.select("text_key", "shingles").join(crowds, "text_key").dropDuplicates(["text_key"])
+    links = snapshot(spark, _linked(_pairs(shared, crowds), texts.select("text_key", "shingles"), similarity)
+                     .unionAll(_crowd_links(crowded, similarity, block_bytes)), "near-duplicate-links")
+    degree = links.groupBy(F.col("a").alias("text_key")).agg(F.sum("links").alias("links"))
     groups = components(links).withColumnRenamed("node", "text_key").join(degree, "text_key")
     rows = found.select("doc_id", "text_key").join(groups, "text_key", "left").select(
         "doc_id", "text_key", F.coalesce("component", "text_key").alias("component"),

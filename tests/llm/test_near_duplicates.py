@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from casebook.llm.components import components
 from casebook.llm.dart_minhash import signatures
@@ -81,3 +82,26 @@ def test_only_odd_rows(spark):
     assert [tuple(r)[:2] for r in near_duplicate_groups(docs).collect()] == [(None, None)] * 2
     assert drop_near_duplicates(docs).count() == 1
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 23, 1 << 19])
+def test_every_link_on_one_template(spark, block_bytes):
+    # Made up for the test: most texts are 0.7 to 0.8 alike, so true pairs are scattered over the group.
+    pick = random.Random(4)
+    template = [f"w{k}" for k in range(150)]
+    texts = []
+    for i in range(400):
+        words = list(pick.choice(texts) if i % 4 == 3 else template)
+        for _ in range(1 if i % 4 == 3 else 3):
+            words[pick.randrange(150)] = f"own{pick.randrange(300)}"
+        texts.append(words)
+    rows = [(i, " ".join(w)) for i, w in enumerate(texts)]
+    sets = [shingles(t) for _, t in rows]
+    links = [0] * len(rows)
+    for i, j in combinations(range(len(rows)), 2):
+        if len(sets[i] & sets[j]) >= .8 * len(sets[i] | sets[j]):
+            links[i] += 1
+            links[j] += 1
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), block_bytes=block_bytes).collect()
+    assert {r.doc_id: r.links for r in got} == dict(enumerate(links))
+    assert sorted((r.doc_id, r.group_id) for r in got) == expected_groups(rows)
