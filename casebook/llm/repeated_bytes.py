@@ -156,7 +156,7 @@ def _merge(shards: list[list[tuple]], length: int, scoped: bool) -> Iterator[tup
     if len(shards) == 1:
         yield shards[0], _repeats(shards[0], length, scoped)[0]
         return
-    found = [_repeats(rows, length) for rows in shards]
+    found = [_repeats(rows, length, scoped) for rows in shards]
     for i, rows in enumerate(shards):
         masks = found[i][0]
         counts = np.array([len(m) for m in masks])

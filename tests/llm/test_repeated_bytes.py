@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from casebook.llm.repeated_bytes import drop_repeated_bytes
+from casebook.llm.repeated_bytes import drop_repeated_bytes, repeated_places
 from casebook.llm.suffix_array import suffix_ranks
 
 
@@ -63,3 +63,21 @@ def test_matches_brute_force(spark, length, bits, shard):
 
 def test_empty_table(spark):
     assert drop_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_shards_of_one_key_keep_to_scopes(spark):
+    # Made up for the test: each text repeats a string of its own, next to a gram that all share.
+    pick = random.Random(8)
+    own = lambda n: "".join(pick.choice("abcdefghijklmnop") for _ in range(n))
+    rows = []
+    for i in range(60):
+        string = own(10) + "shared gram" + own(10)
+        rows.append((i, i, f"{own(20)}{string}{own(20)}{string}", i % 2))
+    rows += [(90 + i, 90 + i, own(9) + "a string that two texts of one scope hold" + own(9), 0) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text_key long, text string, scope long")
+
+    def places(shard_bytes):
+        return {(r.doc_id, at) for r in repeated_places(docs, 20, 24, shard_bytes).collect() for part in r.runs
+                for first, end in np.frombuffer(part, np.int64).reshape(2, -1).T for at in range(first, end)}
+
+    assert places(20) == places(1 << 18) and {i for i, _ in places(20)} == {90, 91}
