@@ -7,7 +7,7 @@ cut into groups there.
 1. Texts fall into pieces where both vocabularies must start a token, and
    every distinct piece is encoded once. All new pieces of a batch are merged
    in lockstep: one vector holds how far each has come in A and in B.
-2. The links of a few megabytes of text are stored as a chunk: the distinct
+2. The links of about a megabyte of text are stored as a chunk: the distinct
    id pairs with their numbers, and which of them each document uses. Pairs
    are thus added up before they are shuffled.
 3. The totals of its pairs return to every chunk, and its documents add them up.
@@ -37,16 +37,17 @@ from casebook.sources.storage import snapshot
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-_CHUNK_BYTES = 1 << 22
-_MOST_KEPT = 300_000
+_CHUNK_BYTES = 1 << 20
+_MOST_KEPT = 150_000
 # How byte-level vocabularies of this family split a text before merging bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Both vocabularies start a token at a space between two other characters.
 _PIECE = re.compile(r"(?<=\S)(?= \S)")
-_COUNTS = ("n_a", "n_b", "n_groups", "n_links")
-_CHUNK = ("chunk long, docs array<struct<doc_id:long,n_a:long,n_b:long,n_groups:long,n_links:long,groups_sha256:string>>, "
-          "pairs array<struct<a:int,b:int,n:long>>, links binary")
-_RESULT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+# The first document of a chunk carries the chunk's pairs.
+_CHUNKED = ("chunk long, doc_id long, n_a long, n_b long, n_links long, groups_sha256 string, links binary, "
+            "pairs array<struct<a:int,b:int,n:long>>")
+_ADDED = "doc_id long, n_a long, n_b long, n_links long, n_best long, count_sum long, groups_sha256 string"
+
 
 
 def _byte_letters() -> dict[str, int]:
@@ -176,12 +177,6 @@ def _aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
 
 
-def _structs(fields: dict[str, pa.Array]) -> pa.Array:
-    """One row that lists all structs of the given fields."""
-    rows = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
-
-
 def _stored_chunks(docs: DataFrame, definition: str, model: bytes, chunk_bytes: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((definition, model))
 
@@ -194,35 +189,33 @@ def _stored_chunks(docs: DataFrame, definition: str, model: bytes, chunk_bytes:
                 part = batch.slice(i, j - i)
                 counts, sums, links = align(part.column("text").to_pylist())
                 pairs, at, n = np.unique(links, return_inverse=True, return_counts=True)
+                stops = np.cumsum(counts[2])
+                at = at.astype("<u4")
+                listed = pa.StructArray.from_arrays([pa.array((pairs >> 32).astype(np.int32)),
+                                                     pa.array((pairs & 0xFFFFFFFF).astype(np.int32)), pa.array(n)], ["a", "b", "n"])
+                ends = np.full(len(part) + 1, len(listed), np.int32)
+                ends[0] = 0
                 yield pa.record_batch([
-                    pa.array([chunk]),
-                    _structs({"doc_id": part.column("doc_id"), **dict(zip(_COUNTS, map(pa.array, counts[[0, 1, 2, 2]]))),
-                              "groups_sha256": pa.array(sums, pa.string())}),
-                    _structs({"a": pa.array((pairs >> 32).astype(np.int32)), "b": pa.array((pairs & 0xFFFFFFFF).astype(np.int32)),
-                              "n": pa.array(n)}),
-                    pa.array([at.astype("<u4").tobytes()], pa.binary())], ["chunk", "docs", "pairs", "links"])
+                    pa.array(np.full(len(part), chunk)), part.column("doc_id"), *map(pa.array, counts), pa.array(sums, pa.string()),
+                    pa.array([at[stop - size:stop].tobytes() for stop, size in zip(stops, counts[2])], pa.binary()),
+                    pa.ListArray.from_arrays(ends, listed)],
+                    ["chunk", "doc_id", "n_a", "n_b", "n_links", "groups_sha256", "links", "pairs"])
                 chunk += 1
 
     text = F.coalesce("text", F.lit(""))
     return snapshot(docs.sparkSession, docs.select("doc_id", text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
-                    .mapInArrow(merge, _CHUNK), "vocabulary_links")
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            docs, totals = batch.column("docs")[row].values, batch.column("totals")[row].values
-            links = np.frombuffer(batch.column("links")[row].as_py(), "<u4")
-            before = np.concatenate([[0], np.cumsum(docs.field("n_links").to_numpy())])
-            sums = []
-            for name in ("best", "count"):
-                value = np.zeros(len(totals) if totals is not None else 0, np.int64)
-                if len(value):
-                    value[totals.field("at").to_numpy()] = totals.field(name).to_numpy()
-                sums.append(pa.array(np.diff(np.concatenate([[0], np.cumsum(value[links])])[before])))
-            fields = {field.name: docs.field(i) for i, field in enumerate(docs.type)}
-            yield pa.record_batch([fields["doc_id"], *(fields[name] for name in _COUNTS), *sums, fields["groups_sha256"]],
-                                  ["doc_id", *_COUNTS, "n_best", "count_sum", "groups_sha256"])
+                    .mapInArrow(merge, _CHUNKED), "vocabulary_links")
+
+
+def _add_up(docs: pa.Table, totals: pa.Table) -> pa.Table:
+    """Sums over the links of one chunk's documents, given the totals of its pairs."""
+    links = np.frombuffer(b"".join(docs["links"].to_pylist()), "<u4")
+    before = np.concatenate([[0], np.cumsum(docs["n_links"].to_numpy())])
+    for name, total in (("n_best", "best"), ("count_sum", "count")):
+        value = np.zeros(len(totals), np.int64)
+        value[totals["at"].to_numpy()] = totals[total].to_numpy()
+        docs = docs.append_column(name, pa.array(np.diff(np.concatenate([[0], np.cumsum(value[links])])[before])))
+    return docs.select(["doc_id", "n_a", "n_b", "n_links", "n_best", "count_sum", "groups_sha256"])
 
 
 def link_vocabularies(docs: DataFrame, definition: str, model: bytes, chunk_bytes: int = _CHUNK_BYTES) -> tuple[DataFrame, DataFrame]:
@@ -249,9 +242,10 @@ def link_vocabularies(docs: DataFrame, definition: str, model: bytes, chunk_byte
     most = counts.groupBy("b").agg(F.max("count").alias("most"))
     totals = snapshot(docs.sparkSession, counts.join(most, "b").select(
         "a", "b", "count", (F.col("count") == F.col("most")).cast("long").alias("best")), "pair_counts")
-    back = pairs.join(totals, ["a", "b"]).groupBy("chunk").agg(F.collect_list(F.struct("at", "count", "best")).alias("totals"))
-    return (chunks.select("chunk", "docs", "links").join(back, "chunk", "left").select("docs", "links", "totals")
-            .mapInArrow(_add_up, _RESULT)), totals
+    back = pairs.join(totals, ["a", "b"]).select(F.col("chunk").alias("used_in"), "at", "count", "best")
+    added = chunks.drop("pairs").groupBy("chunk").cogroup(back.groupBy("used_in")).applyInArrow(_add_up, _ADDED)
+    return added.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+                        "groups_sha256"), totals
 
 
 def read_vocabularies(folder: str | None = None) -> tuple[str, bytes]:
