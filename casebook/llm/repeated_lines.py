@@ -74,9 +74,12 @@ class LineRuns:
         self._store(new, 0)
 
     def repeated(self) -> DataFrame:
-        """``key_a, key_b, last`` of every line that ``least_docs`` documents hold."""
+        """``key_a, key_b, last`` of every line that ``least_docs`` documents hold.
+
+        Stored, so that a join reads it straight from its shuffle and Spark can split the rows of a common line.
+        """
         runs = [run for level in self.levels for run in level]
-        return self._merged(runs).filter(F.col("docs") >= self.least_docs).drop("docs")
+        return snapshot(self.spark, self._merged(runs).filter(F.col("docs") >= self.least_docs).drop("docs"), "line_runs")
 
 
 def _stored_lines(docs: DataFrame, least_chars: int, batches: int) -> DataFrame:
