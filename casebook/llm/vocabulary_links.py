@@ -7,7 +7,7 @@ cut into groups there.
 1. Texts fall into pieces where both vocabularies must start a token, and
    every distinct piece is encoded once. All new pieces of a batch are merged
    in lockstep: one vector holds how far each has come in A and in B.
-2. The links of about a megabyte of text are stored as a chunk: the distinct
+2. The links of about two megabytes of text are stored as a chunk: the distinct
    id pairs with their numbers, and which of them each document uses. Pairs
    are thus added up before they are shuffled.
 3. The totals of its pairs return to every chunk, and its documents add them up.
@@ -37,8 +37,8 @@ from casebook.sources.storage import snapshot
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-_CHUNK_BYTES = 1 << 20
-_MOST_KEPT = 150_000
+_CHUNK_BYTES = 1 << 21
+_MOST_KEPT = 300_000
 # How byte-level vocabularies of this family split a text before merging bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Both vocabularies start a token at a space between two other characters.
@@ -110,7 +110,6 @@ class Aligner:
         self.bytes_b = [bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
         self.size_a, self.size_b = (np.array(list(map(len, table)), np.int64) for table in (self.bytes_a, self.bytes_b))
-        self.names = list(map(str, range(max(len(self.bytes_a), len(self.bytes_b)))))
         self.clear()
 
     def clear(self) -> None:
@@ -124,10 +123,11 @@ class Aligner:
         """Encode and merge new pieces, each with a space in front that B adds by itself."""
         a = [self.a.encode_ordinary(piece) for piece in pieces]
         b = self.b.encode([piece[1:] for piece in pieces], num_threads=1)
-        for i, piece in enumerate(pieces):
-            own = piece.encode()
-            if any(b"".join(map(table.__getitem__, ids)) != own for table, ids in ((self.bytes_a, a[i]), (self.bytes_b, b[i]))):
-                a[i] = b[i] = []
+        for table, ids in ((self.bytes_a, a), (self.bytes_b, b)):
+            if "".join(pieces).encode() != b"".join(map(table.__getitem__, chain.from_iterable(ids))):
+                for i, piece in enumerate(pieces):
+                    if b"".join(map(table.__getitem__, ids[i])) != piece.encode():
+                        a[i] = b[i] = []
         (ids_a, first_a), (ids_b, first_b) = _flat(a), _flat(b)
         ends = []
         for ids, first, size in ((ids_a, first_a, self.size_a), (ids_b, first_b, self.size_b)):
@@ -135,13 +135,17 @@ class Aligner:
             ends.append(total[1:] - np.repeat(total[first[:-1]], np.diff(first)))
         cut_a, cut_b = merge_in_step(ends[0], first_a, ends[1], first_b)
         first = np.searchsorted(cut_a, first_a)
-        names = self.names.__getitem__
         stops = list(zip((cut_a + 1).tolist(), (cut_b + 1).tolist()))
         for own_a, own_b, x, y, i, j in zip(a, b, first_a.tolist(), first_b.tolist(), first[:-1].tolist(), first[1:].tolist()):
             groups, from_a, from_b = [], 0, 0
             for to_a, to_b in stops[i:j]:
-                groups.append(f"{','.join(map(names, own_a[from_a:to_a - x]))}|{','.join(map(names, own_b[from_b:to_b - y]))}")
-                from_a, from_b = to_a - x, to_b - y
+                to_a -= x
+                to_b -= y
+                if to_a - from_a == to_b - from_b == 1:
+                    groups.append(f"{own_a[from_a]}|{own_b[from_b]}")
+                else:
+                    groups.append(f"{','.join(map(str, own_a[from_a:to_a]))}|{','.join(map(str, own_b[from_b:to_b]))}")
+                from_a, from_b = to_a, to_b
             self.groups.append(";".join(groups) if groups else None)
         self.index.update(zip(pieces, range(len(self.index), len(self.groups))))
         self.table = np.hstack([self.table, [np.diff(first_a), np.diff(first_b), first[:-1] + len(self.links), np.diff(first)]])
