@@ -25,3 +25,8 @@ def ends_with_exact(col: Column, suffix: str) -> Column:
 def char_length(col: Column) -> Column:
     """Length in Unicode code points."""
     return F.char_length(col)
+
+
+def plain_spaces(col: Column) -> Column:
+    """The text without white space at its ends, each inner run of white space as one space."""
+    return F.trim(F.regexp_replace(col, r"\s+", " "))

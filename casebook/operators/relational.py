@@ -67,3 +67,24 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
         "_salt", F.explode(F.when(F.col("_nb").isNotNull(), F.sequence(F.lit(0), F.col("_nb") - 1))
                            .otherwise(F.array(F.lit(0))))).drop("_nb")
     return left.join(right, [key, "_salt"], how).drop("_salt")
+
+
+def block_join(left: DataFrame, right: DataFrame, on: list[str], block_rows: int = 2000) -> DataFrame:
+    """Inner equi-join where a key may have very many rows on both sides, so that its pairs fill many tasks.
+
+    The rows of such a key are dealt into blocks of about ``block_rows`` on
+    each side, and every pair of blocks is joined by itself. Keys with fewer
+    rows on both sides are joined as they are. Equal rows share a block, so
+    each side should hold a row once.
+    """
+    sizes = (left.groupBy(*on).agg(F.count(F.lit(1)).alias("_l"))
+             .join(right.groupBy(*on).agg(F.count(F.lit(1)).alias("_r")), on)
+             .where(F.greatest("_l", "_r") > block_rows)
+             .select(*on, *[F.ceil(F.col(c) / block_rows).alias(c) for c in ("_l", "_r")]))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, F.lit(1)))
+        others = F.sequence(F.lit(0).cast("long"), F.coalesce(other, F.lit(1)) - 1)
+        return rows.join(sizes, on, "left").select(*rows.columns, block.alias(f"{own}_block"), F.explode(others).alias(f"{other}_block"))
+
+    return dealt(left, "_l", "_r").join(dealt(right, "_r", "_l"), [*on, "_l_block", "_r_block"]).drop("_l_block", "_r_block")

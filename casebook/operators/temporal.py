@@ -93,14 +93,35 @@ def as_of_value(events: DataFrame, key: str, day: str, history: DataFrame, hist_
     versions = versions.where(lo <= hi).withColumn("_vb", F.explode(F.sequence(bin_of(lo), bin_of(hi))))
     matched = days.join(versions, (days[key] == versions["_hk"]) & (days["_b"] == versions["_vb"])
                         & (versions["_vf"] <= days[day]) & (days[day] <= versions["_vt"]))
-    best = F.max_by(F.col("_v"), F.struct(F.col("_vf"), -F.col("_v"))) \
-        if _is_numeric(history, value) else F.max_by(F.col("_v"), F.struct(F.col("_vf")))
+    best = F.min_by("_v", F.struct((-F.unix_date("_vf")).alias("start"), F.col("_v").isNull().alias("missing"), "_v"))
     return matched.groupBy(key, day).agg(best.alias(value))
 
 
-def _is_numeric(df: DataFrame, col: str) -> bool:
-    return df.schema[col].dataType.typeName() in {"long", "integer", "short", "byte", "double",
-                                                  "float", "decimal"}
+def settled_history(history: DataFrame, key: str, value: str, valid_from: str, valid_to: str) -> DataFrame:
+    """A versioned table with one value per key and day: (key, value, valid_from, valid_to).
+
+    Ranges are closed days. On each covered day the version with the latest
+    start holds, among ties the one with the smallest value; an older version
+    holds again once a younger one has ended. Neighbouring days of one value
+    form one row, and days that no version covers stay uncovered. Versions
+    with a null key or bound, or a reversed range, cover no day.
+
+    The value can only change on the first day of a version or the day after
+    one ends. It is looked up for these days alone, and lasts until the next.
+    """
+    rows = history.where(F.col(key).isNotNull() & (F.col(valid_from) <= F.col(valid_to))) \
+        .select(key, value, valid_from, valid_to).distinct()
+    turns = rows.select(key, F.explode(F.array(F.col(valid_from), F.date_add(valid_to, 1))).alias("_day")).distinct()
+    # Nothing can hold after the last end; an open end would otherwise stretch the days to look up over ages.
+    inside = turns.where(F.col("_day") <= rows.select(F.max(valid_to)).scalar())
+    held = as_of_value(inside, key, "_day", rows, key, value, valid_from, valid_to).withColumn("_held", F.lit(True))
+    order = Window.partitionBy(key).orderBy("_day")
+    stretches = turns.join(held, [key, "_day"], "left").select(
+        key, value, "_day", "_held", F.date_sub(F.lead("_day").over(order), 1).alias("_end"),
+        (F.lag("_held").over(order).isNull() | ~F.lag(value).over(order).eqNullSafe(F.col(value))).alias("_new"))
+    numbered = stretches.where("_held").withColumn("_run", F.count_if("_new").over(order))
+    return numbered.groupBy(key, "_run").agg(
+        F.min_by(value, "_day").alias(value), F.min("_day").alias(valid_from), F.max("_end").alias(valid_to)).drop("_run")
 
 
 def range_problems(history: DataFrame, key: str, value: str, valid_from: str,

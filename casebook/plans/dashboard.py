@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from casebook.operators.aggregates import (
     count_rows, first_n_by_value_counts, positions, share_of_total,
 )
-from casebook.plans.common import table
+from casebook.plans.common import table, tables
 from casebook.sources.storage import publish_all
 
 
@@ -123,3 +123,30 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
              .select(F.lit(name).alias("dataset"), "row_count")
              for name, df in published.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def crime_map_density(spark: SparkSession, folder: str, cell_degrees: str = "1") -> DataFrame:
+    """Crimes per cell of a map grid, with the latest date; edges are exact decimals.
+
+    A point on an edge belongs to the cell north or east of it. Crimes without
+    a known and possible position form one row with null edges. Crimes are
+    counted per place before they meet the places, so a busy place is one row.
+    """
+    crimes, places = tables(spark, folder, "crime_reports", "crime_places")
+    per_place = crimes.groupBy(F.col("crime_place").alias("place_id")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("crime_date").alias("last"))
+    size = F.lit(cell_degrees).cast("decimal(10,6)")
+    located = places.where(F.abs("latitude") <= 90).where(F.abs("longitude") <= 180).select(
+        "place_id", *[(F.floor(F.col(c) / size) * size).cast("decimal(10,6)").alias(edge)
+                      for c, edge in (("latitude", "cell_south"), ("longitude", "cell_west"))])
+    return (per_place.join(located, "place_id", "left").groupBy("cell_south", "cell_west")
+            .agg(F.sum("n").alias("crimes_num"), F.max("last").alias("last_crime")))
+
+
+CRIME_MAP_DENSITY_SQL = """
+SELECT CAST(floor(p.latitude) AS DECIMAL(10,6)) AS cell_south, CAST(floor(p.longitude) AS DECIMAL(10,6)) AS cell_west,
+       count(*) AS crimes_num, max(c.crime_date) AS last_crime
+FROM crime_reports c LEFT JOIN crime_places p
+  ON p.place_id = c.crime_place AND p.latitude BETWEEN -90 AND 90 AND p.longitude BETWEEN -180 AND 180
+GROUP BY 1, 2
+"""

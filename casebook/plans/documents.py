@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from casebook.operators.relational import salted_join
 from casebook.plans.common import table, tables
 from casebook.plans.lookups import CRIME_COLUMNS
 from casebook.sources.crime_lines import INTEGER_TEXT, TIME_TEXT
-from casebook.sources.storage import snapshot
+from casebook.sources.storage import publish_all, snapshot
 
 JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -52,21 +54,59 @@ def _parsed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_v", js.parse(F.col("doc")))
 
 
+def _crime_fields(v: Column) -> dict[str, Column]:
+    """The typed crime columns of a parsed crime document."""
+    return {
+        "crime_id": js.checked_field(v, "crime_id", "bigint", INTEGER_TEXT),
+        "crime_date": js.checked_field(v, "crime_date", "timestamp_ntz", TIME_TEXT),
+        "crime_place": js.checked_field(v, "crime_place", "bigint", INTEGER_TEXT),
+        "crime_type": js.field(v, "crime_type", "string"),
+        "detective": js.checked_field(v, "detective", "bigint", INTEGER_TEXT)}
+
+
 def document_typed_fields(spark: SparkSession, folder: str, crime_type: str | None = None) -> DataFrame:
     """Typed crime fields read from crime documents, optionally one type only."""
     docs = _parsed(table(spark, folder, "case_documents").where(F.col("doc_type") == "crime"))
     v = F.col("_v")
     out = docs.where(v.isNotNull() & js.is_object(v)).select(
         "doc_id",
-        js.checked_field(v, "crime_id", "bigint", INTEGER_TEXT).alias("crime_id"),
-        js.checked_field(v, "crime_date", "timestamp_ntz", TIME_TEXT).alias("crime_date"),
-        js.field(v, "crime_type", "string").alias("crime_type"),
-        js.checked_field(v, "detective", "bigint", INTEGER_TEXT).alias("detective"))
+        *[value.alias(name) for name, value in _crime_fields(v).items() if name != "crime_place"])
     if crime_type is not None:
         out = out.where(F.col("crime_type") == crime_type)
     return out
 
 
+def merge_crime_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The crime table after its crime documents are merged in by crime id, written as a table.
+
+    Of a crime's documents the one loaded last decides. Its values replace
+    those of the crime's rows where they are not null; a crime that the table
+    lacks is added if all its values are known. Documents that can't be merged
+    are stored beside the table, as ``rejected``, with the reason.
+    """
+    crimes, docs = tables(spark, folder, "crime_reports", "case_documents")
+    docs = _parsed(docs.where(F.col("doc_type") == "crime"))
+    v = F.col("_v")
+    reason = F.when(v.isNull(), "malformed").when(~js.is_object(v), "not_object")
+    read = snapshot(spark, docs.select("doc_id", "doc", "loaded_at", reason.alias("reason"),
+                                       *[value.alias(name) for name, value in _crime_fields(v).items()]), "crime_documents")
+    read = read.withColumn("reason", F.coalesce("reason", F.when(F.col("crime_id").isNull(), "no_crime_id")))
+    others = [c for c in CRIME_COLUMNS if c != "crime_id"]
+    deciding = read.where("reason is null").groupBy("crime_id").agg(
+        F.max_by(F.struct("doc_id", "doc", "loaded_at", *others), F.struct("loaded_at", "doc_id", "doc")).alias("new"))
+    merged = crimes.join(deciding, "crime_id", "left").select(
+        "crime_id", *[F.coalesce(F.col(f"new.{c}"), F.col(c)).alias(c) for c in others],
+        F.when(F.col("new").isNull(), "kept").otherwise("updated").alias("outcome"))
+    unknown = deciding.join(crimes.select("crime_id"), "crime_id", "left_anti").select("crime_id", "new.*")
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in others])
+    inserted = unknown.where(complete).select("crime_id", *others, F.lit("inserted").alias("outcome"))
+    columns = ["doc_id", "doc", "loaded_at", "reason"]
+    rejected = read.where("reason is not null").select(*columns).unionAll(
+        unknown.where(~complete).withColumn("reason", F.lit("incomplete_new_crime")).select(*columns))
+    return publish_all(spark, {"crime_reports": merged.select(*CRIME_COLUMNS, "outcome").unionAll(inserted.select(*CRIME_COLUMNS, "outcome")),
+                               "rejected": rejected}, "merged_crime_documents")["crime_reports"]
+
+
 def document_records(spark: SparkSession, folder: str) -> DataFrame:
     """Flat detective documents expanded into typed columns beside the text."""
     docs = _parsed(table(spark, folder, "case_documents").where(F.col("doc_type") == "detective"))

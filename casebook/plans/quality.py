@@ -150,7 +150,7 @@ def _null_rule(df: DataFrame, exempt: set[str]) -> Column:
     return F.greatest(*conds) if len(conds) > 1 else conds[0]
 
 
-def _judge(rows: DataFrame, name: str, parents: dict[str, DataFrame], stored: DataFrame | None = None) -> DataFrame:
+def judge_rows(rows: DataFrame, name: str, parents: dict[str, DataFrame], stored: DataFrame | None = None) -> DataFrame:
     """``rows`` of a core table and ``reason``, the first rule that a row breaks, or null.
 
     With the ``stored`` rows of the table, their keys count as taken.
@@ -189,7 +189,7 @@ def append_rows(spark: SparkSession, folder: str, name: str, rows: DataFrame) ->
     """
     stored = table(spark, folder, name)
     parents = {parent: table(spark, folder, parent) for child, _, parent, _ in FOREIGN_KEYS if child == name}
-    judged = snapshot(spark, _judge(rows.select(*stored.columns), name, parents, stored), "append_rows_judged")
+    judged = snapshot(spark, judge_rows(rows.select(*stored.columns), name, parents, stored), "append_rows_judged")
     broken = judged.where(F.col("reason").isNotNull())
     if not broken.isEmpty():
         return stored, broken
@@ -213,7 +213,7 @@ def load_case_database(spark: SparkSession, folder: str) -> DataFrame:
         raw = table(spark, folder, name)
         cols = raw.columns
         rows = raw if name == "suspect_links" else raw.distinct()
-        judged = _judge(rows, name, loaded).withColumn(
+        judged = judge_rows(rows, name, loaded).withColumn(
             "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
         judged.write.partitionBy("outcome").parquet(f"{root}/{name}")
         stored = spark.read.parquet(f"{root}/{name}")

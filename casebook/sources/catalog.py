@@ -90,12 +90,15 @@ def stored_bytes(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def create_view(df: DataFrame, name: str) -> DataFrame:
-    """Register ``df`` as a temporary view under ``name``, replacing an old one."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def publish_view(spark: SparkSession, name: str, query: str) -> None:
+    """Store ``query`` in the catalog as a view, replacing an older one of that name.
+
+    Unlike a temporary view it outlives the session, if the catalog does, and
+    it may read only stored tables and files.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {query}")
 
 
-def drop_view(spark: SparkSession, name: str) -> bool:
-    """Drop a temporary view; returns whether it existed."""
-    return spark.catalog.dropTempView(name)
+def drop_stored_view(spark: SparkSession, name: str) -> None:
+    """Drop a view, present or not; the tables it reads stay."""
+    spark.sql(f"DROP VIEW IF EXISTS `{name}`")

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Pick-lists for generated text columns.
-GIVEN_NAMES = ["Ada", "Bram", "Cora", "Dev", "Elin", "Finn", "Greta", "Hugo", "Iris", "Jonas",
-               "Kira", "Luca", "Mira", "Nils", "Olga", "Pavel", "Rhea", "Sami", "Tove", "Uma"]
+GIVEN_NAMES = {
+    "f": ["Ada", "Cora", "Elin", "Greta", "Iris", "Kira", "Mira", "Olga", "Rhea", "Tove", "Uma"],
+    "m": ["Bram", "Dev", "Finn", "Hugo", "Jonas", "Luca", "Nils", "Pavel", "Sami", "Tarek", "Ulf"],
+}
 SURNAMES = ["Ashdown", "Blackwell", "Crane", "Dunmore", "Everly", "Fairholt", "Greaves",
             "Hollins", "Ingram", "Kettering", "Lowmoor", "Marsh", "Northam", "Pellworth",
             "Quarrington", "Redvale", "Stonebury", "Thorne", "Underhill", "Whitcombe"]
@@ -63,7 +65,7 @@ def detectives(spark: SparkSession, n: int, first_id: int, deps: tuple[int, int]
     rows = _rows(spark, n, first_id, "detective_id")
     return rows.select(
         "detective_id",
-        F.concat_ws(" ", pick(GIVEN_NAMES, seed, "given"), pick(SURNAMES, seed, "surname")).alias("full_name"),
+        F.concat_ws(" ", pick(GIVEN_NAMES["f"] + GIVEN_NAMES["m"], seed, "given"), pick(SURNAMES, seed, "surname")).alias("full_name"),
         between(0, 30, seed, "experience").alias("experience"),
         between(0, 50, seed, "solved").alias("solved_crimes_num"),
         (F.lit(deps[0]) + draw(seed, "department", deps[1])).alias("department"))
@@ -86,11 +88,10 @@ def places(spark: SparkSession, n: int, first_id: int, seed: int) -> DataFrame:
 
 
 def suspects(spark: SparkSession, n: int, first_id: int, seed: int) -> DataFrame:
-    rows = _rows(spark, n, first_id, "suspect_id")
+    rows = _rows(spark, n, first_id, "suspect_id").withColumn("gender", pick(["f", "m"], seed, "gender"))
+    given = F.when(F.col("gender") == "f", pick(GIVEN_NAMES["f"], seed, "given")).otherwise(pick(GIVEN_NAMES["m"], seed, "given"))
     return rows.select(
-        "suspect_id",
-        F.concat_ws(" ", pick(GIVEN_NAMES, seed, "given"), pick(SURNAMES, seed, "surname")).alias("full_name"),
-        pick(["f", "m"], seed, "gender").alias("gender"),
+        "suspect_id", F.concat_ws(" ", given, pick(SURNAMES, seed, "surname")).alias("full_name"), "gender",
         between(18, 60, seed, "age").alias("age"),
         pick(TOWNS, seed, "town").alias("home_town"),
         between(0, 10, seed, "crimes").alias("crimes_num"),
