@@ -4,12 +4,14 @@ Documents are parsed once with ``try_parse_json``: malformed text gives
 null, and a repeated key keeps its last value (the session setting
 ``spark.sql.variant.allowDuplicateKeys``). Top-level members are read as a
 ``map<string, variant>``, which keeps a JSON null apart from an absent key.
+The parser takes texts nested up to 998 levels deep; deeper ones count as
+malformed.
 """
 
 from __future__ import annotations
 
 import json
-from decimal import Decimal
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -18,19 +20,18 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType, MapType, StringType
 
 
-_END = "end of the document"
-
-
 def parse(doc: Column) -> Column:
     """Variant of a JSON text; null when the text is not valid JSON.
 
-    The parser ignores what follows a value, so the text is read as the
-    first element of an array whose second and last element is known.
+    The parser ignores what follows a value, so the text is read as the first
+    element of an array that ends with the text's own hash, which no text can
+    hold by design.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), doc, F.lit(f',"{_END}"]')))
-    whole = (F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2) & (
-        F.try_variant_get(pair, "$[1]", "string") == _END)
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+    own = F.xxhash64(doc)
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), doc, F.lit(","), own.cast("string"), F.lit("]"))),
+                             "$", "array<variant>")
+    whole = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, F.lit(1)), "$", "bigint") == own)
+    return F.when(whole, F.get(pair, F.lit(0)))
 
 
 def is_object(value: Column) -> Column:
@@ -67,12 +68,20 @@ class _Raw(str):
 
 
 def _number(text: str) -> _Raw:
-    """The exact value without needless zeros; an exponent only where many zeros would follow or lead."""
-    sign, digits, exponent = Decimal(text).as_tuple()
-    kept = "".join(map(str, digits)).lstrip("0")
-    exponent += len(kept) - len(kept := kept.rstrip("0"))
+    """The exact value without needless zeros; an exponent only where many zeros would follow or lead.
+
+    Works on the text alone, so numbers of any size keep their value.
+    """
+    mantissa, _, power = text.lower().partition("e")
+    whole, _, fraction = mantissa.lstrip("-").partition(".")
+    kept = (whole + fraction).lstrip("0")
     if not kept:
         return _Raw("0")
+    if len(power) > 4000:
+        # Too long an exponent to be read as an integer.
+        return _Raw(text)
+    exponent = int(power or 0) - len(fraction)
+    exponent += len(kept) - len(kept := kept.rstrip("0"))
     point = len(kept) + exponent
     if exponent > 20 or point < -5:
         out = kept[0] + ("." + kept[1:] if kept[1:] else "") + f"e{point - 1}"
@@ -80,34 +89,52 @@ def _number(text: str) -> _Raw:
         out = kept + "0" * exponent
     else:
         out = (kept[:point] or "0") + "." + kept[point:] if point > 0 else "0." + "0" * -point + kept
-    return _Raw("-" * sign + out)
-
-
-def _write(value, out: list[str]) -> None:
-    if isinstance(value, dict):
-        out.append("{")
-        for i, key in enumerate(sorted(value)):
-            out.append("," * (i > 0) + json.dumps(key, ensure_ascii=False) + ":")
-            _write(value[key], out)
-        out.append("}")
-    elif isinstance(value, list):
-        out.append("[")
-        for i, item in enumerate(value):
-            out.append("," * (i > 0))
-            _write(item, out)
-        out.append("]")
-    else:
-        out.append(str(value) if isinstance(value, _Raw) else json.dumps(value, ensure_ascii=False))
+    return _Raw("-" * text.startswith("-") + out)
+
+
+def _written(value, indent: str = "", ordered: bool = True) -> str:
+    """The JSON text of a parsed value, of any depth; with ``indent``, a line for each member and element."""
+    out: list[str] = []
+    # Open objects and arrays: their members left to write, and how they end.
+    opened: list[tuple[Iterator, str]] = []
+
+    def write(item) -> None:
+        if item and isinstance(item, dict):
+            out.append("{")
+            opened.append((iter(sorted(item.items()) if ordered else item.items()), "}"))
+        elif item and isinstance(item, list):
+            out.append("[")
+            opened.append((iter(item), "]"))
+        else:
+            out.append(str(item) if isinstance(item, _Raw) else json.dumps(item, ensure_ascii=False))
+
+    write(value)
+    while opened:
+        members, end = opened[-1]
+        first = out[-1] in ("{", "[")
+        for item in members:
+            out.append("" if first else ",")
+            if indent:
+                out.append("\n" + indent * len(opened))
+            if end == "}":
+                name, item = item
+                out.append(json.dumps(name, ensure_ascii=False) + (": " if indent else ":"))
+            write(item)
+            break
+        else:
+            opened.pop()
+            if indent:
+                out.append("\n" + indent * len(opened))
+            out.append(end)
+    # Half of a surrogate pair has no UTF-8 form and stays an escape.
+    return "".join(out).encode("utf-8", "backslashreplace").decode()
 
 
 def canonical_text(text: str | None) -> str | None:
     """A valid JSON text with sorted keys, no white space and exact numbers."""
     if text is None:
         return None
-    out: list[str] = []
-    _write(json.loads(text, parse_int=_number, parse_float=_number), out)
-    # Half of a surrogate pair has no UTF-8 form and stays an escape.
-    return "".join(out).encode("utf-8", "backslashreplace").decode()
+    return _written(json.loads(text, parse_int=_number, parse_float=_number))
 
 
 @pandas_udf(StringType())
@@ -116,12 +143,6 @@ def canonical(texts: pd.Series) -> pd.Series:
     return texts.map(canonical_text)
 
 
-def _exact_text(value) -> str:
-    out: list[str] = []
-    _write(value, out)
-    return "".join(out).encode("utf-8", "backslashreplace").decode()
-
-
 def _exact_value(text: str):
     return json.loads(text, parse_int=_Raw, parse_float=_Raw)
 
@@ -129,7 +150,7 @@ def _exact_value(text: str):
 @pandas_udf(MapType(StringType(), StringType()))
 def member_texts(texts: pd.Series) -> pd.Series:
     """JSON text of every top-level member of JSON objects, numbers kept verbatim."""
-    return texts.map(lambda t: None if t is None else {k: _exact_text(v) for k, v in _exact_value(t).items()})
+    return texts.map(lambda t: None if t is None else {k: _written(v) for k, v in _exact_value(t).items()})
 
 
 @pandas_udf(StringType())
@@ -138,47 +159,16 @@ def replace_members(texts: pd.Series, names: pd.Series, values: pd.Series) -> pd
     def one(text, keys, new):
         if text is None:
             return None
-        return _exact_text(_exact_value(text) | dict(zip(keys, map(_exact_value, new))))
+        return _written(_exact_value(text) | dict(zip(keys, map(_exact_value, new))))
 
     return pd.Series([one(*row) for row in zip(texts, names, values)], dtype=object)
 
 
-def _emit(value, depth: int, out: list[str]) -> None:
-    pad = "    "
-    if isinstance(value, dict):
-        if not value:
-            out.append("{}")
-            return
-        out.append("{\n")
-        for i, (k, v) in enumerate(value.items()):
-            out.append(pad * (depth + 1) + json.dumps(k, ensure_ascii=False) + ": ")
-            _emit(v, depth + 1, out)
-            out.append(",\n" if i < len(value) - 1 else "\n")
-        out.append(pad * depth + "}")
-    elif isinstance(value, list):
-        if not value:
-            out.append("[]")
-            return
-        out.append("[\n")
-        for i, v in enumerate(value):
-            out.append(pad * (depth + 1))
-            _emit(v, depth + 1, out)
-            out.append(",\n" if i < len(value) - 1 else "\n")
-        out.append(pad * depth + "]")
-    elif isinstance(value, _Raw):
-        out.append(str(value))
-    else:
-        out.append(json.dumps(value, ensure_ascii=False))
-
-
 def pretty_text(text: str | None) -> str | None:
     """Indent a valid JSON text by four spaces per level, numbers kept verbatim."""
     if text is None:
         return None
-    value = json.loads(text, parse_int=_Raw, parse_float=_Raw)
-    out: list[str] = []
-    _emit(value, 0, out)
-    return "".join(out).encode("utf-8", "backslashreplace").decode()
+    return _written(_exact_value(text), indent="    ", ordered=False)
 
 
 @pandas_udf(StringType())

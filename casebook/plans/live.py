@@ -37,8 +37,11 @@ def crime_type_count_lookup(spark: SparkSession, folder: str, types=None,
 
 
 def stream_crime_type_counts(spark: SparkSession, folder: str, root: str | None = None,
-                             every: str | None = None, timeout_s: float | None = None) -> DataFrame:
-    """Running counts per crime type over the crime table read as a stream."""
+                             every: str | None = "5 seconds", timeout_s: float | None = None) -> DataFrame:
+    """Running counts per crime type over the crime table read as a stream, refreshed every five seconds.
+
+    Ends once all rows are counted, or after ``timeout_s``.
+    """
     return running_type_counts(spark, table_path(folder, "crime_reports"),
                                root or work_folder(spark, "stream_crime_type_counts"), every, timeout_s)
 

@@ -8,12 +8,10 @@ revive a deleted crime or overwrite a newer image.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.streaming.runner import all_epochs, file_stream, publish_each_epoch, run
+from casebook.streaming.runner import file_stream, merged_epochs, publish_each_epoch, run
 from casebook.tables import CHANGES
 
 MIRROR_SCHEMA = ("crime_id bigint, crime_date timestamp_ntz, crime_place bigint, "
@@ -43,10 +41,10 @@ def read_mirror(spark: SparkSession, root: str) -> DataFrame:
     """The mirror: the deciding change of every key over all published deltas.
 
     Deltas hold, per epoch, the latest change of each key touched in that
-    epoch; a key's deciding change is the highest change_id over them, and
-    keys whose deciding change is a delete are absent.
+    epoch. They are merged into the version that the last call stored, which
+    keeps delete markers, so that no older change can come back.
     """
-    return present_rows(latest_changes(all_epochs(spark, f"{root}/deltas", DELTA_SCHEMA)))
+    return present_rows(merged_epochs(spark, f"{root}/deltas", DELTA_SCHEMA, latest_changes))
 
 
 def mirror_changes(spark: SparkSession, source: str, root: str, every: str | None = None,
@@ -56,14 +54,12 @@ def mirror_changes(spark: SparkSession, source: str, root: str, every: str | Non
     The state store keeps each key's latest change, delete markers
     included; in update mode each trigger publishes only the keys it
     touched, so the work per trigger follows the changes, not the table.
-    After the run the resolved mirror is written as a table in a new
-    folder. Returns (mirror, counts per type).
+    After the run they are merged into the stored mirror. Returns (mirror,
+    counts per type).
     """
     stream = file_stream(spark, source, CHANGES)
     writer = latest_changes(stream).writeStream.outputMode("update") \
         .foreachBatch(publish_each_epoch(f"{root}/deltas"))
     run(writer, f"{root}/checkpoint", every, timeout_s)
-    path = f"{root}/mirror/run={time.time_ns()}"
-    read_mirror(spark, root).write.parquet(path)
-    mirror = spark.read.parquet(path)
+    mirror = read_mirror(spark, root)
     return mirror, type_counts(mirror)

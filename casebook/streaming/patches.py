@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions import json as js
 from casebook.plans.documents import apply_patch_state
-from casebook.streaming.runner import all_epochs, file_stream, publish_each_epoch, run
+from casebook.streaming.runner import file_stream, merged_epochs, publish_each_epoch, run
 from casebook.tables import PATCHES
 
 
@@ -53,12 +53,14 @@ def current_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     Entry deltas are reduced to the latest value per (document, key) by
     (issued_at, patch_id); count deltas only grow, so the largest is current.
     """
-    entries = all_epochs(spark, f"{root}/entries",
-                         "doc_id bigint, _k string, issued_at timestamp_ntz, patch_id bigint, _val string")
-    latest = entries.groupBy("doc_id", "_k").agg(
-        F.max_by("_val", F.struct("issued_at", "patch_id")).alias("_val"))
+    def last_entries(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("doc_id", "_k").agg(
+            F.max_by(F.struct("issued_at", "patch_id", "_val"), F.struct("issued_at", "patch_id")).alias("_e")).select("doc_id", "_k", "_e.*")
+
+    latest = merged_epochs(spark, f"{root}/entries",
+                           "doc_id bigint, _k string, issued_at timestamp_ntz, patch_id bigint, _val string", last_entries)
     merged = latest.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(
         F.struct("_k", "_val"))).alias("_patch"))
-    applied = all_epochs(spark, f"{root}/counts", "doc_id bigint, _applied bigint") \
-        .groupBy("doc_id").agg(F.max("_applied").alias("_applied"))
+    applied = merged_epochs(spark, f"{root}/counts", "doc_id bigint, _applied bigint",
+                            lambda rows: rows.groupBy("doc_id").agg(F.max("_applied").alias("_applied")))
     return apply_patch_state(docs, applied.join(merged, "doc_id", "left"))

@@ -277,3 +277,17 @@ def test_patches_keep_other_members_exact(spark):
         document_patches=[(10, 1, f'{{"x": {{"y": {big}7}}}}', dt.datetime(2026, 2, 1))])
     want = f'{{"n":{big},"q\\"":[1.50,null],"x":{{"y":{big}7}}}}'
     assert documents.apply_document_patches(spark, folder).first().doc == want
+
+
+def test_every_valid_document_has_a_result(spark):
+    deep = 990
+    # Documents made up for the test, most of them odd and some invalid.
+    docs = ['{"a":1e9999999999999999999}', "[" * deep + "]" * deep, '1,"end of the document"] x', "1] x", "[1] 2", '{"a":-0.00, "a":[1E2,{}]}', " 7 ", ""]
+    folder = write_tables(spark, case_documents=[(i, "crime", doc, None) for i, doc in enumerate(docs)])
+    normal = {r.doc_id: r.normalized for r in documents.normalize_documents(spark, folder).collect()}
+    pretty = {r.doc_id: r.pretty for r in documents.pretty_documents(spark, folder).collect()}
+    assert normal == {0: docs[0], 1: docs[1], 2: None, 3: None, 4: None, 5: '{"a":[100,{}]}', 6: "7", 7: None}
+    assert "".join(pretty[1].split()) == docs[1] and pretty[5] == '{\n    "a": [\n        100,\n        {}\n    ]\n}'
+    patched = write_tables(spark, case_documents=[(1, "crime", '{"a":1}', None)],
+                           document_patches=[(1, 1, '{"b":%s}' % ("[" * deep + "]" * deep), None)])
+    assert documents.apply_document_patches(spark, patched).first().doc == '{"a":1,"b":%s}' % ("[" * deep + "]" * deep)

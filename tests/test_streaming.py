@@ -7,7 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 
-from casebook.plans import documents, loading, reports
+from casebook.plans import documents, live, loading, reports
 from casebook.streaming.counts import running_type_counts
 from casebook.streaming.ingest import ingest_lines
 from casebook.streaming.mirror import mirror_changes
@@ -97,3 +97,20 @@ def test_periodic_trigger_publishes_full_counts(spark, sf001):
     _stage(files, 2, source)
     got = running_type_counts(spark, source, root, every="1 second", timeout_s=12)
     _same_bag(got, reports.crime_type_frequency(spark, sf001))
+
+
+def test_a_second_run_reads_the_last_version_and_new_deltas_only(spark, sf001):
+    files = _split(sf001, "crime_changes", 3)
+    source, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _stage(files, 2, source)
+    first, _ = mirror_changes(spark, source, root)
+    old = {name for name in os.listdir(f"{root}/deltas") if name.startswith("epoch=")}
+    # What the first run merged is hidden from the next one.
+    for name in old:
+        os.rename(f"{root}/deltas/{name}/_SUCCESS", f"{root}/deltas/{name}/_HIDDEN")
+    _stage(files, 3, source)
+    mirror, _ = mirror_changes(spark, source, root)
+    assert {name for name in os.listdir(f"{root}/deltas") if name.startswith("epoch=")} > old
+    _same_bag(mirror, live.mirror_crime_changes(spark, sf001))
+    again, _ = mirror_changes(spark, source, root)
+    assert again.inputFiles() == mirror.inputFiles() != first.inputFiles()
