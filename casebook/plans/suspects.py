@@ -101,21 +101,19 @@ def match_suspect_identities(spark: SparkSession, folder: str) -> DataFrame:
     makes no pair that is not returned, but for the order of its ids.
     """
     text = {c: F.lower(plain_spaces(F.col(c))) for c in ("gender", "home_town", "full_name")}
-    people = (current_suspects(table(spark, folder, "suspect_records"))
-              .select("suspect_id", text["gender"].alias("gender"), text["home_town"].alias("town"),
-                      text["full_name"].alias("name"), "age").dropna())
+    people = snapshot(spark, current_suspects(table(spark, folder, "suspect_records"))
+                      .select("suspect_id", text["gender"].alias("gender"), text["home_town"].alias("town"),
+                              text["full_name"].alias("name"), "age").dropna(), "current_people")
     same = ["gender", "town"]
-    names = people.select(*same, "name").distinct()
-    near = _names_one_edit_apart(names, same)
-    wanted = F.explode(F.array(F.col("age") - 1, F.col("age"), F.col("age") + 1)).alias("age")
-    second = people.withColumnRenamed("suspect_id", "id_b")
-    equal = block_join(people.select(*same, "name", wanted, F.col("suspect_id").alias("id_a")), second,
-                       [*same, "name", "age"]).where("id_a < id_b").select("id_a", "id_b", F.lit(0).alias("name_edits"))
-    first = block_join(people, near, [*same, "name"]).select(
-        *same, F.col("other").alias("name"), wanted, F.col("suspect_id").alias("id_a"))
-    edited = block_join(first, second, [*same, "name", "age"]).select("id_a", "id_b", F.lit(1).alias("name_edits"))
-    return equal.unionAll(edited).select(F.least("id_a", "id_b").alias("suspect_a"),
-                                         F.greatest("id_a", "id_b").alias("suspect_b"), "name_edits")
+    near = snapshot(spark, _names_one_edit_apart(people.select(*same, "name").distinct(), same), "near_names")
+    # Every suspect looks for its own name, and for those after it in the alphabet that are one edit away.
+    seeking = people.select(*same, "name", "age", F.col("suspect_id").alias("id_a"), F.lit(0).alias("name_edits")).unionByName(
+        block_join(people, near, [*same, "name"]).select(
+            *same, F.col("other").alias("name"), "age", F.col("suspect_id").alias("id_a"), F.lit(1).alias("name_edits")))
+    ages = F.explode(F.array(F.col("age") - 1, F.col("age"), F.col("age") + 1)).alias("age")
+    pairs = block_join(seeking.select(*same, "name", ages, "id_a", "name_edits"), people.withColumnRenamed("suspect_id", "id_b"),
+                       [*same, "name", "age"]).where("name_edits = 1 or id_a < id_b")
+    return pairs.select(F.least("id_a", "id_b").alias("suspect_a"), F.greatest("id_a", "id_b").alias("suspect_b"), "name_edits")
 
 
 MATCH_SUSPECT_IDENTITIES_SQL = """
