@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casebook.operators.relational import salted_join
+
 
 def update_where(df: DataFrame, where: Column, assignments: dict[str, Column]) -> DataFrame:
     """Set columns on rows where ``where`` is true; others are unchanged."""
@@ -29,12 +31,12 @@ def remap_keys(df: DataFrame, col: str, key_map: DataFrame, old: str = "old_id",
     """Replace values of ``col`` found among the old keys by their new keys.
 
     All mappings apply at once, so swaps work; unmapped values and nulls
-    stay. The map must hold at most one row per old key.
+    stay. The map must hold at most one row per old key. The rows of a value
+    that a large share of ``df`` holds are spread over several tasks.
     """
-    m = key_map.select(F.col(old).alias("_old"), F.col(new).alias("_new"))
-    joined = df.join(m, df[col] == m["_old"], "left")
-    return joined.select(*[
-        (F.when(F.col("_old").isNotNull(), F.col("_new")).otherwise(F.col(c)).alias(c)
+    m = key_map.select(F.col(old).alias(col), F.col(new).alias("_new"), F.lit(True).alias("_known"))
+    return salted_join(df, m, col, "left").select(*[
+        (F.when(F.col("_known"), F.col("_new")).otherwise(F.col(c)).alias(c)
          if c == col else F.col(c)) for c in df.columns])
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casebook.operators.relational import salted_join
+
 
 def _null_safe_join(rows: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
     renamed = stats.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
@@ -24,9 +26,13 @@ def _null_safe_join(rows: DataFrame, stats: DataFrame, keys: list[str]) -> DataF
 
 
 def with_group_stats(df: DataFrame, group: str, aggs: dict[str, Column]) -> DataFrame:
-    """Add per-group aggregates to every row (null groups form one group)."""
-    stats = df.groupBy(group).agg(*[expr.alias(name) for name, expr in aggs.items()])
-    return _null_safe_join(df, stats, [group])
+    """Add per-group aggregates to every row (null groups form one group).
+
+    The rows of a large group are spread over several tasks.
+    """
+    key = F.when(F.col(group).isNull(), "").otherwise(F.concat(F.lit("="), F.col(group).cast("string"))).alias("_group")
+    stats = df.groupBy(group).agg(*[expr.alias(name) for name, expr in aggs.items()]).select(key, *aggs)
+    return salted_join(df.select("*", key), stats, "_group", "left").drop("_group")
 
 
 def dense_rank_in_group(df: DataFrame, group: str, order: list[tuple[str, bool]],

@@ -147,12 +147,9 @@ FROM r LEFT JOIN h ON h.department = r.department
 """
 
 
-def _levels(dets: DataFrame, department=None) -> DataFrame:
+def _levels(dets: DataFrame) -> DataFrame:
     bosses = _bosses(dets)
-    roots = None
-    if department is not None:
-        roots = bosses.where(F.col("department") == department).select("detective_id")
-    levels = forest_levels(bosses.select("detective_id", "boss"), "detective_id", "boss", roots)
+    levels = forest_levels(bosses.select("detective_id", "boss"), "detective_id", "boss")
     return (bosses.join(levels, "detective_id")
             .select("detective_id", "full_name", "department", "boss",
                     F.col("level").alias("boss_level")))
@@ -182,11 +179,12 @@ SELECT detective_id, full_name, department, boss, CAST(boss_level AS INTEGER) AS
 def department_hierarchy(spark: SparkSession, folder: str, department: int | None = None) -> DataFrame:
     """The boss hierarchy walked from one department's top detectives.
 
-    Without a department, the largest department is walked.
+    Without a department, the largest department is walked. Bosses belong to
+    the department of their detectives, so no other department is read further.
     """
     dets = table(spark, folder, "detective_roster")
     chosen = largest_department(dets) if department is None else F.lit(department).cast("bigint")
-    return _levels(dets, chosen)
+    return _levels(dets.where(F.col("department") == chosen))
 
 
 DEPARTMENT_HIERARCHY_SQL = """

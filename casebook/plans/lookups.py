@@ -141,8 +141,9 @@ def detectives_small_departments(spark: SparkSession, folder: str,
                                  max_size: int = 100) -> DataFrame:
     """Detectives of departments whose stored size is under ``max_size``."""
     dets, deps = tables(spark, folder, "detective_roster", "police_departments")
-    small = deps.where(F.col("department_size") < max_size).select("department_id", "department_size")
-    return (dets.join(small, dets.department == small.department_id, "inner")
+    small = deps.where(F.col("department_size") < max_size).select(F.col("department_id").alias("department"), "department_size")
+    # Headquarters can hold a large share of all detectives: salt its rows.
+    return (salted_join(dets, small, "department")
             .select("detective_id", "full_name", "department", "department_size"))
 
 
@@ -224,7 +225,8 @@ def crimes_with_suspect_from_town(spark: SparkSession, folder: str,
     """Crimes linked to a suspect from ``town``, one row per such link."""
     crimes, links, sus = tables(spark, folder, "crime_reports", "suspect_links", "suspect_records")
     from_town = sus.where(F.col("home_town") == town).select("suspect_id").distinct()
-    town_links = links.join(from_town, "suspect_id", "left_semi").select("crime_id")
+    # A repeat suspect can hold a large share of the links: salt their rows.
+    town_links = salted_join(links, from_town, "suspect_id").select("crime_id")
     return crimes.join(town_links, "crime_id").select("crime_id", "crime_type")
 
 
@@ -329,7 +331,7 @@ def suspect_crimes(spark: SparkSession, folder: str, suspects=None) -> DataFrame
     links, crimes, sus = tables(spark, folder, "suspect_links", "crime_reports", "suspect_records")
     wanted = id_frame(spark, sus.select("suspect_id") if suspects is None else suspects,
                       "suspect_id")
-    return (links.join(wanted, "suspect_id", "left_semi").join(crimes, "crime_id")
+    return (salted_join(links, wanted, "suspect_id").join(crimes, "crime_id")
             .select("suspect_id", *CRIME_COLUMNS))
 
 
