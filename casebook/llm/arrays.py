@@ -6,7 +6,7 @@ made for it. Hashes are the same on every machine and in every run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from hashlib import blake2b
 
 import numpy as np
@@ -120,17 +120,19 @@ def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:] - sums[:-width]) * down[:max(n - width + 1, 0)])
 
 
-def windows(words: np.ndarray, before: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def windows(words: np.ndarray, before: np.ndarray, width: int,
+            places: Sequence[int] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Two hashes of every run of ``width`` words within a row, and its first word.
 
-    The two hashes together hold 128 bits.
+    The two hashes together hold 128 bits. With ``places``, only the words at
+    these places of a run count.
     """
     n = len(words) - width + 1
     if n <= 0:
         none = np.zeros(0, np.uint64)
         return none, none, np.zeros(0, np.int64)
     a, b = np.zeros(n, np.uint64), np.zeros(n, np.uint64)
-    for k in range(width):
+    for k in range(width) if places is None else places:
         part = words[k:k + n]
         a *= np.uint64(0xA0761D6478BD642F)
         a += part

@@ -1,6 +1,7 @@
 """Documents that hold passages of test items, exact or edited.
 
-Short word n-grams of the items, the seeds, are looked up in every document.
+Word n-grams of the items, the seeds, are looked up in every document. Some
+leave out a word, so that a copy with every third word changed is met as well.
 Around its seeds a document is aligned with the item by the Smith-Waterman
 method on words, which tolerates changed, added and missing words. The score
 is the share of the best possible alignment. It depends on the document and
@@ -24,7 +25,8 @@ from casebook.llm.arrays import FOLD, row_runs, text_bytes, windows, word_hashes
 from casebook.llm.corpus import documents
 from casebook.tables import read_table
 
-SEED = 4
+# Places of the words that make a seed: four in a row, or four of five.
+SEEDS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 LEAST_SCORE = 0.5
 _BLOCK_BYTES = 1 << 24
 _MATCH, _CHANGE, _GAP = 2, -1, -1
@@ -40,15 +42,20 @@ class _Items:
     of: np.ndarray
 
 
-def _read_items(texts: list[str], ids: list, width: int) -> _Items:
+def _seeds(words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key and first word of every seed within a row."""
+    found = [windows(words, before, places[-1] + 1, places) for places in SEEDS]
+    return np.concatenate([key for key, *_ in found]), np.concatenate([at for *_, at in found])
+
+
+def _read_items(texts: list[str], ids: list) -> _Items:
     data, offsets = text_bytes(pa.array(texts, pa.string()))
     hashes, before = word_hashes(FOLD[data], offsets)
     words = [hashes[i:j] for i, j in zip(before, before[1:])]
     seeds, of = [], []
     for k, own in enumerate(words):
         # An item shorter than a seed can't be found.
-        keys, *_ = windows(own, np.array([0, len(own)]), width)
-        keys = np.unique(keys)
+        keys = np.unique(_seeds(own, np.array([0, len(own)]))[0])
         seeds.append(keys)
         of.append(np.full(len(keys), k))
     seeds, of = np.concatenate(seeds), np.concatenate(of)
@@ -56,25 +63,25 @@ def _read_items(texts: list[str], ids: list, width: int) -> _Items:
     return _Items(ids, words, seeds[order], of[order])
 
 
-def _blocks(benchmark: DataFrame, width: int) -> Iterator[_Items]:
+def _blocks(benchmark: DataFrame) -> Iterator[_Items]:
     ids, texts, size = [], [], 0
     for row in benchmark.select("item_id", "text").filter("text is not null").distinct().toLocalIterator():
         ids.append(row.item_id)
         texts.append(row.text)
         size += len(row.text)
         if size > _BLOCK_BYTES:
-            yield _read_items(texts, ids, width)
+            yield _read_items(texts, ids)
             ids, texts, size = [], [], 0
     if ids:
-        yield _read_items(texts, ids, width)
+        yield _read_items(texts, ids)
 
 
-def _hits(batch: pa.RecordBatch, seeds: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _hits(batch: pa.RecordBatch, seeds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For runs of rows: the first row, word hashes, words before each row, and places that hold a seed and its number."""
     data, offsets = text_bytes(batch.column("text"))
     for first, last in row_runs(offsets):
         words, before = word_hashes(FOLD[data[offsets[first]:offsets[last]]], offsets[first:last + 1] - offsets[first])
-        keys, _, at = windows(words, before, width)
+        keys, at = _seeds(words, before)
         place = np.minimum(np.searchsorted(seeds, keys), max(len(seeds) - 1, 0))
         found = np.flatnonzero(seeds[place] == keys) if len(seeds) else np.zeros(0, np.int64)
         yield first, words, before, at[found], place[found]
@@ -97,33 +104,32 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best / (_MATCH * len(item)), end
 
 
-def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE,
-                          width: int = SEED) -> DataFrame:
+def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """Documents that hold a test item's text, with the best ``score`` for each item.
 
     Takes ``doc_id, text`` and ``item_id, text``; returns ``doc_id, text_key,
     item_id, score, end_word``: the share of the best possible alignment, and
     the number of the document's words up to the passage's end. Case and marks
     don't count. Null and empty texts match nothing; nor do items of fewer
-    than ``width`` words. A repeated row gives a repeated result.
+    than four words. A repeated row gives a repeated result.
     """
     spark = docs.sparkSession
     schema = "doc_id long, text_key long, item_id long, score double, end_word long"
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     out = spark.createDataFrame([], schema)
-    for items in _blocks(benchmark, width):
+    for items in _blocks(benchmark):
         shared = spark.sparkContext.broadcast(items)
-        out = out.unionAll(keyed.mapInArrow(_aligner(shared, width, least_score), schema))
+        out = out.unionAll(keyed.mapInArrow(_aligner(shared, least_score), schema))
     return out
 
 
-def _aligner(shared, width: int, least_score: float):
+def _aligner(shared, least_score: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         for batch in batches:
             ids, keys = batch.column("doc_id"), batch.column("text_key")
             rows: tuple[list, ...] = ([], [], [], [], [])
-            for first, words, before, at, seed in _hits(batch, items.seeds, width):
+            for first, words, before, at, seed in _hits(batch, items.seeds):
                 if not len(at):
                     continue
                 # A key found once stands for all items that share it.

@@ -61,3 +61,12 @@ def test_finds_an_edited_copy_however_often_it_occurs(spark):
     assert set(got) == {i for i, _ in rows}
     few = docs.filter("doc_id < 5 or doc_id >= 1000")
     assert all(got[r.doc_id] == r.score for r in contaminated_passages(few, bench).collect())
+
+
+def test_finds_copies_with_every_third_or_fourth_word_changed(spark):
+    # Made up for the test: no four words in a row are left of the item.
+    item = [f"w{k}" for k in range(40)]
+    texts = [" ".join(f"new{k}" if k % every == every - 1 else word for k, word in enumerate(item)) for every in (2, 3, 4)]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"some text before {text} and after") for i, text in enumerate(texts)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in contaminated_passages(docs, bench).collect()) == [1, 2]
