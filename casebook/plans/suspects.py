@@ -164,6 +164,40 @@ def pseudonymize_suspects(spark: SparkSession, folder: str, seed: int = 7) -> Da
                     "pseudonymized_suspects")
 
 
+def suspect_reoffending_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the suspects whose first crime falls in one year, how many have crimes in each later year.
+
+    Links are reduced to one row per suspect and year before anything is
+    counted, so a suspect of very many crimes is a few rows.
+    """
+    links, crimes = tables(spark, folder, "suspect_links", "crime_reports")
+    dated = crimes.groupBy("crime_id").agg(F.year(F.min("crime_date")).alias("year")).where("year is not null")
+    active = (links.where("suspect_id is not null").join(dated, "crime_id").select("suspect_id", "year").distinct())
+    started = active.groupBy("suspect_id").agg(F.min("year").alias("first_year"))
+    last = active.select(F.max("year")).scalar()
+    cohorts = started.groupBy("first_year").agg(F.count(F.lit(1)).alias("cohort_size")).select(
+        "*", F.explode(F.sequence(F.lit(0), last - F.col("first_year"))).alias("years_later"))
+    again = (active.join(started, "suspect_id").groupBy("first_year", (F.col("year") - F.col("first_year")).alias("years_later"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    return cohorts.join(again, ["first_year", "years_later"], "left").select(
+        "first_year", "years_later", "cohort_size", F.coalesce("n", F.lit(0).cast("long")).alias("active_suspects"))
+
+
+SUSPECT_REOFFENDING_COHORTS_SQL = """
+WITH active AS (
+  SELECT DISTINCT l.suspect_id, c.year FROM suspect_links l
+  JOIN (SELECT crime_id, CAST(year(min(crime_date)) AS INTEGER) AS year FROM crime_reports GROUP BY crime_id) c ON c.crime_id = l.crime_id
+  WHERE l.suspect_id IS NOT NULL AND c.year IS NOT NULL),
+started AS (SELECT suspect_id, min(year) AS first_year FROM active GROUP BY suspect_id)
+SELECT f.first_year, CAST(y.year - f.first_year AS INTEGER) AS years_later,
+       (SELECT count(*) FROM started s WHERE s.first_year = f.first_year) AS cohort_size,
+       (SELECT count(*) FROM started s JOIN active a ON a.suspect_id = s.suspect_id
+        WHERE s.first_year = f.first_year AND a.year = y.year) AS active_suspects
+FROM (SELECT DISTINCT first_year FROM started) f
+JOIN (SELECT unnest(range((SELECT min(year) FROM active), (SELECT max(year) FROM active) + 1)) AS year) y ON y.year >= f.first_year
+"""
+
+
 _ADDED_AT = dt.datetime(2027, 1, 1)
 NEW_SUSPECTS = (
     ((1, "Ida Fenn", "f", 30, "Corvane", 2, _ADDED_AT),),

@@ -116,3 +116,11 @@ def test_batches_are_added_whole_or_not_at_all(spark):
     batches = [[person(3), person(4, "x" * 41)], [person(3), person(4)], [person(4)], [person(5), person(5)], [person(6, None)], [person(7)], []]
     got = suspects.append_checked_suspects(spark, folder, batches)
     assert Counter(r.suspect_id for r in got.collect()) == {1: 2, 2: 1, 3: 1, 4: 1, 7: 1}
+
+
+def test_cohorts_count_later_years_without_crimes(spark):
+    crimes = [(1, dt.datetime(2001, 5, 1), 1, "Theft", 1), (1, dt.datetime(2003, 5, 1), 1, "Theft", 1), (2, dt.datetime(2003, 1, 1), 1, "Theft", 1),
+              (3, dt.datetime(2004, 1, 1), 1, "Theft", 1), (4, None, 1, "Theft", 1)]
+    links = [(7, 1), (7, 1), (7, 2), (8, 1), (9, 3), (9, 3), (None, 2), (10, 4), (10, 99)]
+    got = suspects.suspect_reoffending_cohorts(spark, write_tables(spark, crime_reports=crimes, suspect_links=links))
+    assert rows(got) == [(2001, 0, 2, 2), (2001, 1, 2, 0), (2001, 2, 2, 1), (2001, 3, 2, 0), (2004, 0, 1, 1)]
