@@ -54,9 +54,11 @@ def rows_at_group_max(df: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def positions(df: DataFrame, order: list[Column], name: str = "position",
-              bounded: bool = False, partitions: int | None = None) -> DataFrame:
+              bounded: bool = False, partitions: int | None = None, kind: str = "int") -> DataFrame:
     """Number rows 1.. in a total order, without gathering them in one task.
 
+    ``kind`` is the type of the numbers: 'bigint' for more than two thousand million rows.
+
     ``bounded`` rows (for example the result of a ``limit``) are numbered by
     a plain window. Otherwise rows are range-partitioned by the sort keys,
     numbered within each partition and written once to the work folder
@@ -66,7 +68,7 @@ def positions(df: DataFrame, order: list[Column], name: str = "position",
     globally.
     """
     if bounded:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(kind))
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = work_folder(spark, "positions")
@@ -79,7 +81,7 @@ def positions(df: DataFrame, order: list[Column], name: str = "position",
     offsets = sizes.select("_pid", F.coalesce(F.sum("_c").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     return (ranged.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_off") + F.col("_local")).cast("int"))
+            .withColumn(name, (F.col("_off") + F.col("_local")).cast(kind))
             .drop("_pid", "_local", "_off"))
 
 

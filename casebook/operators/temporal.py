@@ -124,6 +124,21 @@ def settled_history(history: DataFrame, key: str, value: str, valid_from: str, v
         F.min_by(value, "_day").alias(value), F.min("_day").alias(valid_from), F.max("_end").alias(valid_to)).drop("_run")
 
 
+def concurrent_counts(ranges: DataFrame, key: str, valid_from: str, valid_to: str, name: str) -> DataFrame:
+    """How many of a key's ranges hold at any time: (key, valid_from, valid_to, ``name``), one row while the number stays.
+
+    Ranges are closed days and may overlap. Starts and ends are first summed
+    per key and day, so a key has at most one row for each day of the calendar
+    when they are added up in order. Days without ranges give no row.
+    """
+    starts = ranges.select(key, F.col(valid_from).alias("_day"), F.lit(1).alias("_step"))
+    ends = ranges.select(key, F.date_add(valid_to, 1).alias("_day"), F.lit(-1).alias("_step"))
+    steps = starts.unionAll(ends).groupBy(key, "_day").agg(F.sum("_step").alias("_step")).where("_step <> 0")
+    order = Window.partitionBy(key).orderBy("_day")
+    return steps.select(key, F.col("_day").alias(valid_from), F.date_sub(F.lead("_day").over(order), 1).alias(valid_to),
+                        F.sum("_step").over(order).alias(name)).where(F.col(name) > 0)
+
+
 def range_problems(history: DataFrame, key: str, value: str, valid_from: str,
                    valid_to: str) -> DataFrame:
     """Problems of a versioned table, one row per distinct row and problem.

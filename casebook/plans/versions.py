@@ -1,11 +1,11 @@
-"""Versioned tables: repaired detective histories, and crime versions from the change feed."""
+"""Versioned tables: repaired detective histories, staff numbers over time, and crime versions from the change feed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casebook.operators.temporal import settled_history
+from casebook.operators.temporal import concurrent_counts, settled_history
 from casebook.plans.common import table, tables
 from casebook.sources.storage import publish_all, snapshot
 from casebook.tables import OPEN_END
@@ -54,6 +54,30 @@ REPAIR_DETECTIVE_HISTORIES_SQL = (_REPAIRED_SQL.format(table="assignment_history
                                   + _REPAIRED_SQL.format(table="grade_history", value="grade"))
 
 
+def department_staffing_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """How many detectives each department had from when to when, by the assignment history.
+
+    A detective counts for one department a day: that of the assignment which
+    began last. One row lasts for as long as the number stays the same, even
+    if detectives replace each other.
+    """
+    settled = settled_history(table(spark, folder, "assignment_history"), "detective_id", "department", "valid_from", "valid_to")
+    return concurrent_counts(settled, "department", "valid_from", "valid_to", "detectives_num")
+
+
+DEPARTMENT_STAFFING_TIMELINE_SQL = """
+WITH held AS (SELECT CAST(value AS BIGINT) AS department, valid_from, valid_to
+              FROM (""" + _REPAIRED_SQL.format(table="assignment_history", value="department") + """)),
+days AS (SELECT department, valid_from AS day FROM held UNION SELECT department, CAST(valid_to + 1 AS DATE) FROM held),
+counted AS (SELECT department, day, (SELECT count(*) FROM held h WHERE h.department = d.department
+                                     AND d.day BETWEEN h.valid_from AND h.valid_to) AS n FROM days d),
+turns AS (SELECT * FROM counted QUALIFY n IS DISTINCT FROM lag(n) OVER (PARTITION BY department ORDER BY day))
+SELECT department, day AS valid_from, valid_to, n AS detectives_num
+FROM (SELECT *, CAST(lead(day) OVER (PARTITION BY department ORDER BY day) - 1 AS DATE) AS valid_to FROM turns)
+WHERE n > 0
+"""
+
+
 def crime_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """What each crime's record said from when to when, by the change feed; written as a table.
 
