@@ -7,9 +7,9 @@ released block that is due first. As the weights add up to 1, no block is
 late, so at every slot a source is less than one block away from its share.
 
 Weights are whole numbers of slots in a cycle, so the schedule repeats after
-a cycle. Only that cycle is worked out in one place; its length is a
-parameter. Each document then finds its own turn by arithmetic, and no task
-needs a source as a whole.
+a cycle. Only that cycle is worked out in one place; it grows with the number
+of sources, so that small ones hardly take from the others. Each document
+then finds its own turn by arithmetic, and no task needs a source as a whole.
 """
 
 from __future__ import annotations
@@ -23,20 +23,29 @@ from pyspark.sql import functions as F
 from casebook.llm.corpus import documents
 
 CYCLE = 4096
+# A source of tiny weight still gets a slot; with so many for each source, all of these are 1/64 of a cycle at most.
+SLOTS_A_SOURCE = 64
+# Sources with a place of their own. Their plan, the only thing broadcast, has two million slots at most.
+MOST_SOURCES = 1 << 15
 
 
 def cycle_slots(weights: list[float], cycle: int = CYCLE) -> list[int]:
     """Slots of each weight in a cycle: at least one, in all ``cycle``, as near to the weights as can be."""
     if len(weights) > cycle:
         raise ValueError("more weights than slots")
+    # Whole numbers, so that shares add up exactly.
     total = sum(weights)
-    slots = [max(1, int(w / total * cycle)) for w in weights]
-    for _ in range(abs(cycle - sum(slots))):
-        short = sum(slots) < cycle
-        gap = [w / total * cycle - n for w, n in zip(weights, slots)]
-        at = max(range(len(slots)), key=lambda i: gap[i]) if short else min(
-            (i for i in range(len(slots)) if slots[i] > 1), key=lambda i: gap[i])
-        slots[at] += 1 if short else -1
+    parts = [max(1, int(w / total * (1 << 60))) for w in weights]
+    order = sorted(range(len(parts)), key=parts.__getitem__)
+    left, total, small = cycle, sum(parts), 0
+    while small < len(order) and parts[order[small]] * left <= total:
+        left, total, small = left - 1, total - parts[order[small]], small + 1
+    slots = [1] * len(parts)
+    for i in order[small:]:
+        slots[i] = parts[i] * left // total
+    # What rounding left over goes to those that it cut most.
+    for i in sorted(order[small:], key=lambda i: -(parts[i] * left % total))[:cycle - sum(slots)]:
+        slots[i] += 1
     return slots
 
 
@@ -56,16 +65,20 @@ def schedule(slots: list[int]) -> list[list[int]]:
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, flatten: float = 0.7,
-                block_bytes: int = 1 << 20, cycle: int = CYCLE) -> DataFrame:
+                block_bytes: int = 1 << 20, cycle: int | None = None, most_sources: int = MOST_SOURCES) -> DataFrame:
     """All columns of ``docs``, and ``mix_block`` and ``mix_turn``; the mixed corpus is in order of ``mix_turn``.
 
     ``weights`` gives target weights by source. Without it a source weighs
     its size to the power ``flatten``, which raises small sources. Sources
-    without a weight, and those beyond the ``cycle - 1`` heaviest, share one
+    without a weight, and those beyond the ``most_sources`` heaviest, share one
     place in the schedule, with the weight of their joint size. A null source
     is a source of its own. Every document is kept: when a source has no
-    blocks left, the others go on in their proportions.
+    blocks left, the others go on in their proportions. ``cycle`` is the number
+    of slots after which the schedule repeats, by default 64 for each source
+    and 4,096 at least. Columns ``mix_block`` and ``mix_turn`` of ``docs`` are
+    replaced.
     """
+    docs = docs.drop("mix_block", "mix_turn")
     spark = docs.sparkSession
     size = F.octet_length(F.coalesce("text", F.lit(""))) + 1
     sizes = docs.groupBy(F.col("source").alias("mix_source")).agg(F.sum(size).alias("bytes"))
@@ -74,13 +87,15 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, fla
     else:
         given = spark.createDataFrame([(s, float(w)) for s, w in weights.items() if w > 0], "source string, weight double")
         sizes = sizes.join(F.broadcast(given), F.col("mix_source") == F.col("source"), "left").drop("source")
-    named = sizes.filter("weight is not null").orderBy(F.desc("weight"), "mix_source").limit(cycle - 1).collect()
+    named = sizes.filter("weight is not null").orderBy(F.desc("weight"), "mix_source").limit(
+        most_sources if cycle is None else min(most_sources, cycle - 1)).collect()
     everything, = sizes.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()
     held = [(r.mix_source, r.bytes, r.weight) for r in named]
     rest = everything - sum(n for _, n, _ in held)
     if rest > 0:
         known = sum(n for _, n, _ in held)
         held.append((None, rest, sum(w for *_, w in held) * rest / known if known else 1.0))
+    cycle = cycle or max(CYCLE, SLOTS_A_SOURCE * len(held))
     turns = schedule(cycle_slots([w for *_, w in held], cycle)) if held else []
     # At most one row for each slot of a cycle.
     plan = spark.createDataFrame(
@@ -95,7 +110,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, fla
     blocks, slots = F.col("plan_blocks"), F.col("plan_slots")
     if last:
         blocks = F.coalesce(blocks, F.lit(last.plan_blocks))
-        slots = F.coalesce(slots, F.array(*map(F.lit, last.plan_slots)))
+        slots = F.coalesce(slots, F.split(F.lit(" ".join(map(str, last.plan_slots))), " ").cast("array<int>"))
     block = F.floor(F.col("draw") * blocks)
     turn = F.floor(block / F.size(slots)) * cycle + F.element_at(slots, (block % F.size(slots) + 1).cast("int"))
     return joined.select("row.*", block.cast("long").alias("mix_block"), turn.cast("long").alias("mix_turn"))

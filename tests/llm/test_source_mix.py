@@ -46,5 +46,35 @@ def test_target_weights_hold_while_sources_last(spark):
     assert .72 < first["a"] / (first["a"] + first["b"]) < .78
 
 
+def test_many_small_sources_leave_a_large_one_its_target(spark):
+    slots = cycle_slots([3000.0] + [1.0] * 3000, 64 * 3001)
+    assert abs(slots[0] / sum(slots) - .5) < .001 and set(slots[1:]) <= {31, 32, 33}
+    docs = spark.createDataFrame([(i, "x" * 99, "large" if i % 2 else f"small {i % 3000}") for i in range(30_000)],
+                                 "doc_id long, text string, source string")
+    weights = {"large": 1500.0} | {f"small {i}": 1.0 for i in range(0, 3000, 2)}
+    mixed = mix_sources(docs, weights, block_bytes=100)
+    first = Counter(r.source for r in mixed.filter("mix_turn < 20000").collect())
+    assert .47 < first["large"] / sum(first.values()) < .53
+
+
+def test_columns_of_an_earlier_mix_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "x", "a", -5, "kept")], "doc_id long, text string, source string, mix_turn int, weight string")
+    assert mix_sources(docs).collect() == [(1, "x", "a", "kept", 0, 0)]
+
+
+def test_turns_match_blocks_dealt_one_by_one(spark):
+    """Each document's turn is that of its block when all blocks are handed out slot by slot."""
+    docs = spark.createDataFrame([(i, "x" * (i % 50), "aab"[i % 3]) for i in range(600)], "doc_id long, text string, source string")
+    got = mix_sources(docs, {"a": 5, "b": 3}, block_bytes=500, cycle=8).collect()
+    places = {"a": [], "b": []}
+    served = {"a": 0, "b": 0}
+    for slot in range(max(r.mix_turn for r in got) + 1):
+        open_blocks = [(-(-(served[s] + 1) * 8 // w), s) for s, w in (("a", 5), ("b", 3)) if served[s] * 8 // w <= slot]
+        source = min(open_blocks)[1]
+        places[source].append(slot)
+        served[source] += 1
+    assert all(places[r.source][r.mix_block] == r.mix_turn for r in got)
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
