@@ -45,7 +45,10 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token files in the stored order of ``docs``, and where each document lies in them."""
-    return token_files.token_digests(docs, order=(F.col("_metadata.file_name"), F.col("_metadata.row_index")))
+    name = F.col("_metadata.file_name")
+    # Names are padded to five digits, so beyond 100,000 files their order as text is not that of their numbers.
+    number = F.regexp_extract(name, r"part-(\d+)", 1).cast("long")
+    return token_files.token_digests(docs, order=(number, name, F.col("_metadata.row_index")))
 
 
 STAGES = [
