@@ -1,13 +1,15 @@
 """Adaptive range coder for token ids, with mixed order-0 to order-2 predictions.
 
-Ids are cut into blocks of a fixed length. Every block starts from an empty
+Ids are cut into blocks of a fixed length. Every block starts from the same
 model and carries its own CRC-32, so a damaged block doesn't touch others.
+A segment's head lists its ids by frequency and how often they occur, so
+that no block has to learn that again.
 
 Within a block the two last ids (order 2) and the last id (order 1) each
 predict the id that followed them before. A prediction's chance is learned
 by how often it has held; a learned weight mixes the two into one
 distribution over ids. What they leave goes to order 0: a learned
-distribution over buckets of ids of like magnitude; the low bits follow plainly.
+distribution over buckets of about equally frequent ids; the place in the bucket follows plainly.
 The mixture drives a 48-bit range coder that writes 16-bit words.
 
 All arithmetic is on integers, so every machine decodes alike. The blocks of
@@ -20,10 +22,14 @@ import struct
 from zlib import crc32
 
 import numpy as np
+import zstandard
 
 BLOCK = 2048
-_MAGIC = b"CMR1"
-_HEADER = struct.Struct("<4sIII")
+_MAGIC = b"CMR2"
+# Magic, length of a block, different ids, ids in all, and bytes of the list of different ids.
+_HEADER = struct.Struct("<4sIIII")
+# What the counts of all buckets add up to at the start of a block, about.
+_START = 1 << 10
 _ONE = 1 << 16
 _TABLE_BITS = 11
 _MOST_SEEN = 7
@@ -37,18 +43,18 @@ class BadBlock(ValueError):
 class _Model:
     """Predictions of all lanes; ``predict`` and then ``update`` for every place."""
 
-    def __init__(self, lanes: int, id_bits: int):
+    def __init__(self, lanes: int, start: np.ndarray):
         self.table = np.arange(lanes, dtype=np.int64) << _TABLE_BITS
         self.row = np.arange(lanes, dtype=np.int64) * (_MOST_SEEN + 1)
         self.last = [np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)]
         self.guess = [np.zeros(lanes << _TABLE_BITS, np.int32) for _ in range(2)]
         self.seen = [np.zeros(lanes << _TABLE_BITS, np.int8) for _ in range(2)]
         # Chance that a prediction holds, by how often in a row it has held.
-        start = np.arange(_MOST_SEEN + 1) * _ONE // (_MOST_SEEN + 3)
-        self.chance = [np.tile(start, lanes) for _ in range(2)]
+        chance = np.arange(_MOST_SEEN + 1) * _ONE // (_MOST_SEEN + 3)
+        self.chance = [np.tile(chance, lanes) for _ in range(2)]
         self.weight = np.full(lanes * (_MOST_SEEN + 1), _ONE // 2)
-        # Frequencies of the buckets of ids, a column for each lane.
-        self.counts = np.full((_bucket_count(id_bits), lanes), 2, np.int32)
+        # Frequencies of the buckets, a column for each lane.
+        self.counts = np.repeat(start.astype(np.int32)[:, None], lanes, axis=1)
         self.running = np.empty_like(self.counts)
         self.total = self.counts.sum(axis=0, dtype=np.int64)
 
@@ -98,7 +104,7 @@ class _Model:
             self.total[full] = self.counts[:, full].sum(axis=0)
 
 
-# A bucket holds the ids of one bit length that agree in the bits after the first.
+# Ids are numbered by frequency. A bucket holds the numbers of one bit length that agree in the bits after the first.
 _FINE = 2
 
 
@@ -167,6 +173,20 @@ class _Reader:
         self.code[lanes], self.range[lanes] = code, wide
 
 
+def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ids, most frequent buckets first; each id's number among them; and the buckets' first counts."""
+    found, at, times = np.unique(ids, return_inverse=True, return_counts=True)
+    bucket = _bucket(np.arange(len(found)))[0]
+    # Within a bucket ids ascend, so that their differences are small.
+    names = found[np.argsort(-times, kind="stable")]
+    names = names[np.lexsort((names, bucket))]
+    number = np.empty(len(found), np.int64)
+    number[np.searchsorted(found, names)] = np.arange(len(found))
+    numbers = number[at]
+    counts = np.bincount(bucket[numbers], minlength=_bucket_count(max(len(found) - 1, 0).bit_length()))
+    return names, numbers, counts * _START // max(len(ids), 1) + 1
+
+
 def _pieces(bits: np.ndarray) -> list[np.ndarray]:
     """Plain bits are coded at most 16 at a time."""
     last = np.minimum(bits, 16)
@@ -179,14 +199,16 @@ def encode(ids: np.ndarray, block: int = BLOCK) -> bytes:
     if len(ids) and int(ids.max()) >= 1 << 31:
         raise ValueError("ids must be below 2**31")
     lanes = -(-len(ids) // block)
-    id_bits = int(ids.max(initial=0)).bit_length()
-    head = _HEADER.pack(_MAGIC, block, id_bits, len(ids))
+    names, numbers, start = _numbered(ids)
+    steps = np.diff(names, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T
+    listed = zstandard.compress(start.astype("<u2").tobytes() + steps.tobytes(), 9)
+    head = _HEADER.pack(_MAGIC, block, len(names), len(ids), len(listed)) + listed
     if not lanes:
         return head
     rows = np.zeros((lanes, block), np.int64)
-    rows.ravel()[:len(ids)] = ids
+    rows.ravel()[:len(ids)] = numbers
     columns = np.ascontiguousarray(rows.T)
-    model, out = _Model(lanes, id_bits), _Writer(lanes, block * 4 + 8)
+    model, out = _Model(lanes, start), _Writer(lanes, block * 4 + 8)
     tail = len(ids) - (lanes - 1) * block
     every = np.arange(lanes)
     for k in range(block):
@@ -219,19 +241,26 @@ def encode(ids: np.ndarray, block: int = BLOCK) -> bytes:
 
 def decode(data: bytes) -> np.ndarray:
     """The ids of a segment; raises ``BadBlock`` if a block doesn't match its checksum."""
-    magic, block, id_bits, total = _HEADER.unpack_from(data)
+    magic, block, different, total, listed = _HEADER.unpack_from(data)
     if magic != _MAGIC:
         raise BadBlock("not a segment of coded ids")
     lanes = -(-total // block)
     if not lanes:
         return np.zeros(0, np.uint32)
-    at = _HEADER.size
+    at = _HEADER.size + listed
+    try:
+        head = np.frombuffer(zstandard.decompress(data[_HEADER.size:at]), np.uint8)
+    except zstandard.ZstdError as damage:
+        raise BadBlock("the list of ids is damaged") from damage
+    edge = 2 * _bucket_count((different - 1).bit_length())
+    start = head[:edge].view("<u2")
+    names = np.ascontiguousarray(head[edge:].reshape(4, -1).T).view("<u4").ravel().cumsum(dtype=np.uint32)
     n = np.frombuffer(data, "<u4", lanes, at).astype(np.int64)
     sums = np.frombuffer(data, "<u4", lanes, at + 4 * lanes)
     held = np.frombuffer(data, "<u2", int(n.sum()), at + 8 * lanes)
     words = np.zeros((lanes, int(n.max()) + 1), np.int64)
     words[np.arange(words.shape[1]) < n[:, None]] = held
-    model, source = _Model(lanes, id_bits), _Reader(words)
+    model, source = _Model(lanes, start), _Reader(words)
     columns = np.zeros((block, lanes), np.int64)
     tail = total - (lanes - 1) * block
     every = np.arange(lanes)
@@ -266,7 +295,8 @@ def decode(data: bytes) -> np.ndarray:
             model.update_counts(left, bucket)
         model.update(now)
         columns[k, :m] = now
-    ids = np.ascontiguousarray(columns.T).ravel()[:total].astype(np.uint32)
+    # In a damaged block a number can be too large.
+    ids = names[np.minimum(np.ascontiguousarray(columns.T).ravel()[:total], different - 1)]
     for k in range(lanes):
         if crc32(ids[k * block:(k + 1) * block].astype("<u4").tobytes()) != sums[k]:
             raise BadBlock(f"block {k} is damaged")

@@ -35,6 +35,22 @@ def test_predictable_ids_shrink():
     assert len(encode(ids)) < len(ids) // 2
 
 
+def test_codes_are_shorter_than_plain_frequencies_allow():
+    """Ids of a Zipf-like frequency in no order, but that some pairs always go together."""
+    pick = np.random.default_rng(5)
+    ids = pick.permutation(50_000)[np.minimum(pick.zipf(1.3, 100_000), 4000)]
+    ids = np.stack([ids, ids * 7 % 50_000], axis=1).ravel()
+    share = np.unique(ids, return_counts=True)[1] / len(ids)
+    assert len(encode(ids)) * 8 < -(share * np.log2(share)).sum() * len(ids)
+
+
+def test_damage_in_the_list_of_ids_is_found():
+    data = bytearray(encode(np.arange(5000) * 3))
+    data[25] ^= 255
+    with pytest.raises(BadBlock):
+        decode(bytes(data))
+
+
 def test_damage_is_found():
     data = bytearray(encode(np.arange(500, dtype=np.uint32)))
     data[-20] ^= 1
@@ -73,6 +89,16 @@ def test_token_files(spark):
         start += row.n_tokens
 
 
+def test_a_text_longer_than_a_segment(spark, tmp_path):
+    long = "one two " * 1_100_000
+    docs = spark.createDataFrame([(1, "one"), (2, long), (3, "two")], "doc_id long, text string")
+    written = write_token_files(docs, str(tmp_path / "tokens"), tokenizer_definition())
+    first, second, third = read_token_files(spark, written).orderBy("doc_id").collect()
+    assert (first.start, second.start, third.start) == (0, first.n_tokens, first.n_tokens + second.n_tokens)
+    whole = Tokenizer.from_str(tokenizer_definition()).encode("one two " * 50, add_special_tokens=False).ids
+    assert np.frombuffer(second.ids, "<u4")[:90].tolist() == whole[:90] and second.n_tokens > 2_200_000
+
+
 def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     path = write_token_files(docs, str(tmp_path / "ids"), tokenizer_definition())
