@@ -196,36 +196,44 @@ def append_rows(spark: SparkSession, folder: str, name: str, rows: DataFrame) ->
     return snapshot(spark, stored.unionByName(judged.drop("reason")), f"append_rows_{name}"), broken
 
 
-def load_case_database(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate and load the core tables, parents first.
+def load_clean_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """Validate and store the core tables, parents first: the clean tables, the quarantine, and counts by table.
 
     Per table: exact repeats collapse (links keep theirs); a row is rejected
     for a null, an over-long text, a broken range, a primary key still on
     several rows, or a foreign key missing from the already loaded parent.
-    Each table is written once, partitioned by outcome: ``outcome=clean``
-    is the loaded table and ``outcome=quarantine`` holds the rejected rows
-    with their reason. The result counts rows per outcome.
+    Each table is written once, partitioned by outcome, so that the folder
+    ``outcome=clean`` is the clean table with its own columns alone. The
+    rejected rows of all tables form one table: ``table_name``, ``reason`` and
+    the ``row`` as JSON.
     """
     root = work_folder(spark, "load_case_database")
     loaded: dict[str, DataFrame] = {}
-    summaries = []
+    rejects, summaries = [], []
     for name in CORE_TABLES:
         raw = table(spark, folder, name)
         cols = raw.columns
         rows = raw if name == "suspect_links" else raw.distinct()
-        judged = judge_rows(rows, name, loaded).withColumn(
-            "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+        judged = judge_rows(rows, name, loaded).select(*cols, F.coalesce("reason", F.lit("clean")).alias("outcome"))
         judged.write.partitionBy("outcome").parquet(f"{root}/{name}")
-        stored = spark.read.parquet(f"{root}/{name}")
+        stored = spark.read.schema(judged.schema).parquet(f"{root}/{name}")
         loaded[name] = stored.where(F.col("outcome") == "clean").select(*cols)
+        rejects.append(stored.where(F.col("outcome") != "clean").select(
+            F.lit(name).alias("table_name"), F.col("outcome").alias("reason"),
+            F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row")))
         inputs = raw.select(F.count(F.lit(1))).scalar()
         kept = stored.select(F.count(F.lit(1))).scalar()
-        rejected = stored.select(F.count_if(F.col("outcome") == "quarantine")).scalar()
+        rejected = stored.select(F.count_if(F.col("outcome") != "clean")).scalar()
         summaries.append(spark.range(1).select(
             F.lit(name).alias("table_name"), inputs.alias("input_rows"),
             (inputs - kept).alias("collapsed_rows"), rejected.alias("rejected_rows"),
             (kept - rejected).alias("loaded_rows")))
-    return ck.union_all(summaries)
+    return loaded, snapshot(spark, ck.union_all(rejects), "quarantine"), ck.union_all(summaries)
+
+
+def load_case_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the clean core tables and the quarantine (see ``load_clean_tables``); the result counts rows by table."""
+    return load_clean_tables(spark, folder)[2]
 
 
 LOAD_CASE_DATABASE_SQL = """

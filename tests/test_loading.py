@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import json
 import re
 from collections import Counter
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
 from casebook.plans import loading, quality
 from casebook.plans.common import table
 from casebook.tables import table_path
+from tests.cases import write_tables
 
 
 def _same_bag(a, b):
@@ -79,6 +82,24 @@ def test_load_counts_add_up(spark, sf001):
             assert r.collapsed_rows == 0
 
 
+def test_clean_tables_and_quarantine(spark):
+    at = dt.datetime(2024, 1, 1)
+    folder = write_tables(
+        spark, police_departments=[(1, "Road", 3, "1", "e"), (2, "Road", 0, "1", "e")],
+        detective_roster=[(1, "A", 1, 1, 1), (2, "B", 1, 1, 2), (3, "C", 1, 1, None)],
+        crime_reports=[(1, at, 7, "Theft", 1), (1, at, 7, "Theft", 1), (2, at, 7, "Theft", 2)],
+        crime_places=[(7, Decimal(1), Decimal(1), "Indoor", "Flat"), (8, None, Decimal(1), "Indoor", "Flat")])
+    clean, quarantine, _ = quality.load_clean_tables(spark, folder)
+    assert {name: [r[0] for r in sorted(df.collect())] for name, df in clean.items()} == {
+        "police_departments": [1], "detective_roster": [1, 3], "crime_reports": [1], "crime_places": [7],
+        "suspect_records": [], "suspect_links": []}
+    assert all(df.columns == table(spark, folder, name).columns for name, df in clean.items())
+    got = sorted((r.table_name, r.reason, json.loads(r.row)) for r in quarantine.collect())
+    assert [(name, reason) for name, reason, _ in got] == [
+        ("crime_places", "null"), ("crime_reports", "orphan_detective"), ("detective_roster", "orphan_department"), ("police_departments", "range")]
+    assert got[0][2] == {"place_id": 8, "latitude": None, "longitude": 1.0, "place_type": "Indoor", "place_object": "Flat"}
+
+
 def test_create_database_is_idempotent(spark, sf001, capsys):
     first = {r.table_name: r.row_count for r in loading.create_case_database(spark, sf001, "casebook_t").collect()}
     second = {r.table_name: r.row_count for r in loading.create_case_database(spark, sf001, "casebook_t").collect()}
