@@ -7,8 +7,8 @@ distance from below and so the inner product from above. Candidates are
 scored in the order of their bounds, and a query stops as soon as no bound
 left reaches its k-th best score.
 
-Vectors are packed into blocks of bounded size. Every block of queries meets
-every block of candidates, and the best of each meeting are merged.
+Vectors are dealt into blocks of bounded size, each held by one task. Every
+query visits all blocks in small batches, and the best of each are merged.
 """
 
 from __future__ import annotations
@@ -22,7 +22,11 @@ from pyspark.sql import functions as F
 
 from casebook.tables import read_table
 
-_CANDIDATES, _QUERIES = 8192, 1024
+# Small tables are cut into blocks of so many vectors, large ones into blocks of so many bytes,
+# since each block costs a copy of the queries.
+_CANDIDATES, _MOST_SMALL = 8192, 64
+_BLOCK_BYTES = 1 << 24
+_QUERIES = 1024
 _STEP = 256
 
 
@@ -32,20 +36,11 @@ def usable(vector: str | Column) -> Column:
     return F.coalesce(finite, F.lit(False))
 
 
-def _packed(vectors: DataFrame, rows: int) -> tuple[DataFrame, int]:
-    """Blocks of about ``rows`` vectors: ``block, ids, data``, components as 64-bit integers."""
-    blocks = max(1, -(-vectors.count() // rows))
-    block = F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("int")
-    packed = vectors.groupBy(block.alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("rows"))
-    return packed.select("block", F.col("rows.id").alias("ids"), F.col("rows.vector").alias("vectors")), blocks
-
-
-def _matrix(vectors: pa.ListScalar, width: int) -> np.ndarray:
+def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     """The vectors as rows; shorter ones end in zeros."""
-    rows = vectors.values
-    lengths = np.diff(rows.offsets.to_numpy())
-    out = np.zeros((len(rows), width))
-    out[np.arange(width) < lengths[:, None]] = rows.flatten().to_numpy()
+    lengths = np.diff(vectors.offsets.to_numpy())
+    out = np.zeros((len(vectors), width))
+    out[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy()
     return out
 
 
@@ -56,25 +51,28 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
            pivots: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query the ids and scores of its ``k`` best vectors, without those of its own id."""
-    to_pivots, norms = _distances(vectors, pivots), (vectors * vectors).sum(1)
+    # One row for each pivot, so that the largest difference is taken over long rows.
+    to_pivots, norms = np.ascontiguousarray(_distances(vectors, pivots).T), (vectors * vectors).sum(1)
     query_pivots, query_norms = _distances(queries, pivots), (queries * queries).sum(1)
     for q, own in enumerate(query_ids):
-        apart = np.abs(to_pivots - query_pivots[q]).max(axis=1, initial=0)
+        apart = np.abs(to_pivots - query_pivots[q][:, None]).max(axis=0, initial=0)
         # Slack for rounding: the components are whole numbers, so scores are exact and these bounds are not.
         bound = (query_norms[q] + norms - apart * apart) / 2
         bound += 1e-6 * (query_norms[q] + norms) + 1e-3
         bound[ids == own] = -np.inf
-        order = np.argsort(-bound)
         best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for at in range(0, len(order), _STEP):
-            part = order[at:at + _STEP]
-            part = part[bound[part] > -np.inf]
-            if not len(part) or len(best) == k and bound[part[0]] < best[-1]:
+        step = _STEP
+        while True:
+            left = np.flatnonzero(bound >= (best[-1] if len(best) == k else np.finfo(float).min))
+            if not len(left):
                 break
+            part = left[np.argpartition(-bound[left], step)[:step]] if len(left) > step else left
             best_ids = np.concatenate([best_ids, ids[part]])
             best = np.concatenate([best, np.rint(vectors[part] @ queries[q]).astype(np.int64)])
             top = np.lexsort((best_ids, -best))[:k]
             best_ids, best = best_ids[top], best[top]
+            bound[part] = -np.inf
+            step *= 4
         yield int(own), best_ids, best
 
 
@@ -88,31 +86,47 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots:
     """
     spark = vectors.sparkSession
     whole = "id is not null and vector is not null"
-    vectors, queries = (t.select("id", "vector").filter(whole).distinct() for t in (vectors, queries))
+    vectors, queries = (t.select("id", "vector").filter(whole) for t in (vectors, queries))
     # Pivots are a sample of fixed size, the same in every run.
     sample = [r.vector for r in vectors.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()]
-    width = vectors.unionAll(queries).agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0]
+    sizes = vectors.select(F.lit(1).alias("n"), F.size("vector").alias("width")).unionAll(queries.select(F.lit(0), F.size("vector")))
+    rows, width = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("width"), F.lit(0))).first()
     points = np.zeros((len(sample), width))
     for row, vector in zip(points, sample):
         row[:len(vector)] = vector
     shared = spark.sparkContext.broadcast(points)
-    blocks, n = _packed(vectors, _CANDIDATES)
-    asked = _packed(queries, _QUERIES)[0].select(F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("block"),
-                                                 F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+    n = max(1, min(_MOST_SMALL, -(-rows // _CANDIDATES)), -(-rows * width * 8 // _BLOCK_BYTES))
+    own_block = F.pmod(F.xxhash64("id", "vector"), F.lit(n)).cast("int")
+    held = vectors.distinct().select(own_block.alias("block"), F.lit(False).alias("asks"), "id", "vector")
+    asked = queries.distinct().select(F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("block"), F.lit(True).alias("asks"), "id", "vector")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hold the vectors of a block, then search them for each of the queries that follow."""
+        block, parts = None, []
         for batch in batches:
-            for row in range(batch.num_rows):
-                ids, rows, query_ids, asked_rows = (batch.column(c)[row] for c in ("ids", "vectors", "query_ids", "queries"))
-                out = list(search(_matrix(asked_rows, width), query_ids.values.to_numpy(), _matrix(rows, width),
-                                  ids.values.to_numpy(), shared.value, k))
-                yield pa.record_batch(
-                    [pa.array(np.repeat([o[0] for o in out], [len(o[1]) for o in out]).astype(np.int64)),
-                     pa.array(np.concatenate([o[1] for o in out])), pa.array(np.concatenate([o[2] for o in out]))],
-                    ["query_id", "vec_id", "score"])
-
-    found = blocks.join(asked, "block").select("ids", "vectors", "query_ids", "queries").mapInArrow(
-        meet, "query_id long, vec_id long, score long")
+            blocks, asks = batch.column("block").to_numpy(), batch.column("asks").to_numpy(zero_copy_only=False)
+            edges = np.flatnonzero((np.diff(blocks) != 0) | (asks[1:] != asks[:-1])) + 1
+            for first, last in zip([0, *edges], [*edges, len(blocks)]):
+                if first == last:
+                    continue
+                if blocks[first] != block:
+                    block, parts = blocks[first], []
+                for at in range(first, last, _QUERIES):
+                    rows = batch.slice(at, min(_QUERIES, last - at))
+                    ids, matrix = rows.column("id").to_numpy(), _matrix(rows.column("vector"), width)
+                    if not asks[first]:
+                        parts.append((ids, matrix))
+                    elif parts:
+                        if len(parts) > 1:
+                            parts = [tuple(map(np.concatenate, zip(*parts)))]
+                        out = list(search(matrix, ids, parts[0][1], parts[0][0], shared.value, k))
+                        yield pa.record_batch(
+                            [pa.array(np.repeat([o[0] for o in out], [len(o[1]) for o in out]).astype(np.int64)),
+                             pa.array(np.concatenate([o[1] for o in out])), pa.array(np.concatenate([o[2] for o in out]))],
+                            ["query_id", "vec_id", "score"])
+
+    found = (held.unionAll(asked).repartition(n, "block").sortWithinPartitions("block", "asks")
+             .mapInArrow(meet, "query_id long, vec_id long, score long"))
     # At most k rows for each block of candidates.
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

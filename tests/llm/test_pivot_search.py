@@ -39,3 +39,10 @@ def test_usable_vectors(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "id long, vector array<long>")
     assert nearest_vectors(df, df).count() == 0
+
+
+def test_vectors_do_not_pass_through_the_driver(spark):
+    df = spark.range(3000).selectExpr("id", "array(id % 7, id % 11) as vector")
+    got = nearest_vectors(df, df.filter("id % 50 = 0"))
+    assert len(got.collect()) == 300
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
