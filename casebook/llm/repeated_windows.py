@@ -6,9 +6,9 @@ covered by a window that also starts in a document with a smaller id goes.
 1. Every partition counts its windows in a count-min sketch; the sketches
    merge into one of fixed size (see ``casebook.llm.sketch``).
 2. Only windows that the sketch holds for repeated are grouped exactly, by a
-   96-bit hash. Within an Arrow batch only the smallest document of a window
-   is sent; the others are already decided. A window that a third of all
-   documents share therefore sends one document a batch.
+   96-bit hash. Among the documents read together only the smallest one of a
+   window is sent; the others are already decided. A window that a third of
+   all documents share therefore sends few documents.
 3. The places to remove return to their documents, which are then cut.
 """
 
@@ -22,59 +22,90 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casebook.llm.arrays import covered, text_bytes, windows, word_hashes
+from casebook.llm.arrays import covered, row_runs, text_bytes, windows, word_hashes
 from casebook.llm.corpus import documents
 from casebook.llm.sketch import maybe_repeated, repeated_keys
 
 # Documents without an id come after all others.
 _LAST = 2**63 - 1
-
-
-def _batch_windows(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
-    words, before = word_hashes(*text_bytes(batch.column("text")))
-    return *windows(words, before, width), before
-
-
-def _send(batch: pa.RecordBatch, sketch: np.ndarray, width: int) -> pa.RecordBatch:
+# Text hashed at once, windows compared at once, and rows sent at once. They bound
+# the memory of a task, however long the documents of an Arrow batch are.
+_SECTION_BYTES = 1 << 21
+_GROUP_WINDOWS = 1 << 21
+_SENT_ROWS = 1 << 17
+
+
+def _section_windows(batch: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Two hashes of every window, its row and its first word, for a few megabytes of text at a time."""
+    data, offsets = text_bytes(batch.column("text"))
+    for i, j in row_runs(offsets, _SECTION_BYTES):
+        words, before = word_hashes(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
+        a, b, at = windows(words, before, width)
+        row = np.searchsorted(before, at, side="right") - 1
+        yield a, b, (row + i).astype(np.int32), (at - before[row]).astype(np.int32)
+
+
+def _window_keys(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *(a for a, *_ in _section_windows(batch, width))])
+
+
+def _repeated_windows(batch: pa.RecordBatch, sketch: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The windows that the sketch holds for repeated, in groups of bounded size that never part a document."""
+    parts, size = [], 0
+    for a, b, row, at in _section_windows(batch, width):
+        keep = maybe_repeated(sketch, a)
+        parts.append((a[keep], (b[keep] >> np.uint64(32)).astype(np.uint32), row[keep], at[keep]))
+        size += len(parts[-1][0])
+        if size >= _GROUP_WINDOWS:
+            yield tuple(map(np.concatenate, zip(*parts)))
+            parts, size = [], 0
+    if size:
+        yield tuple(map(np.concatenate, zip(*parts)))
+
+
+def _later(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which windows also stand in a document with a smaller id."""
+    order = np.argsort(keys)
+    head = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+    docs = docs[order]
+    later = np.zeros(len(keys), bool)
+    later[order] = docs > np.repeat(np.minimum.reduceat(docs, head), np.diff(np.append(head, len(keys))))
+    return later
+
+
+def _send(batch: pa.RecordBatch, sketch: np.ndarray, width: int) -> Iterator[pa.RecordBatch]:
     """A row for each window of its smallest document here, and one with the runs decided here."""
-    a, b, at, before = _batch_windows(batch, width)
-    keep = maybe_repeated(sketch, a)
-    a, b, at = a[keep], b[keep], at[keep]
-    row = np.searchsorted(before, at, side="right") - 1
     ids, texts = (batch.column(c).to_numpy() for c in ("doc_id", "text_key"))
-    doc = ids[row]
-    # Rows stay in the order of the text, so that equal ids follow each other and compress well.
-    later = np.zeros(len(a), bool)
-    if len(a):
-        order = np.argsort(a)
-        head = np.flatnonzero(np.concatenate([[True], np.diff(a[order]) != 0]))
-        later[order] = doc[order] > np.repeat(np.minimum.reduceat(doc[order], head), np.diff(np.append(head, len(a))))
-    out = [a[~later].view(np.int64), (b[~later] >> np.uint64(32)).astype(np.int64), doc[~later], texts[row[~later]],
-           (at - before[row])[~later].astype(np.int32)]
-    decided = []
-    at, row = at[later], row[later]
-    edges = np.searchsorted(row, np.arange(batch.num_rows + 1))
-    rows = np.flatnonzero(np.diff(edges))
-    for r in rows:
-        first = at[edges[r]:edges[r + 1]] - before[r]
-        breaks = np.flatnonzero(np.diff(first) > 1)
-        begin, end = first[np.append(0, breaks + 1)], first[np.append(breaks, len(first) - 1)] + 1
-        decided.append(np.stack([begin, end]).astype(np.int32).tobytes())
-    n = len(out[0])
-    # Runs travel with their document's key in place of a window's.
-    columns = [np.concatenate(pair) for pair in zip(
-        out, (texts[rows], ids[rows], ids[rows], texts[rows], np.full(len(rows), -1, np.int32)))]
-    return pa.record_batch([*map(pa.array, columns), pa.array([None] * n + decided, pa.binary())],
-                           ["key_a", "key_b", "doc_id", "text_key", "at", "runs"])
+    for a, b, row, at in _repeated_windows(batch, sketch, width):
+        later = _later(a, ids[row])
+        decided = []
+        gone, gone_row = at[later], row[later]
+        edges = np.searchsorted(gone_row, np.arange(batch.num_rows + 1))
+        rows = np.flatnonzero(np.diff(edges))
+        for r in rows:
+            first = gone[edges[r]:edges[r + 1]]
+            breaks = np.flatnonzero(np.diff(first) > 1)
+            begin, end = first[np.append(0, breaks + 1)], first[np.append(breaks, len(first) - 1)] + 1
+            decided.append(np.stack([begin, end]).astype(np.int32).tobytes())
+        names = ["key_a", "key_b", "doc_id", "text_key", "at", "runs"]
+        # Rows stay in the order of the text, so that equal ids follow each other and compress well.
+        sent = np.flatnonzero(~later)
+        for i in range(0, len(sent), _SENT_ROWS):
+            part = sent[i:i + _SENT_ROWS]
+            yield pa.record_batch([*map(pa.array, (a[part].view(np.int64), b[part].astype(np.int64), ids[row[part]], texts[row[part]],
+                                                   at[part])), pa.nulls(len(part), pa.binary())], names)
+        # Runs travel with their document's key in place of a window's.
+        yield pa.record_batch([*map(pa.array, (texts[rows], ids[rows], ids[rows], texts[rows], np.full(len(rows), -1, np.int32))),
+                               pa.array(decided, pa.binary())], names)
 
 
 def _removed_places(docs: DataFrame, width: int, sketch_bits: int) -> DataFrame:
     """For each document that loses words: first words of its windows, single and in runs."""
-    sketch = repeated_keys(docs.select("text"), lambda batch: _batch_windows(batch, width)[0], sketch_bits)
+    sketch = repeated_keys(docs.select("text"), lambda batch: _window_keys(batch, width), sketch_bits)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _send(batch, sketch.value, width)
+            yield from _send(batch, sketch.value, width)
 
     sent = docs.mapInArrow(send, "key_a long, key_b long, doc_id long, text_key long, at int, runs binary")
     first = F.min("doc_id").over(Window.partitionBy("key_a", "key_b"))

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from casebook.llm import repeated_windows
 from casebook.llm.repeated_windows import drop_repeated_windows
 
 
@@ -53,3 +56,19 @@ def test_matches_brute_force(spark, bits):
 
 def test_empty_table(spark):
     assert drop_repeated_windows(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_windows_are_compared_in_groups_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(repeated_windows, "_SECTION_BYTES", 400)
+    monkeypatch.setattr(repeated_windows, "_GROUP_WINDOWS", 300)
+    monkeypatch.setattr(repeated_windows, "_SENT_ROWS", 70)
+    text = " ".join(f"w{i}" for i in range(100))
+    batch = pa.record_batch({"doc_id": list(range(20)), "text": [text] * 20, "text_key": [5] * 20})
+    every = np.full((2, 32), 255, np.uint8)
+    sent = list(repeated_windows._send(batch, every, 5))
+    assert max(part.num_rows for part in sent) <= 70
+    rows = pa.Table.from_batches(sent).to_pylist()
+    # Four documents of 96 windows make a group, which sends the first one's windows and the runs of three.
+    assert sorted({r["doc_id"] for r in rows if r["runs"] is None}) == [0, 4, 8, 12, 16]
+    assert sum(r["runs"] is None for r in rows) == 5 * 96
+    assert sum(r["runs"] is not None for r in rows) == 15
