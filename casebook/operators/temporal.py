@@ -20,7 +20,9 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, valid_from: str,
     Versions meet on the key and a time bin: the calendar is cut into
     bins of ``bin_days`` and each version is listed in the bins it covers (ends past the last start are clipped to it). A pair is kept only
     in the bin of its overlap start, so it appears once, and a key with many
-    versions meets each version only with the versions around it.
+    versions meets each version only with the versions around it. Both
+    histories may be large, so rows are merged in order and no task holds
+    all keys of one side.
     """
     lf, lt, rf, rt = "_lf", "_lt", "_rf", "_rt"
     l = left.select(F.col(key).alias("_lk"), *left_values,
@@ -31,7 +33,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, valid_from: str,
 
     def alone(rows, own, other, other_key, f, t, missing):
         keys = other.where(F.col(other_key).isNotNull()).select(F.col(other_key).alias("_ok")).distinct()
-        solo = rows.join(keys, rows[own] == keys["_ok"], "left_anti")
+        solo = rows.join(keys.hint("merge"), rows[own] == keys["_ok"], "left_anti")
         return solo.select(F.col(own).alias(key), *[F.lit(None).alias(c) if c in missing else F.col(c)
                                                     for c in [*left_values, *right_values]],
                            F.col(f).alias(valid_from), F.col(t).alias(valid_to))
@@ -55,7 +57,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, valid_from: str,
 
     lb, rb = listed(l, "_lk", lf, lt, "_lb"), listed(r, "_rk", rf, rt, "_rb")
     start, stop = F.greatest(lf, rf), F.least(lt, rt)
-    pairs = lb.join(rb, (lb["_lk"] == rb["_rk"]) & (lb["_lb"] == rb["_rb"])).where(
+    pairs = lb.join(rb.hint("merge"), (lb["_lk"] == rb["_rk"]) & (lb["_lb"] == rb["_rb"])).where(
         (start <= stop) & (bin_of(F.unix_date(start)) == F.col("_lb")))
     paired = pairs.select(F.col("_lk").alias(key), *left_values, *right_values,
                           start.alias(valid_from), stop.alias(valid_to))
