@@ -3,9 +3,9 @@
 Distances from every vector to a few pivots are worked out beforehand. By the
 triangle inequality, two vectors are at least as far apart as their distances
 to any pivot differ; the largest difference over all pivots bounds the
-distance from below and so the inner product from above. Candidates are
-scored in the order of their bounds, and a query stops as soon as no bound
-left reaches its k-th best score.
+distance from below and so the inner product from above. Candidates with
+the highest bounds are scored first, and then only those whose bound
+reaches the k-th best score.
 
 Vectors are dealt into blocks of bounded size, each held by one task. Every
 query visits all blocks in small batches, and the best of each are merged.
@@ -61,18 +61,20 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
         bound += 1e-6 * (query_norms[q] + norms) + 1e-3
         bound[ids == own] = -np.inf
         best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        step = _STEP
-        while True:
-            left = np.flatnonzero(bound >= (best[-1] if len(best) == k else np.finfo(float).min))
-            if not len(left):
-                break
-            part = left[np.argpartition(-bound[left], step)[:step]] if len(left) > step else left
-            best_ids = np.concatenate([best_ids, ids[part]])
-            best = np.concatenate([best, np.rint(vectors[part] @ queries[q]).astype(np.int64)])
+        # The most promising vectors first; their scores then rule out others by their bounds.
+        for most in (_STEP, len(ids)):
+            least = best[-1] if len(best) == k else np.finfo(float).min
+            part = np.flatnonzero(bound >= least)
+            if len(part) > most:
+                part = part[np.argpartition(-bound[part], most)[:most]]
+            # Copying many rows takes longer than scoring them all.
+            scores = vectors[part] @ queries[q] if len(part) * 8 < len(ids) else (vectors @ queries[q])[part]
+            good = scores >= least - 0.5
+            best_ids = np.concatenate([best_ids, ids[part[good]]])
+            best = np.concatenate([best, np.rint(scores[good]).astype(np.int64)])
             top = np.lexsort((best_ids, -best))[:k]
             best_ids, best = best_ids[top], best[top]
             bound[part] = -np.inf
-            step *= 4
         yield int(own), best_ids, best
 
 
