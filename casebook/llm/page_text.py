@@ -3,11 +3,18 @@
 Markup tells most boilerplate apart: navigation, headers, footers, sidebars,
 forms, scripts, adverts and comments are left out, and where a page marks its
 article, only that is kept, also within a form or an element whose name sounds
-like boilerplate. Pages without a marked article are compared with
-the other pages of their host: suffix arrays over the pages' remaining text
-find the long strings that other pages repeat, and of these the words that a
-real share of the host's pages hold are removed. Strings are dealt out by their
-content, so a host of any size is shared by all tasks.
+like boilerplate. Then all pages are compared with the other pages of their
+host: suffix arrays find the long strings that other pages repeat, and of these
+the words count as boilerplate that a real share of the host's pages hold.
+
+* Where no article is marked, the arrays hold the remaining text, and the
+  boilerplate is cut from it.
+* Where one is, they hold what stands around it. A block of the article goes if
+  it is made up of such boilerplate and several articles have it, as with a
+  notice that the host puts around some articles and into others. What only
+  articles repeat stays, since an article may appear in several versions.
+
+Strings are dealt out by their content, so a host of any size is shared by all tasks.
 """
 
 from __future__ import annotations
@@ -22,8 +29,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm.arrays import covered, runs, windows, word_bounds, word_hashes
+from casebook.llm.arrays import covered, mix, runs, text_bytes, windows, word_bounds, word_hashes
 from casebook.llm.repeated_bytes import repeated_places
+from casebook.llm.sketch import maybe_repeated, repeated_keys
+from casebook.session import work_folder
 from casebook.sources.storage import snapshot
 from casebook.tables import read_table
 
@@ -83,10 +92,17 @@ def page_blocks(html: str) -> tuple[list[str], bool]:
     If it is, the blocks are those of the article. White space within a block
     is one space, and character references are decoded.
     """
-    every: list[str] = []
-    # Blocks of articles, and whether the article stands in an element named like boilerplate.
-    inside: list[tuple[str, bool]] = []
+    blocks, _, marked = _split_page(html)
+    return blocks, marked
+
+
+def _split_page(html: str) -> tuple[list[str], list[str], bool]:
+    """The blocks of ``page_blocks``, all other text blocks of the page, and whether its article is marked."""
+    # Each block, whether it is of an article, and whether that stands in an element named like boilerplate.
+    every: list[tuple[str, bool, bool]] = []
+    left_out: list[str] = []
     parts: list[str] = []
+    skipped_parts: list[str] = []
     # Open elements with their changes to the four counters below.
     stack: list[tuple[str, int, bool, bool, bool]] = []
     opened: Counter[str] = Counter()
@@ -98,9 +114,12 @@ def page_blocks(html: str) -> tuple[list[str], bool]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            every.append(text)
-            if articles:
-                inside.append((text, wrapped > 0))
+            every.append((text, articles > 0, wrapped > 0))
+        if skipped_parts:
+            text = " ".join(unescape("".join(skipped_parts)).split())
+            skipped_parts.clear()
+            if text:
+                left_out.append(text)
 
     def close(tags: frozenset[str]) -> None:
         """Close the innermost open element of these names, with all in it."""
@@ -122,8 +141,7 @@ def page_blocks(html: str) -> tuple[list[str], bool]:
         html = html[:cut_off.start()]
     while at < len(html):
         found = _TOKEN.search(html, at, last)
-        if not skipped:
-            parts.append(html[at:found.start() if found else len(html)])
+        (skipped_parts if skipped else parts).append(html[at:found.start() if found else len(html)])
         if not found:
             break
         at = found.end()
@@ -137,7 +155,7 @@ def page_blocks(html: str) -> tuple[list[str], bool]:
             continue
         tag = tag.lower()
         if tag == "br":
-            parts.append(" ")
+            (skipped_parts if skipped else parts).append(" ")
             continue
         if tag not in _INLINE:
             close_block()
@@ -177,7 +195,105 @@ def page_blocks(html: str) -> tuple[list[str], bool]:
             plain |= tag == "article" and not skipped and not wrapped
     close_block()
     # Next to an article that stands free, those in a sidebar are teasers.
-    return ([text for text, wrap in inside if not (plain and wrap)], True) if marked else (every, False)
+    kept = [not marked or article and not (plain and wrap) for _, article, wrap in every]
+    return ([text for (text, *_), keep in zip(every, kept) if keep],
+            left_out + [text for (text, *_), keep in zip(every, kept) if not keep], marked)
+
+
+def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        blocks, around, marked = zip(*[_split_page(html or "") for html in batch.column("html").to_pylist()]) if batch.num_rows else [()] * 3
+        yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(["\n\n".join(b) for b in blocks], pa.string()),
+                               pa.array(["\n\n".join(b) for b in around], pa.string()), pa.array(marked, pa.bool_())],
+                              ["page_id", "url", "text", "around", "marked"])
+
+
+_WINDOWS = "scope long, text_key long, key long, at long"
+
+
+def _window_batch(found: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Rows of ``_WINDOWS`` from the hashes and first words of each text's windows."""
+    columns = [np.concatenate([np.zeros(0, np.int64), *column]) for column in (
+        [np.full(len(key), scope) for scope, _, key, _ in found], [np.full(len(key), own) for _, own, key, _ in found],
+        [key.view(np.int64) for *_, key, _ in found], [at for *_, at in found])]
+    return pa.record_batch([pa.array(column.astype(np.int64)) for column in columns], ["scope", "text_key", "key", "at"])
+
+
+def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every few words in a row that lie in repeated strings, by their hash."""
+    for batch in batches:
+        out = []
+        for scope, own, text, found in zip(*(batch.column(c).to_pylist() for c in ("scope", "text_key", "text", "runs"))):
+            data = np.frombuffer(text.encode(), np.uint8)
+            pairs = np.concatenate([np.frombuffer(x, np.int64).reshape(2, -1) for x in found], axis=1)
+            open_bytes = np.concatenate([[0], np.cumsum(~covered(len(data), pairs[0], pairs[1] + REPEATED - 1))])
+            start, end, _ = word_bounds(data, np.array([0, len(data)]))
+            hashes = word_hashes(data, np.array([0, len(data)]))[0]
+            for first, stop in zip(*runs(open_bytes[end] == open_bytes[start])):
+                width = min(_WINDOW, stop - first)
+                key, _, at = windows(hashes[first:stop], np.array([0, stop - first]), width)
+                out.append((scope, own, key, at + first))
+        yield _window_batch(out)
+
+
+def _host_repeats(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Repeated windows of ``scope, text_key, text``, and those that a real share of the scope's pages hold.
+
+    Rows of one ``text_key`` are one page, reached by several addresses.
+    """
+    distinct = texts.groupBy("scope", "text_key").agg(F.min("text").alias("text")).withColumn("doc_id", F.col("scope"))
+    places = repeated_places(distinct, REPEATED, 24).withColumnRenamed("doc_id", "scope")
+    listed = (distinct.join(places, ["scope", "text_key"]).select("scope", "text_key", "text", "runs")
+              .mapInArrow(_repeated_windows, _WINDOWS))
+    pages_of = texts.groupBy("scope").agg(F.countDistinct("text_key").alias("pages"))
+    common = (listed.select("scope", "key", "text_key").distinct().groupBy("scope", "key").agg(F.count("*").alias("holders"))
+              .filter(F.col("holders") >= _LEAST_PAGES).join(pages_of, "scope")
+              .filter(F.col("holders") >= _SHARE * F.col("pages")).select("scope", "key"))
+    return listed, common
+
+
+def _boilerplate_in_articles(articles: DataFrame, common: DataFrame) -> DataFrame:
+    """Where several articles of a host hold windows that are common around its articles: ``scope, text_key, places``."""
+    def keys(batch: pa.RecordBatch) -> np.ndarray:
+        # The sketch tells keys that it has met twice.
+        return np.repeat(_scoped(batch.column("key").to_numpy(), batch.column("scope").to_numpy()), 2)
+
+    sketch = repeated_keys(common, keys, 24)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column("text"))
+            hashes, before = word_hashes(data, offsets)
+            key, _, at = windows(hashes, before, _WINDOW)
+            row = np.searchsorted(before, at, side="right") - 1
+            scope, own = (batch.column(c).to_numpy()[row] for c in ("scope", "text_key"))
+            held = maybe_repeated(sketch.value, _scoped(key, scope))
+            yield pa.record_batch([pa.array(c[held]) for c in (scope, own, key.view(np.int64), at - before[row])],
+                                  ["scope", "text_key", "key", "at"])
+
+    met = articles.select("scope", "text_key", "text").mapInArrow(search, _WINDOWS).join(common, ["scope", "key"])
+    several = (met.select("scope", "key", "text_key").distinct().groupBy("scope", "key").agg(F.count("*").alias("holders"))
+               .filter(F.col("holders") >= _LEAST_PAGES).select("scope", "key"))
+    return met.join(several, ["scope", "key"]).groupBy("scope", "text_key").agg(F.collect_set("at").alias("places"))
+
+
+def _scoped(key: np.ndarray, scope: np.ndarray) -> np.ndarray:
+    return key.view(np.uint64) ^ mix(scope.view(np.uint64))
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without the words at their places; a marked article loses whole blocks only."""
+    for batch in batches:
+        texts = []
+        for text, found, marked in zip(*(batch.column(c).to_pylist() for c in ("text", "places", "marked"))):
+            if found:
+                blocks = [block.split() for block in text.split("\n\n")]
+                at = np.array(found)
+                gone = iter(covered(sum(map(len, blocks)) + _WINDOW, at, at + _WINDOW).tolist())
+                left = [[word for word in block if not next(gone)] for block in blocks]
+                text = "\n\n".join(" ".join(block if marked else rest) for block, rest in zip(blocks, left) if rest)
+            texts.append(text)
+        yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -186,61 +302,26 @@ def page_texts(pages: DataFrame) -> DataFrame:
     Null and empty pages, and those that hold boilerplate alone, have an
     empty text. Pages of a null or unreadable address share one host.
     """
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [page_blocks(html or "") for html in batch.column("html").to_pylist()]
-            yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(["\n\n".join(b) for b, _ in found], pa.string()),
-                                   pa.array([m for _, m in found], pa.bool_())], ["page_id", "url", "text", "marked"])
-
-    read_pages = snapshot(pages.sparkSession, pages.select("page_id", "url", "html").mapInArrow(
-        read, "page_id long, url string, text string, marked boolean"), "pages")
+    spark = pages.sparkSession
+    path = work_folder(spark, "pages")
+    (pages.select("page_id", "url", "html")
+     .mapInArrow(_read_pages, "page_id long, url string, text string, around string, marked boolean")
+     .write.option("compression", "zstd").parquet(path))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//([^/?#]*)", 1))
-    doubtful = read_pages.filter("not marked").select(
-        "page_id", "url", "text", F.xxhash64(host).alias("scope"), F.xxhash64("text").alias("text_key"))
-    # A page reached by several addresses is one page of its host.
-    distinct = doubtful.select(F.col("scope").alias("doc_id"), "text_key", "text", "scope").dropDuplicates(["doc_id", "text_key"])
-    repeated = distinct.join(repeated_places(distinct, REPEATED, 24).withColumnRenamed("doc_id", "scope"), ["scope", "text_key"])
-
-    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every few words in a row that lie in repeated strings, by their hash."""
-        for batch in batches:
-            out: tuple[list[np.ndarray], ...] = ([], [], [], [])
-            for scope, own, text, found in zip(*(batch.column(c).to_pylist() for c in ("scope", "text_key", "text", "runs"))):
-                data = np.frombuffer(text.encode(), np.uint8)
-                pairs = np.concatenate([np.frombuffer(x, np.int64).reshape(2, -1) for x in found], axis=1)
-                open_bytes = np.concatenate([[0], np.cumsum(~covered(len(data), pairs[0], pairs[1] + REPEATED - 1))])
-                start, end, _ = word_bounds(data, np.array([0, len(data)]))
-                hashes = word_hashes(data, np.array([0, len(data)]))[0]
-                for first, stop in zip(*runs(open_bytes[end] == open_bytes[start])):
-                    width = min(_WINDOW, stop - first)
-                    key, _, at = windows(hashes[first:stop], np.array([0, stop - first]), width)
-                    for column, values in zip(out, (np.full(len(key), scope), np.full(len(key), own), key.view(np.int64), at + first)):
-                        column.append(values)
-            yield pa.record_batch([pa.array(np.concatenate([np.zeros(0, np.int64), *column]).astype(np.int64)) for column in out],
-                                  ["scope", "text_key", "key", "at"])
+    keyed = spark.read.parquet(path).withColumns({"scope": F.xxhash64(host), "text_key": F.xxhash64("text")})
+    doubtful, articles = keyed.filter("not marked"), keyed.filter("marked")
 
-    listed = repeated.select("scope", "text_key", "text", "runs").mapInArrow(list_windows, "scope long, text_key long, key long, at long")
-    pages_of = distinct.groupBy("scope").agg(F.count("*").alias("pages"))
-    common = (listed.select("scope", "key", "text_key").distinct().groupBy("scope", "key").agg(F.count("*").alias("holders"))
-              .filter(F.col("holders") >= _LEAST_PAGES).join(pages_of, "scope")
-              .filter(F.col("holders") >= _SHARE * F.col("pages")).select("scope", "key"))
+    listed, common = _host_repeats(doubtful.select("scope", "text_key", "text"))
     places = listed.join(common, ["scope", "key"]).groupBy("scope", "text_key").agg(F.collect_set("at").alias("places"))
+    around = snapshot(spark, _host_repeats(articles.select("scope", "text_key", F.col("around").alias("text")))[1], "page_repeats")
+    # Few articles hold boilerplate; as a stored table of known size they spare the other texts a shuffle.
+    in_articles = snapshot(spark, _boilerplate_in_articles(articles, around), "article_repeats")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for text, found in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist()):
-                if found:
-                    blocks = [block.split() for block in text.split("\n\n")]
-                    at = np.array(found)
-                    gone = iter(covered(sum(map(len, blocks)) + _WINDOW, at, at + _WINDOW).tolist())
-                    text = "\n\n".join(filter(None, (" ".join([word for word in block if not next(gone)]) for block in blocks)))
-                texts.append(text)
-            yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
-
-    cleaned = (doubtful.join(places, ["scope", "text_key"], "left").select("page_id", "url", "text", "places")
-               .mapInArrow(cut, "page_id long, url string, text string"))
-    return read_pages.filter("marked").select("page_id", "url", "text").unionAll(cleaned)
+    def cleaned(texts: DataFrame, found: DataFrame) -> DataFrame:
+        return (texts.join(found, ["scope", "text_key"], "left").select("page_id", "url", "text", "places", "marked")
+                .mapInArrow(_cut, "page_id long, url string, text string"))
+
+    return cleaned(articles, in_articles).unionAll(cleaned(doubtful, places))
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,3 +96,18 @@ def test_a_page_of_two_addresses_keeps_its_text(spark):
     rows = [(i, f"http://one.example.com/page{end}", f"<div><p>{text}</div>") for i, end in enumerate(["", "?utm_source=feed", "#top"])]
     got = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert sorted((r.page_id, r.text) for r in got) == [(i, text) for i in range(3)]
+
+
+@pytest.mark.parametrize("known", [True, False])
+def test_marked_articles_lose_what_the_host_repeats_around_them(spark, known):
+    notice = "Support our newsroom today and read every story without any interruption for a month."
+    story = "A story that the host prints in several versions, which differ in a few words at their end only."
+    own = lambda i: f"Report {i} tells what happened on day {i} in town number {i}, as seen by witness {i}. {notice if i == 0 else ''}".strip()
+    html = lambda i: (f"<article><p>{own(i)}</p>{f'<p>{notice}</p>' if i < 4 else ''}<p>{story}</p></article>"
+                      f"<footer>{notice if known and i > 3 else i}</footer>")
+    rows = [(i, f"http://one.example.com/{i}", html(i)) for i in range(10)]
+    # On another host only one article has the notice that stands around the others.
+    rows += [(i + 10, f"http://two.example.com/{i}", html(i)) for i in range(3, 10)]
+    got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "\n\n".join([own(i % 10), *([notice] if i == 13 or i < 4 and not known else []), story])
+                   for i in [*range(10), *range(13, 20)]}
