@@ -1,16 +1,14 @@
 """Adaptive range coder for token ids, with mixed order-0 to order-2 predictions.
 
-Ids are cut into blocks of a fixed length. Every block starts from the same
+Ids are cut into blocks of equal length. Every block starts from the same
 model and carries its own CRC-32, so a damaged block doesn't touch others.
-A segment's head lists its ids by frequency and how often they occur, so
-that no block has to learn that again.
 
 Within a block the two last ids (order 2) and the last id (order 1) each
-predict the id that followed them before. A prediction's chance is learned
-by how often it has held; a learned weight mixes the two into one
-distribution over ids. What they leave goes to order 0: a learned
-distribution over buckets of about equally frequent ids; the place in the bucket follows plainly.
-The mixture drives a 48-bit range coder that writes 16-bit words.
+predict the id that followed them before. How often such predictions hold,
+by how often in a row both have held and whether they agree, mixes them with
+order 0, the frequencies of the single ids. A segment's head lists both
+kinds of frequencies, so that no block has to learn them again. The mixture
+drives a 62-bit range coder that writes 32-bit words.
 
 All arithmetic is on integers, so every machine decodes alike. The blocks of
 a segment are coded side by side, one numpy lane each.
@@ -24,280 +22,233 @@ from zlib import crc32
 import numpy as np
 import zstandard
 
-BLOCK = 2048
-_MAGIC = b"CMR2"
-# Magic, length of a block, different ids, ids in all, and bytes of the list of different ids.
+BLOCK = 1024
+_MAGIC = b"CMR3"
+# Magic, length of a block, different ids, ids in all, and bytes of the packed lists.
 _HEADER = struct.Struct("<4sIIII")
-# What the counts of all buckets add up to at the start of a block, about.
-_START = 1 << 10
 _ONE = 1 << 16
-_TABLE_BITS = 11
-_MOST_SEEN = 7
-_LEAST_RANGE = 1 << 32
+# The least share of order 0 keeps the range wide enough for its frequencies.
+_LEAST_REST = 1 << 10
+_MOST_DIFFERENT = 1 << 23
+_SCALE = 1 << 18
+_LEAST_RANGE = 1 << 30
+_CELLS = 32
+_COMMON = 256
 
 
 class BadBlock(ValueError):
     """A block doesn't decode to the ids that its checksum was made of."""
 
 
-class _Model:
-    """Predictions of all lanes; ``predict`` and then ``update`` for every place."""
-
-    def __init__(self, lanes: int, start: np.ndarray):
-        self.table = np.arange(lanes, dtype=np.int64) << _TABLE_BITS
-        self.row = np.arange(lanes, dtype=np.int64) * (_MOST_SEEN + 1)
-        self.last = [np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)]
-        self.guess = [np.zeros(lanes << _TABLE_BITS, np.int32) for _ in range(2)]
-        self.seen = [np.zeros(lanes << _TABLE_BITS, np.int8) for _ in range(2)]
-        # Chance that a prediction holds, by how often in a row it has held.
-        chance = np.arange(_MOST_SEEN + 1) * _ONE // (_MOST_SEEN + 3)
-        self.chance = [np.tile(chance, lanes) for _ in range(2)]
-        self.weight = np.full(lanes * (_MOST_SEEN + 1), _ONE // 2)
-        # Frequencies of the buckets, a column for each lane.
-        self.counts = np.repeat(start.astype(np.int32)[:, None], lanes, axis=1)
-        self.running = np.empty_like(self.counts)
-        self.total = self.counts.sum(axis=0, dtype=np.int64)
-
-    def predict(self, n: int) -> tuple[np.ndarray, ...]:
-        """The ids that orders 2 and 1 predict in the first ``n`` lanes, and their shares."""
-        one, two = self.last[0][:n], self.last[1][:n]
-        keep = (1 << _TABLE_BITS) - 1
-        slots = ((one * 0x9E3779B1 + two * 0x85EBCA6B >> 15) & keep, (one * 0x9E3779B1 >> 15) & keep)
-        self.slot = [self.table[:n] + s for s in slots]
-        self.said = [g[s] for g, s in zip(self.guess, self.slot)]
-        self.held = [c[s] for c, s in zip(self.seen, self.slot)]
-        self.cell = [self.row[:n] + c for c in self.held]
-        share = self.weight[self.cell[0]]
-        a = self.chance[0][self.cell[0]] * share >> 16
-        b = self.chance[1][self.cell[1]] * (_ONE - share) >> 16
-        self.same = self.said[0] == self.said[1]
-        return self.said[0], self.said[1], np.where(self.same, a + b, a), np.where(self.same, 0, b)
-
-    def update(self, ids: np.ndarray) -> None:
-        right = [said == ids for said in self.said]
-        for k in range(2):
-            cell, held = self.cell[k], self.held[k]
-            old = self.chance[k][cell]
-            self.chance[k][cell] = np.where(held > 0, old + ((right[k] * (_ONE - 64) - old) >> 4), 0)
-            self.guess[k][self.slot[k]] = ids
-            self.seen[k][self.slot[k]] = np.where(right[k], np.minimum(held + 1, _MOST_SEEN), 1)
-        toward = (right[0].view(np.int8) - right[1].view(np.int8)).astype(np.int64)
-        weight = self.weight[self.cell[0]]
-        self.weight[self.cell[0]] = np.minimum(np.maximum(weight + toward * 2048, 2048), _ONE - 2048)
-        n = len(ids)
-        self.last[1][:n] = self.last[0][:n]
-        self.last[0][:n] = ids
-
-    def sums(self) -> np.ndarray:
-        """Frequencies of each bucket and those before it; row by row, as ``cumsum`` is slow along columns."""
-        np.copyto(self.running[0], self.counts[0])
-        for k in range(1, len(self.counts)):
-            np.add(self.running[k - 1], self.counts[k], out=self.running[k])
-        return self.running
-
-    def update_counts(self, lanes: np.ndarray, bucket: np.ndarray) -> None:
-        self.counts[bucket, lanes] += 24
-        self.total[lanes] += 24
-        full = np.flatnonzero(self.total > 1 << 14)
-        if len(full):
-            self.counts[:, full] = (self.counts[:, full] >> 1) + 1
-            self.total[full] = self.counts[:, full].sum(axis=0)
-
-
-# Ids are numbered by frequency. A bucket holds the numbers of one bit length that agree in the bits after the first.
-_FINE = 2
-
-
-def _bucket_count(id_bits: int) -> int:
-    return (id_bits + 1) << _FINE
-
-
-def _bucket(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bucket of each id, how many low bits the bucket leaves open, and those bits."""
-    size = np.frexp(ids.astype(np.float64))[1].astype(np.int64)
-    open_bits = np.maximum(size - 1 - _FINE, 0)
-    top = (ids >> open_bits) & (1 << _FINE) - 1
-    return (size << _FINE) + top, open_bits, ids & (1 << open_bits) - 1
-
-
-def _from_bucket(bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The known upper bits of an id, and how many low bits follow."""
-    size, top = bucket >> _FINE, bucket & (1 << _FINE) - 1
-    open_bits = np.maximum(size - 1 - _FINE, 0)
-    return np.where(size > _FINE, (1 << _FINE) + top, top), open_bits
-
-
-class _Writer:
-    def __init__(self, lanes: int, places: int):
-        self.low = np.zeros(lanes, np.int64)
-        self.range = np.full(lanes, 1 << 48)
-        self.words = np.zeros((lanes, places), np.int32)
-        self.n = np.zeros(lanes, np.int64)
-
-    def code(self, lanes: np.ndarray, unit: np.ndarray, first: np.ndarray, share: np.ndarray) -> None:
-        low, wide = self.low[lanes] + unit * first, unit * share
-        short = np.flatnonzero(wide < _LEAST_RANGE)
-        to = lanes[short]
-        # A carry stays in bit 16 of the word until the end.
-        self.words[to, self.n[to]] = low[short] >> 32
-        self.n[to] += 1
-        low[short] = (low[short] & 0xFFFFFFFF) << 16
-        wide[short] <<= 16
-        self.low[lanes], self.range[lanes] = low, wide
-
-    def end(self) -> tuple[np.ndarray, np.ndarray]:
-        lanes = np.arange(len(self.low))
-        for _ in range(3):
-            self.words[lanes, self.n] = self.low >> 32
-            self.low = (self.low & 0xFFFFFFFF) << 16
-            self.n += 1
-        for k in range(int(self.n.max(initial=0)) - 1, 0, -1):
-            self.words[:, k - 1] += self.words[:, k] >> 16
-        return self.words.astype(np.uint16), self.n
-
-
-class _Reader:
-    def __init__(self, words: np.ndarray):
-        self.words = words
-        self.code = (words[:, 0] << 32) + (words[:, 1] << 16) + words[:, 2]
-        self.range = np.full(len(words), 1 << 48)
-        self.n = np.full(len(words), 3)
-
-    def take(self, lanes: np.ndarray, unit: np.ndarray, first: np.ndarray, share: np.ndarray) -> None:
-        code, wide = self.code[lanes] - unit * first, unit * share
-        short = np.flatnonzero(wide < _LEAST_RANGE)
-        of = lanes[short]
-        code[short] = (code[short] << 16) + self.words[of, np.minimum(self.n[of], self.words.shape[1] - 1)]
-        self.n[of] += 1
-        wide[short] <<= 16
-        self.code[lanes], self.range[lanes] = code, wide
-
-
-def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different ids, most frequent buckets first; each id's number among them; and the buckets' first counts."""
-    found, at, times = np.unique(ids, return_inverse=True, return_counts=True)
-    bucket = _bucket(np.arange(len(found)))[0]
-    # Within a bucket ids ascend, so that their differences are small.
-    names = found[np.argsort(-times, kind="stable")]
-    names = names[np.lexsort((names, bucket))]
-    number = np.empty(len(found), np.int64)
-    number[np.searchsorted(found, names)] = np.arange(len(found))
-    numbers = number[at]
-    counts = np.bincount(bucket[numbers], minlength=_bucket_count(max(len(found) - 1, 0).bit_length()))
-    return names, numbers, counts * _START // max(len(ids), 1) + 1
-
-
-def _pieces(bits: np.ndarray) -> list[np.ndarray]:
-    """Plain bits are coded at most 16 at a time."""
-    last = np.minimum(bits, 16)
-    return [part for part in (bits - last, last) if part.any()]
+def _contexts(before: np.ndarray, last: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places that orders 2 and 1 keep for what follows these numbers; ``places`` is a power of two."""
+    one = last * 0x1E3779B1
+    return one + before * 0x45EBCA6B >> 16 & places - 1, one >> 16 & places - 1
+
+
+def _likely(numbers: np.ndarray, places: int) -> np.ndarray:
+    """Which of the most frequent numbers follows most often in each place of orders 2 and 1."""
+    following = numbers[2:]
+    common = np.flatnonzero(following < _COMMON)
+    return np.stack([
+        np.bincount(at[common] * _COMMON + following[common], minlength=places * _COMMON).reshape(places, -1).argmax(1)
+        for at in _contexts(numbers[:-2], numbers[1:-1], places)])
+
+
+class _Predictions:
+    """What orders 2 and 1 predict in every lane; ``predict`` and then ``update`` for every place.
+
+    An entry is four times the predicted number plus how often in a row it has held, at most 3.
+    """
+
+    _held = np.array([1, 2, 3, 3, 1], np.int32)
+
+    def __init__(self, lanes: int, likely: np.ndarray):
+        self.places = likely.shape[1]
+        self.lane = np.arange(lanes) * self.places
+        self.two, self.one = (np.tile(numbers.astype(np.int32) << 2, lanes) for numbers in likely)
+        self.at_two = self.at_one = self.lane
+        self.last = np.zeros(lanes, np.int32)
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The entries of both orders, and the cell of the mixture that they belong to."""
+        self.said_two, self.said_one = self.two.take(self.at_two), self.one.take(self.at_one)
+        agree = (self.said_two ^ self.said_one) < 4
+        return self.said_two, self.said_one, (agree * np.int32(16)) + ((self.said_two & 3) << 2) + (self.said_one & 3)
+
+    def update(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Learn the true numbers; tells where order 2 and order 1 were right."""
+        entry = numbers << 2
+        off_two, off_one = self.said_two ^ entry, self.said_one ^ entry
+        self.two[self.at_two] = entry + self._held.take(np.minimum(off_two, 4))
+        self.one[self.at_one] = entry + self._held.take(np.minimum(off_one, 4))
+        at_two, at_one = _contexts(self.last, numbers, self.places)
+        self.at_two, self.at_one = at_two + self.lane, at_one + self.lane
+        self.last = numbers
+        return off_two < 4, off_one < 4
+
+
+def _counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ids, most frequent first; their scaled frequencies; and each id's number among them."""
+    if int(ids.max(initial=0)) < _MOST_DIFFERENT:
+        times, at = np.bincount(ids), ids
+        found = np.flatnonzero(times)
+        times = times[found]
+    else:
+        found, at, times = np.unique(ids, return_inverse=True, return_counts=True)
+    share = np.maximum(times * _SCALE // max(len(ids), 1), 1)
+    # Among equally frequent ids the order ascends, so that their differences are small.
+    order = np.argsort(-share, kind="stable")
+    number = np.empty(int(at.max(initial=0)) + 1, np.int32)
+    number[found[order] if at is ids else order] = np.arange(len(found), dtype=np.int32)
+    return found[order], share[order], number[at]
+
+
+def _mixture(seen: np.ndarray) -> np.ndarray:
+    """Where the shares of order 2, order 1 and order 0 end in each cell, from how often each was right."""
+    share = seen * (_ONE - _LEAST_REST - 2) // np.maximum(seen.sum(axis=1, keepdims=True), 1)
+    two = share[:, 0] + 1
+    return np.stack([two, two + share[:, 1] + 1], axis=1)
+
+
+def _shares(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First place and width of each order's share, three to a cell."""
+    edges = np.pad(ends.astype(np.int64), ((0, 0), (1, 1)))
+    edges[:, 3] = _ONE
+    return edges[:, :3].ravel(), np.diff(edges, axis=1).ravel()
+
+
+def _frequencies(share: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """First place and width of each number in order 0, and the sum; one more entry is for ids of other orders."""
+    ends = np.cumsum(share, dtype=np.int64)
+    return np.append(ends - share, 0), np.append(share, 0).astype(np.int64), int(ends[-1])
+
+
+def _pack(*lists: np.ndarray) -> bytes:
+    numbers = np.concatenate([part.astype("<u4") for part in lists])
+    return zstandard.ZstdCompressor(6, write_checksum=True).compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def encode(ids: np.ndarray, block: int = BLOCK) -> bytes:
-    """The bytes of one segment: a header, then the length, checksum and words of every block."""
+    """The bytes of one segment: a header, packed lists, then the checksums and words of all blocks."""
     ids = np.ascontiguousarray(ids, np.uint32)
     if len(ids) and int(ids.max()) >= 1 << 31:
         raise ValueError("ids must be below 2**31")
+    if not len(ids):
+        return _HEADER.pack(_MAGIC, block, 0, 0, 0)
+    names, share, numbers = _counted(ids)
+    if len(names) > _MOST_DIFFERENT:
+        raise ValueError(f"a segment can't hold more than {_MOST_DIFFERENT} different ids")
     lanes = -(-len(ids) // block)
-    names, numbers, start = _numbered(ids)
-    steps = np.diff(names, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T
-    listed = zstandard.compress(start.astype("<u2").tobytes() + steps.tobytes(), 9)
-    head = _HEADER.pack(_MAGIC, block, len(names), len(ids), len(listed)) + listed
-    if not lanes:
-        return head
-    rows = np.zeros((lanes, block), np.int64)
+    block = -(-len(ids) // lanes)
+    rows = np.zeros((lanes, block), np.int32)
     rows.ravel()[:len(ids)] = numbers
     columns = np.ascontiguousarray(rows.T)
-    model, out = _Model(lanes, start), _Writer(lanes, block * 4 + 8)
-    tail = len(ids) - (lanes - 1) * block
-    every = np.arange(lanes)
+
+    # Which order gives each id, three to a cell of the mixture.
+    chosen = np.empty((block, lanes), np.uint8)
+    likely = _likely(numbers, 1 << max(block - 1, 1).bit_length())
+    model = _Predictions(lanes, likely)
     for k in range(block):
-        n = lanes if k < tail else lanes - 1
-        if not n:
-            break
-        now = columns[k, :n]
-        two, one, a, b = model.predict(n)
-        is_two, is_one = two == now, one == now
-        rest = ~(is_two & (a > 0) | is_one & (b > 0))
-        first = np.where(rest, a + b, np.where(is_two & (a > 0), 0, a))
-        share = np.where(rest, _ONE - a - b, np.where(is_two & (a > 0), a, b))
-        out.code(every[:n], out.range[:n] >> 16, first, share)
-        left = np.flatnonzero(rest)
-        if len(left):
-            bucket, bits, low = _bucket(now[left])
-            sums = model.sums()
-            own = model.counts[bucket, left].astype(np.int64)
-            out.code(left, out.range[left] // model.total[left], sums[bucket, left] - own, own)
-            for part in _pieces(bits):
-                bits = bits - part
-                out.code(left, out.range[left] >> part, low >> bits & (1 << part) - 1, np.ones_like(part))
-            model.update_counts(left, bucket)
-        model.update(now)
-    words, n = out.end()
-    sums = np.array([crc32(ids[k:k + block].astype("<u4").tobytes()) for k in range(0, len(ids), block)], "<u4")
-    held = words[np.arange(words.shape[1]) < n[:, None]]
-    return b"".join([head, n.astype("<u4").tobytes(), sums.tobytes(), held.astype("<u2").tobytes()])
+        cell = model.predict()[2]
+        two, one = model.update(columns[k])
+        chosen[k] = cell * 3 + np.where(two, 0, 2 - one)
+    ends = _mixture(np.bincount(chosen.ravel(), minlength=3 * _CELLS).reshape(-1, 3))
+    first, wide = _shares(ends)
+    first_id, wide_id, total = _frequencies(share)
+    by_rest = np.arange(3 * _CELLS) % 3 == 2
+
+    low, width = np.zeros(lanes, np.int64), np.full(lanes, 1 << 62)
+    # An id takes at most one word. A carry stays in bit 32 of the word until the end.
+    words = np.zeros((lanes, block + 1), np.int64)
+    flat, start = words.ravel(), np.arange(lanes) * (block + 1)
+    at = start.copy()
+    for k in range(block):
+        choice = chosen[k].astype(np.int64)
+        unit = width >> 16
+        low += unit * first.take(choice)
+        width = unit * wide.take(choice)
+        unit = width // total
+        rest = by_rest.take(choice)
+        number = np.where(rest, columns[k], np.int64(len(names)))
+        low += unit * first_id.take(number)
+        width = np.where(rest, unit * wide_id.take(number), width)
+        short = np.flatnonzero(width < _LEAST_RANGE)
+        now, to = low[short], at[short]
+        flat[to] = now >> 30
+        at[short] = to + 1
+        low[short] = (now & _LEAST_RANGE - 1) << 32
+        width[short] <<= 32
+    # The range holds a number whose last 30 bits are zero, so one word ends a block.
+    flat[at] = low + _LEAST_RANGE - 1 >> 30
+    n = at - start + 1
+    for k in range(int(n.max()) - 1, 0, -1):
+        words[:, k - 1] += words[:, k] >> 32
+    held = words[np.arange(block + 1) < n[:, None]]
+    sums = np.array([crc32(ids[k:k + block]) for k in range(0, lanes * block, block)], "<u4")
+    lists = _pack(ends.ravel(), likely.ravel(), n, np.diff(share, prepend=0), np.diff(names.astype(np.int64), prepend=0))
+    return b"".join([_HEADER.pack(_MAGIC, block, len(names), len(ids), len(lists)), lists,
+                     sums.tobytes(), held.astype("<u4").tobytes()])
 
 
 def decode(data: bytes) -> np.ndarray:
     """The ids of a segment; raises ``BadBlock`` if a block doesn't match its checksum."""
-    magic, block, different, total, listed = _HEADER.unpack_from(data)
+    magic, block, different, total_ids, listed = _HEADER.unpack_from(data)
     if magic != _MAGIC:
         raise BadBlock("not a segment of coded ids")
-    lanes = -(-total // block)
-    if not lanes:
+    if not total_ids:
         return np.zeros(0, np.uint32)
+    lanes = -(-total_ids // block)
     at = _HEADER.size + listed
     try:
-        head = np.frombuffer(zstandard.decompress(data[_HEADER.size:at]), np.uint8)
+        planes = np.frombuffer(zstandard.decompress(data[_HEADER.size:at]), np.uint8)
     except zstandard.ZstdError as damage:
         raise BadBlock("the list of ids is damaged") from damage
-    edge = 2 * _bucket_count((different - 1).bit_length())
-    start = head[:edge].view("<u2")
-    names = np.ascontiguousarray(head[edge:].reshape(4, -1).T).view("<u4").ravel().cumsum(dtype=np.uint32)
-    n = np.frombuffer(data, "<u4", lanes, at).astype(np.int64)
-    sums = np.frombuffer(data, "<u4", lanes, at + 4 * lanes)
-    held = np.frombuffer(data, "<u2", int(n.sum()), at + 8 * lanes)
-    words = np.zeros((lanes, int(n.max()) + 1), np.int64)
-    words[np.arange(words.shape[1]) < n[:, None]] = held
-    model, source = _Model(lanes, start), _Reader(words)
-    columns = np.zeros((block, lanes), np.int64)
-    tail = total - (lanes - 1) * block
-    every = np.arange(lanes)
+    lists = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
+    places = 1 << max(block - 1, 1).bit_length()
+    ends, likely, n, share, names = np.split(lists, np.cumsum([2 * _CELLS, 2 * places, lanes, different]))
+    ends, n = ends.reshape(-1, 2).astype(np.int64), n.astype(np.int64)
+    share, names = share.cumsum(dtype=np.uint32), names.cumsum(dtype=np.uint32)
+    sums = np.frombuffer(data, "<u4", lanes, at)
+    # Two zero words stand behind each block's own, as the coder reads ahead.
+    held = np.frombuffer(data, "<u4", int(n.sum()), at + 4 * lanes)
+    words = np.zeros(len(held) + 2 * lanes, np.int64)
+    start = np.cumsum(n + 2) - n - 2
+    words[np.arange(len(held)) + np.repeat(2 * np.arange(lanes), n)] = held
+
+    (first, wide), (first_id, wide_id, total) = _shares(ends), _frequencies(share)
+    end_two, end_one = (np.ascontiguousarray(column) for column in ends.T)
+    number_at = np.repeat(np.arange(different, dtype=np.int32), share)
+    model = _Predictions(lanes, likely.reshape(2, -1))
+    # The code has 62 bits: one word and the upper 30 bits of the next; two bits wait for the next word.
+    code, width = (words[start] << 30) + (words[start + 1] >> 2), np.full(lanes, 1 << 62)
+    at = start + 1
+    columns = np.empty((block, lanes), np.int32)
     for k in range(block):
-        m = lanes if k < tail else lanes - 1
-        if not m:
-            break
-        two, one, a, b = model.predict(m)
-        unit = source.range[:m] >> 16
-        place = source.code[:m] // unit
-        in_two, rest = place < a, place >= a + b
-        first = np.where(rest, a + b, np.where(in_two, 0, a))
-        share = np.where(rest, _ONE - a - b, np.where(in_two, a, b))
-        source.take(every[:m], unit, first, share)
-        now = np.where(in_two, two, one).astype(np.int64)
-        left = np.flatnonzero(rest)
-        if len(left):
-            sums_of = model.sums()
-            unit = source.range[left] // model.total[left]
-            place = np.zeros(lanes, np.int32)
-            place[left] = source.code[left] // unit
-            bucket = np.minimum(np.count_nonzero(sums_of <= place, axis=0)[left], len(sums_of) - 1)
-            own = model.counts[bucket, left].astype(np.int64)
-            source.take(left, unit, sums_of[bucket, left] - own, own)
-            value, bits = _from_bucket(bucket)
-            for part in _pieces(bits):
-                unit = source.range[left] >> part
-                low = np.minimum(source.code[left] // unit, (1 << part) - 1)
-                source.take(left, unit, low, np.ones_like(part))
-                value = (value << part) + low
-            now[left] = value
-            model.update_counts(left, bucket)
+        said_two, said_one, cell = model.predict()
+        cell = cell.astype(np.int64)
+        unit = width >> 16
+        place = code // unit
+        order = (place >= end_two.take(cell)).view(np.int8) + (place >= end_one.take(cell)).view(np.int8)
+        choice = cell * 3 + order
+        code -= unit * first.take(choice)
+        width = unit * wide.take(choice)
+        unit = width // total
+        rest = order == 2
+        number = number_at.take(code // np.maximum(unit, 1), mode="clip")
+        slot = np.where(rest, number, np.int64(different))
+        code -= unit * first_id.take(slot)
+        width = np.where(rest, unit * wide_id.take(slot), width)
+        now = np.where(rest, number, np.where(order == 0, said_two, said_one) >> 2)
+        short = np.flatnonzero(width < _LEAST_RANGE)
+        of = at[short]
+        code[short] = (code[short] << 32) + ((words.take(of, mode="clip") & 3) << 30) + (words.take(of + 1, mode="clip") >> 2)
+        at[short] = of + 1
+        width[short] <<= 32
         model.update(now)
-        columns[k, :m] = now
-    # In a damaged block a number can be too large.
-    ids = names[np.minimum(np.ascontiguousarray(columns.T).ravel()[:total], different - 1)]
+        columns[k] = now
+    ids = names.take(np.ascontiguousarray(columns.T).ravel()[:total_ids], mode="clip")
     for k in range(lanes):
-        if crc32(ids[k * block:(k + 1) * block].astype("<u4").tobytes()) != sums[k]:
+        if crc32(ids[k * block:(k + 1) * block]) != sums[k]:
             raise BadBlock(f"block {k} is damaged")
     return ids

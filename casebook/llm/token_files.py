@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -28,41 +27,105 @@ from casebook.session import work_folder
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 _SEGMENT_IDS = 1 << 21
-_BATCH_BYTES = 1 << 21
-_UNIT = re.compile(r"(?= [^\W_])")
+_BATCH_BYTES = 1 << 23
+# How many words are tokenized as one text, and how many such texts at once.
+_LINES = 64
+# The characters by which byte-level vocabularies write the bytes.
+_PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_CHARACTERS = {byte: chr(byte) for byte in _PLAIN} | {
+    byte: chr(256 + i) for i, byte in enumerate(sorted({*range(256)}.difference(_PLAIN)))}
+# Bytes that can't start white space: not ASCII's, nor those that start U+0085, U+00A0, U+1680, U+2000 to U+205F or U+3000.
+_NO_SPACE = np.isin(np.arange(256), [*range(33), 127, 0xC2, 0xE1, 0xE2, 0xE3], invert=True)
 _SEGMENT = ("part int, before long, doc_ids array<long>, lengths array<long>, ids binary")
 
 
+def _unit_starts(data: np.ndarray) -> np.ndarray:
+    """Marks bytes of UTF-8 text at which byte-level splitting starts a token, whatever stands before and after.
+
+    These are a space before anything but white space, and what follows a word and is no letter.
+    Not all such places are marked: bytes that could belong to white space or letters beyond ASCII are left out.
+    """
+    starts = np.zeros(len(data) + 1, bool)
+    letter = (data | 32) - np.uint8(97) < 26
+    after = letter.copy()
+    # U+00C0 to U+024F are letters, but for the signs of multiplication and division.
+    after[1:] |= (data[:-1] - np.uint8(0xC3) < 7) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    starts[1:-1] = after[:-1] & ~letter[1:] & (data[1:] < 128)
+    starts[:-2] |= (data[:-1] == 32) & _NO_SPACE[data[1:]]
+    return starts[:-1]
+
+
 class _Encoder:
     """Ids of texts as little-endian 32-bit integers; keeps those of words it has met."""
 
-    most_kept = 200_000
+    most_kept = 500_000
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         form = json.loads(definition)
         split = form.get("pre_tokenizer") or {}
-        # Byte-level splitting always starts a token at a space before a letter or digit,
-        # so a text's ids are those of its pieces between such places.
         self.by_unit = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                        and not split.get("add_prefix_space") and not form.get("normalizer")
-                        and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in form["added_tokens"]))
-        self.kept: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                        and not split.get("add_prefix_space") and not form.get("normalizer"))
+        self.added = [token["content"] for token in form["added_tokens"]]
+        # Words are given to the same model with their bytes already written as its characters, a line each.
+        form["pre_tokenizer"] = {"type": "Split", "pattern": {"String": _CHARACTERS[10]}, "behavior": "Isolated",
+                                 "invert": False}
+        self.words = Tokenizer.from_str(json.dumps(form)) if self.by_unit else None
+        self.line_end = self.tokenizer.token_to_id(_CHARACTERS[10])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.kept: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, units: list[str]) -> None:
+        """Keep the ids of new units. Words, which are never split further, are tokenized many at a time."""
+        words = [unit for unit in units if unit.removeprefix(" ").isalpha()]
+        others = [unit for unit in units if not unit.removeprefix(" ").isalpha()]
+        found = [np.zeros(0, "<u4")]
+        for k in range(0, len(words), _LINES * _LINES):
+            texts = ["\n".join([*words[i:i + _LINES], ""]).encode().decode("latin-1").translate(_CHARACTERS)
+                     for i in range(k, min(k + _LINES * _LINES, len(words)), _LINES)]
+            found += [np.array(e.ids, "<u4") for e in self.words.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate(found)
+        is_end = ids == self.line_end
+        ends = np.flatnonzero(is_end) - np.arange(len(words))
+        rest = self._encode(others)
+        lengths = np.concatenate([np.diff(ends, prepend=0), np.array([len(r) for r in rest], np.int64)])
+        self.kept.update(zip(words + others, range(len(self.kept), len(self.kept) + len(units))))
+        self.ids = np.concatenate([self.ids, ids[~is_end], *rest])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        if not self.by_unit:
-            return self._encode(texts)
+        if not self.by_unit or any(token in text for token in self.added for text in texts):
+            return [ids.tobytes() for ids in self._encode(texts)]
         if len(self.kept) > self.most_kept:
-            self.kept.clear()
-        units = [_UNIT.split(text) for text in texts]
-        new = list(set().union(*units).difference(self.kept))
-        self.kept.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.kept.__getitem__, parts)) for parts in units]
+            self._forget()
+        column = pa.array(texts, pa.large_string())
+        edges = np.frombuffer(column.buffers()[1], np.int64, len(texts) + 1)
+        if not edges[-1]:
+            return [b""] * len(texts)
+        data = np.frombuffer(column.buffers()[2], np.uint8, edges[-1])
+        marked = _unit_starts(data)
+        marked[edges[:-1][np.diff(edges) > 0]] = True
+        starts = np.flatnonzero(marked)
+        units = pa.LargeStringArray.from_buffers(
+            len(starts), pa.py_buffer(np.append(starts, edges[-1])), column.buffers()[2]).dictionary_encode()
+        different = units.dictionary.to_pylist()
+        new = [unit for unit in different if unit not in self.kept]
+        if new:
+            self._learn(new)
+        unit = np.array([self.kept[unit] for unit in different])[units.indices.to_numpy()]
+        first = self.ends[unit]
+        lengths = self.ends[unit + 1] - first
+        ends = np.append(0, np.cumsum(lengths))
+        ids = self.ids[np.repeat(first - ends[:-1], lengths) + np.arange(ends[-1])].tobytes()
+        cuts = (4 * ends[np.searchsorted(starts, edges)]).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)

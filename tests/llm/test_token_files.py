@@ -73,6 +73,35 @@ def test_pieces_give_the_ids_of_whole_texts():
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+@pytest.fixture(scope="module")
+def encoder() -> _Encoder:
+    return _Encoder(tokenizer_definition())
+
+
+def _same_as_whole_texts(encoder: _Encoder, texts: list[str]) -> None:
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(texts)] == [e.ids for e in whole]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(" \n\t\r\x1c\x85\xa0\u2003\u3000'stlaZé×÷ß1²,.—字\u0301😀", max_size=30), max_size=4))
+def test_any_marks_and_spaces_give_the_ids_of_whole_texts(encoder, texts):
+    _same_as_whole_texts(encoder, texts)
+
+
+def test_letters_of_all_scripts_give_the_ids_of_whole_texts(encoder):
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha()]
+    _same_as_whole_texts(encoder, ["".join(f" a{c}b {c}," for c in letters[k:k + 5000]) for k in range(0, len(letters), 5000)])
+
+
+def test_known_words_are_not_tokenized_again_beside_other_marks():
+    encoder = _Encoder(tokenizer_definition())
+    encoder(["one thing, été. one; (", "thing"])
+    known = len(encoder.kept)
+    encoder(["thing; one. été, thing,"])
+    assert len(encoder.kept) == known
+
+
 def test_token_files(spark):
     rows = [(100 - i, t, "x") for i, t in enumerate(TEXTS)] + [(None, "null id", "x"), (3, "same id", "x"), (3, "same", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(4)
